@@ -101,3 +101,45 @@ def symbol_code(symbol: str) -> str:
     """A requested symbol left-padded with zeros to six characters."""
     return symbol.zfill(6) if len(symbol) < 6 else symbol
 
+
+
+def run_factor_dataset(spark: SparkSession, raw_bars: DataFrame, output_dir: str,
+                       report_dir: str | None = None) -> DataFrame:
+    """Build and write the scaled dataset partitioned by code; report the yield.
+
+    Each symbol's folder is replaced, so a rerun after a stop rewrites the
+    same folders instead of adding copies. Returns the per-symbol yield
+    report (rejected and too-short symbols included) and, with
+    ``report_dir``, appends it and the cleaner's rejection report there.
+    """
+    from barforge.plans.bars import cleaning_report
+    from barforge.sources.sinks import append_audit, read_dataset, write_dataset
+
+    dataset = dataset_from_bars(raw_bars).select(*DATASET_COLUMNS)
+    if dataset.limit(1).count() == 0:
+        raise ValueError("factor dataset: no symbol yields any row")
+    write_dataset(dataset, output_dir)
+    written = read_dataset(spark, output_dir, dataset.schema)
+    report = yield_report(raw_bars, written.join(raw_bars.select("code").distinct(), "code",
+                                                 "left_semi"))
+    if report_dir:
+        stamp = append_audit(report, f"{report_dir}/yield")
+        append_audit(cleaning_report(raw_bars), f"{report_dir}/cleaning", stamp)
+    return report
+
+
+def run_factor_dataset_symbol(spark: SparkSession, raw_bars: DataFrame, symbol: str,
+                              output_dir: str) -> DataFrame:
+    """Build and write one symbol's dataset; fail when it yields nothing and say why."""
+    from barforge.sources.sinks import write_dataset
+
+    code = symbol_code(symbol)
+    mine = raw_bars.where(F.col("code") == code)
+    report = yield_report(mine, dataset_from_bars(mine)).collect()
+    if not report:
+        raise ValueError(f"symbol {code}: no bars")
+    if report[0]["status"] != "ok":
+        raise ValueError(f"symbol {code}: {report[0]['status']} ({report[0]['bars']} bars)")
+    dataset = dataset_from_bars(mine).select(*DATASET_COLUMNS)
+    write_dataset(dataset, output_dir)
+    return dataset

@@ -142,3 +142,71 @@ def master_refresh_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote-page master rows that survive the cleanup rules, in page order."""
     rows = master_from_quote_pages(spark, data_dir)
     return rules.clean_master(rows, AS_OF, order_cols=QUOTE_ORDER)
+
+
+class MasterValidationError(RuntimeError):
+    """The master has error-level issues."""
+
+
+def run_master_validate(spark: SparkSession, master: DataFrame, audit_dir: str,
+                        as_of: str = AS_OF, strict: bool = False) -> DataFrame:
+    """Validate, append the report to the audit log, and fail on errors."""
+    from barforge.sources.sinks import append_audit
+
+    issues = rules.validation_issues(master, as_of, strict=strict)
+    # The issue list has one row per rule, so it is safe to bring back.
+    rows = issues.collect()
+    append_audit(spark.createDataFrame(rows, issues.schema), audit_dir)
+    errors = [r for r in rows if r["level"] == "error"]
+    if errors:
+        raise MasterValidationError(
+            "master validation failed: " + ", ".join(f"{r['rule']}={r['n']}" for r in errors))
+    return spark.createDataFrame(rows, issues.schema)
+
+
+def run_master_clean(spark: SparkSession, master_dir: str, provider: str, as_of: str = AS_OF,
+                     strict: bool = False, dry_run: bool = False) -> DataFrame:
+    """Clean a stored master; rewrite it only when rows go and it is not a dry run.
+
+    The cleaned rows are checkpointed to the shared folder first, so the
+    rewrite never reads the files it replaces and a failure leaves the old
+    master whole.
+    """
+    from barforge.sources.sinks import read_master, write_master
+
+    stored = read_master(spark, master_dir, provider)
+    order = ["line_no"] if "line_no" in stored.columns else ["code"]
+    report = rules.cleanup_report(stored, as_of, strict=strict, order_cols=order).collect()[0]
+    if report["removed"] > 0 and not dry_run:
+        cleaned = rules.clean_master(stored, as_of, strict=strict, order_cols=order).checkpoint()
+        write_master(cleaned, master_dir, provider)
+    return spark.createDataFrame([report])
+
+
+def run_master_from_quote_pages(spark: SparkSession, pages: DataFrame, master_dir: str,
+                                quarantine_dir: str, provider: str = "eastmoney") -> DataFrame:
+    """Rebuild a provider's master from landed pages, unvalidated.
+
+    Malformed bodies are appended to the quarantine with the run time, and
+    so are the pages missing from each request.
+    """
+    from barforge.sources.sinks import append_audit, write_master
+
+    stamp = append_audit(quote_pages.malformed_pages(pages), f"{quarantine_dir}/malformed_pages")
+    append_audit(quote_pages.missing_pages(pages), f"{quarantine_dir}/missing_pages", stamp)
+    rows = quote_pages.master_rows(pages)
+    write_master(rows, master_dir, provider)
+    return rows
+
+
+def run_master_refresh_and_clean(spark: SparkSession, pages: DataFrame, master_dir: str,
+                                 audit_dir: str, as_of: str = AS_OF,
+                                 provider: str = "eastmoney") -> DataFrame:
+    """Pages to master, validation issues to the audit log, cleaned master stored."""
+    from barforge.sources.sinks import append_audit, write_master
+
+    rows = quote_pages.master_rows(pages).checkpoint()
+    append_audit(rules.validation_issues(rows, as_of), audit_dir)
+    cleaned = rules.clean_master(rows, as_of, order_cols=QUOTE_ORDER)
+    write_master(cleaned, master_dir, provider)
+    return cleaned

@@ -140,3 +140,45 @@ def incremental_features(spark: SparkSession, data_dir: str, cutoff: str = PREVI
                                         "turnover"))
     return (featured.where(F.col("date") > F.lit(cutoff).cast("date"))
             .select("date", "code", *FEATURE_COLUMNS))
+
+
+def init_bar_store(raw_bars: DataFrame, store_dir: str) -> None:
+    """Load stored bars into a per-symbol bar store."""
+    from barforge.sources.sinks import write_bar_store
+
+    write_bar_store(raw_bars, store_dir)
+
+
+def run_daily_refresh(spark: SparkSession, data_dir: str, store_dir: str, audit_dir: str,
+                      as_of: str = AS_OF, snapshot_date: str | None = None,
+                      only_codes: DataFrame | None = None) -> DataFrame:
+    """Refresh the bar store from the landed responses of run ``as_of``.
+
+    Saved symbols' histories are replaced (dynamic partition overwrite);
+    every other symbol keeps its stored rows. Statuses are checkpointed to the
+    shared folder before anything is written, so the store and the audit
+    log see the same decisions, and a rerun after a stop gives the same
+    store. ``only_codes`` restricts the run (for example to retries).
+    """
+    from barforge.sources.sinks import append_audit, write_bar_store
+
+    windows = windows_for(spark, data_dir, snapshot_date or as_of, as_of)
+    if only_codes is not None:
+        windows = windows.join(only_codes.select("code"), "code", "left_semi")
+    log = read_table(spark, data_dir, "fetch_log")
+    vendor = read_table(spark, data_dir, "vendor_bars")
+    statuses = ops.refresh_statuses(windows, log, vendor, as_of).checkpoint()
+    saved = statuses.where(F.col("status") == "saved").select("code")
+    responses = ops.run_responses(windows.join(saved, "code", "left_semi"), log, as_of)
+    fresh = as_stored_bars(ops.window_bars(responses, vendor))
+    if saved.limit(1).count() > 0:
+        write_bar_store(fresh, store_dir)
+    append_audit(statuses, audit_dir)
+    return statuses
+
+
+def run_retry_failed(spark: SparkSession, data_dir: str, store_dir: str, audit_dir: str
+                     ) -> DataFrame:
+    """Refresh only the symbols the previous run failed that are still listed."""
+    return run_daily_refresh(spark, data_dir, store_dir, audit_dir,
+                             only_codes=_retry_codes(spark, data_dir))
