@@ -128,7 +128,7 @@ def rsi_values(close: list, period: int = 14) -> list:
     lo = _wilder(losses, period)
     for j in range(period, m):
         total = g[j] + lo[j]
-        out[start + j] = 100.0 * g[j] / total if total != 0 else 0.0
+        out[start + j] = 100.0 * (g[j] / total) if total != 0 else 0.0
     return out
 
 
