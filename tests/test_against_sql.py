@@ -1,6 +1,6 @@
 import pytest
 
-from barforge.plans import bars, bars_sql, factors
+from barforge.plans import bars, bars_sql, factors, master, master_sql
 from tests.sqlcheck import compare, duck
 
 CASES = [
@@ -14,6 +14,20 @@ CASES = [
     ("labels", factors.labels, bars_sql.LABELS, None),
     ("volatility_factors", factors.volatility_factors, bars_sql.ROLLING_VOLATILITY,
      ["code", "date", "rolling_std_5", "rolling_std_10", "historical_volatility_20"]),
+    ("master_validate", master.master_validate, master_sql.MASTER_ISSUES, None),
+    ("master_validate_all", master.master_validate_all, master_sql.MASTER_ISSUES_PER_SNAPSHOT, None),
+    ("validation_verdict", master.validation_verdict, master_sql.VALIDATION_VERDICT, None),
+    ("master_clean", master.master_clean, master_sql.CLEANED_MASTER, None),
+    ("cleanup_report", master.cleanup_report, master_sql.CLEANUP_REPORT, None),
+    ("snapshot_diff", master.snapshot_diff, master_sql.SNAPSHOT_CHANGES, None),
+    ("provider_diff", master.provider_diff, master_sql.PROVIDER_CHANGES, None),
+    ("master_drift_check", master.master_drift_check, master_sql.DRIFT_ISSUES, None),
+    ("master_symbols", master.master_symbols, master_sql.SYMBOL_LIST, None),
+    ("code_exchange", master.code_exchange, master_sql.CODE_EXCHANGES, None),
+    ("list_date_normalize", master.list_date_normalize, master_sql.LISTING_DATES, None),
+    ("listing_union", master.listing_union, master_sql.UNIONED_LISTINGS, None),
+    ("listing_gaps", master.listing_gaps, master_sql.LISTING_GAPS, None),
+    ("master_from_listings", master.master_from_listings, master_sql.MASTER_FROM_LISTINGS, None),
 ]
 
 
