@@ -1,6 +1,7 @@
 import pytest
 
-from barforge.plans import bars, bars_sql, factors, master, master_sql
+from barforge.plans import (bars, bars_sql, factors, master, master_sql, refresh, refresh_sql,
+                            snapshot, streams)
 from tests.sqlcheck import compare, duck
 
 CASES = [
@@ -28,6 +29,20 @@ CASES = [
     ("listing_union", master.listing_union, master_sql.UNIONED_LISTINGS, None),
     ("listing_gaps", master.listing_gaps, master_sql.LISTING_GAPS, None),
     ("master_from_listings", master.master_from_listings, master_sql.MASTER_FROM_LISTINGS, None),
+    ("refresh_universe", refresh.refresh_universe, refresh_sql.REFRESH_WINDOWS, None),
+    ("universe_top_k", refresh.universe_top_k, refresh_sql.FIRST_HUNDRED_CODES, None),
+    ("daily_bar_refresh", refresh.daily_bar_refresh, refresh_sql.REFRESH_STATUSES, None),
+    ("refresh_report", refresh.refresh_report, refresh_sql.REFRESH_SUMMARY, None),
+    ("store_coverage", refresh.store_coverage, refresh_sql.STORED_COVERAGE, None),
+    ("retry_universe", refresh.retry_universe, refresh_sql.RETRY_CODES, None),
+    ("refresh_retry_failed", refresh.refresh_retry_failed, refresh_sql.RETRIED_STATUSES, None),
+    ("latest_vendor_response", refresh.latest_vendor_response, refresh_sql.LATEST_RESPONSES, None),
+    ("landing_run_summary", refresh.landing_run_summary, refresh_sql.LANDING_BY_RUN, None),
+    ("vendor_bar_normalize", refresh.vendor_bar_normalize, refresh_sql.NORMALIZED_VENDOR_BARS, None),
+    ("vendor_row_quarantine", refresh.vendor_row_quarantine, refresh_sql.QUARANTINED_ROWS, None),
+    ("snapshot_read", snapshot.snapshot_read, refresh_sql.PINNED_BARS, None),
+    ("snapshot_missing_symbols", snapshot.snapshot_missing_symbols, refresh_sql.SYMBOLS_WITHOUT_BARS, None),
+    ("fetch_status_stream", streams.fetch_status_stream, refresh_sql.FETCH_STATUS, None),
 ]
 
 
