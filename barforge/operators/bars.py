@@ -113,7 +113,11 @@ def clean_bars(raw: DataFrame) -> DataFrame:
     code partition the dedup shuffle already produced.
     """
     deduped = dedup_bars(raw)
-    bad = F.max(breaks_any().cast("int")).over(Window.partitionBy("code"))
+    # Ordered like the factor windows, so one sort of each code partition
+    # serves this check and every later window.
+    whole = Window.partitionBy("code").orderBy("date").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    bad = F.max(breaks_any().cast("int")).over(whole)
     return (deduped.withColumn("_bad", bad)
             .where(F.col("_bad") == 0)
             .select(*BAR_COLUMNS))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge.functions import nan_to_null
 from barforge.operators.factors import price_factors, volatility_windows, volume_factors
+from barforge.operators.finish import finish_dataset
 from barforge.operators.labels import add_labels
 from barforge.operators.technical import technical_factors
 from barforge.schema import DATASET_COLUMNS, FEATURE_COLUMNS, require_columns
@@ -28,24 +29,56 @@ def add_factors(bars: DataFrame, extra_families: Sequence[FactorFamily] = (),
     append their own columns; they run after the built-in windows and before
     the grouped recurrence pass.
     """
+    out = window_features(bars, extra_families)
+    out = technical_factors(out)
+    # Keep one representation of "missing" for the null filter and the scaler.
+    return out.withColumns({c: nan_to_null(c) for c in FEATURE_COLUMNS})
+
+
+def window_features(bars: DataFrame, extra_families: Sequence[FactorFamily] = ()) -> DataFrame:
+    """The native window families (and extra families), before the recurrence pass."""
     out = bars
     for family in list(WINDOW_FAMILIES) + list(extra_families):
         out = family(out)
-    out = technical_factors(out)
-    # The pandas pass returns NaN for missing floats in some paths; keep
-    # one representation of "missing" for the null filter and the scaler.
-    return out.withColumns({c: nan_to_null(c) for c in FEATURE_COLUMNS})
+    return out
+
+
+def _featured_and_labelled(bars: DataFrame, horizon: int, threshold: float,
+                           extra_families: Sequence[FactorFamily],
+                           extra_columns: Sequence[str]) -> DataFrame:
+    # Labels are windows too: computing them before the grouped pass keeps
+    # every window on the one code partitioning.
+    base = bars.select("code", "date", "high", "low", "close", "volume", "turnover",
+                       *[c for c in bars.columns if c in extra_columns])
+    return add_labels(window_features(base, extra_families), horizon=horizon, threshold=threshold)
 
 
 def unscaled_dataset(bars: DataFrame, horizon: int = 5, threshold: float = 0.02,
                      extra_families: Sequence[FactorFamily] = (),
                      extra_columns: Sequence[str] = ()) -> DataFrame:
-    """Clean bars to the 24-column layout (plus requested extra columns)."""
-    featured = add_factors(bars.select("code", "date", "high", "low", "close", "volume",
-                                       "turnover", *[c for c in bars.columns if c in extra_columns]),
-                           extra_families)
-    labelled = add_labels(featured, horizon=horizon, threshold=threshold)
-    return build_dataset(labelled, extra_columns)
+    """Clean bars to the 24-column layout (plus requested extra columns), unscaled."""
+    labelled = _featured_and_labelled(bars, horizon, threshold, extra_families, extra_columns)
+    out = technical_factors(labelled)
+    out = out.withColumns({c: nan_to_null(c) for c in FEATURE_COLUMNS})
+    return build_dataset(out, extra_columns)
+
+
+def scaled_dataset(bars: DataFrame, horizon: int = 5, threshold: float = 0.02,
+                   extra_families: Sequence[FactorFamily] = (),
+                   extra_columns: Sequence[str] = (), fit_on: Column | None = None) -> DataFrame:
+    """Clean bars to the scaled research dataset (complete rows only).
+
+    ``fit_on`` restricts the rows each symbol's scaler is fitted on (for
+    example a training date range); symbols without such rows give none.
+    """
+    labelled = _featured_and_labelled(bars, horizon, threshold, extra_families, extra_columns)
+    fit_column = None
+    if fit_on is not None:
+        fit_column = "_fit"
+        labelled = labelled.withColumn(fit_column, fit_on)
+    features = list(FEATURE_COLUMNS) + list(extra_columns)
+    output = DATASET_COLUMNS[:-2] + list(extra_columns) + DATASET_COLUMNS[-2:]
+    return finish_dataset(labelled, features, output, scale=True, fit_column=fit_column)
 
 
 def build_dataset(df: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barforge.operators import bars as ops
 from barforge.operators import dataset as ds
-from barforge.operators.scaling import fit_robust, fit_robust_approx, robust_scale
+from barforge.operators.scaling import fit_robust, fit_robust_approx
 from barforge.schema import DATASET_COLUMNS, FEATURE_COLUMNS
 from barforge.sources.tables import read_stored_bars
 
@@ -32,9 +32,8 @@ def dataset_from_bars(raw: DataFrame, extra_families: Sequence = (),
     Clean, 20 features (plus extra families), labels, drop incomplete rows,
     then scale each symbol by its own median and interquartile range.
     """
-    complete = ds.complete_rows(unscaled_from_bars(raw, extra_families, extra_columns),
-                                list(FEATURE_COLUMNS) + list(extra_columns))
-    return robust_scale(complete, list(FEATURE_COLUMNS) + list(extra_columns))
+    return ds.scaled_dataset(ops.clean_bars(raw), horizon=HORIZON, threshold=THRESHOLD,
+                             extra_families=extra_families, extra_columns=extra_columns)
 
 
 def unscaled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +59,10 @@ def robust_scaler_fit_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def robust_scale_train_range(spark: SparkSession, data_dir: str,
                              train_end: str = "2024-12-31") -> DataFrame:
     """Scale every complete row with parameters fitted only up to ``train_end``."""
-    complete = complete_feature_rows(spark, data_dir)
     cutoff = F.lit(dt.date.fromisoformat(train_end))
-    return robust_scale(complete, fit_on=F.col("date") <= cutoff).select(*DATASET_COLUMNS)
+    clean = ops.clean_bars(read_stored_bars(spark, data_dir))
+    return ds.scaled_dataset(clean, horizon=HORIZON, threshold=THRESHOLD,
+                             fit_on=F.col("date") <= cutoff).select(*DATASET_COLUMNS)
 
 
 def factor_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

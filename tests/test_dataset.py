@@ -115,3 +115,19 @@ def test_dataset_does_not_depend_on_input_order(spark):
     for x, y in zip(a, b):
         for c in FEATURE_COLUMNS:
             assert x[c] == pytest.approx(y[c], rel=1e-9, abs=1e-12)
+
+
+def test_finishing_pass_scaling_equals_window_scaler(spark):
+    from barforge.operators import bars as bar_ops
+    from barforge.operators.dataset import scaled_dataset, unscaled_dataset
+
+    raw = gap_free_bars(spark, 90, "000001").unionByName(gap_free_bars(spark, 75, "000002"))
+    clean = bar_ops.clean_bars(raw)
+    one_pass = scaled_dataset(clean).orderBy("code", "date").collect()
+    windowed = robust_scale(complete_rows(unscaled_dataset(clean))).select(*DATASET_COLUMNS) \
+        .orderBy("code", "date").collect()
+    assert len(one_pass) == len(windowed) == (90 - 38) + (75 - 38)
+    for x, y in zip(one_pass, windowed):
+        assert (x["code"], x["date"], x["label"]) == (y["code"], y["date"], y["label"])
+        for c in FEATURE_COLUMNS:
+            assert x[c] == pytest.approx(y[c], rel=1e-9, abs=1e-12)
