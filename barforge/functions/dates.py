@@ -33,8 +33,11 @@ def parse_bar_date(c: Column | str) -> Column:
 
 def parse_vendor_date(c: Column | str) -> Column:
     """Vendor trade days: ``yyyy-M-d`` or ``yyyy/M/d``, surrounding space ignored."""
-    s = strip_edges(c)
-    return F.coalesce(_try(s, "yyyy-M-d"), _try(s, "yyyy/M/d"))
+    raw = _col(c)
+    s = strip_edges(raw)
+    # Evaluated left to right: clean values never reach the stripping.
+    return F.coalesce(_try(raw, "yyyy-M-d"), _try(raw, "yyyy/M/d"),
+                      _try(s, "yyyy-M-d"), _try(s, "yyyy/M/d"))
 
 
 def _eight_digits(s: Column) -> Column:

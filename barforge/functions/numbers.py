@@ -29,11 +29,16 @@ def parse_decimal(c: Column | str) -> Column:
     A bare cast would accept ``nan``, ``Infinity`` and exponents, so the text
     is checked against the decimal pattern first.
     """
-    s = strip_edges(c)
-    return F.when(s.rlike(DECIMAL), s.cast("double"))
+    raw = _col(c)
+    s = strip_edges(raw)
+    # Most values are already plain decimals; only the rest pay for stripping.
+    return (F.when(raw.rlike(DECIMAL), raw.cast("double"))
+            .when(s.rlike(DECIMAL), s.cast("double")))
 
 
 def is_bad_number(c: Column | str) -> Column:
     """True for present text that is not a decimal; ``''`` and ``'-'`` count as absent."""
-    s = strip_edges(c)
-    return F.coalesce(~s.isin(*MISSING_MARKERS) & ~s.rlike(DECIMAL), F.lit(False))
+    raw = _col(c)
+    s = strip_edges(raw)
+    return (F.when(raw.isNull() | raw.rlike(DECIMAL), F.lit(False))
+            .otherwise(~s.isin(*MISSING_MARKERS) & ~s.rlike(DECIMAL)))

@@ -16,10 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barforge.functions import pad_code, parse_bar_date
+from barforge.functions import pad_code, parse_bar_date, parse_decimal, parse_vendor_date
 from barforge.functions.dates import iso
 from barforge.operators.ranking import positions
-from barforge.sources.vendor import normalize_vendor_bars, row_problem
+from barforge.schema import VENDOR_FIELDS
+from barforge.sources.vendor import row_problem
 
 HISTORY_YEARS = 5
 TOLERANCE_DAYS = 7
@@ -97,25 +98,35 @@ def run_responses(windows: DataFrame, fetch_log: DataFrame, as_of: str | dt.date
 
 
 def window_bars(responses: DataFrame, vendor: DataFrame) -> DataFrame:
-    """Normalised vendor bars of each symbol's chosen response inside its window."""
-    rows = normalize_vendor_bars(vendor).drop("code")
+    """Normalised vendor bars of each symbol's chosen response inside its window.
+
+    Raw rows are first joined to the chosen responses (one per symbol), so
+    retries, repeated fetches and earlier runs are never parsed. The
+    response table has one row per symbol; Spark broadcasts it when its
+    measured size is under the broadcast threshold and shuffles otherwise.
+    """
     eligible = responses.where(F.col("start_date").isNotNull() & F.col("error").isNull()
                                & F.col("fetch_id").isNotNull()) \
         .select("code", "fetch_id", "start_date", "end_date")
-    joined = rows.join(eligible, "fetch_id")
-    return joined.where(F.col("date").between(F.col("start_date"), F.col("end_date")))
+    joined = vendor.drop("code").join(eligible, "fetch_id")
+    dated = joined.withColumn("date", parse_vendor_date("trade_day")) \
+        .where(F.col("date").between(F.col("start_date"), F.col("end_date")))
+    return dated.select("fetch_id", "code", "date", *[
+        parse_decimal(F.col(v)).alias(b) for b, v in VENDOR_FIELDS.items()])
 
 
-def refresh_statuses(windows: DataFrame, fetch_log: DataFrame, vendor: DataFrame,
-                     as_of: str | dt.date, tolerance_days: int = TOLERANCE_DAYS) -> DataFrame:
-    """Saved, skipped or failed per universe symbol, with the reason.
+def refresh_outcome(windows: DataFrame, fetch_log: DataFrame, vendor: DataFrame,
+                    as_of: str | dt.date, tolerance_days: int = TOLERANCE_DAYS
+                    ) -> tuple[DataFrame, DataFrame]:
+    """Statuses and the in-window bars of every symbol, from one shared plan.
 
-    Skipped: no usable listing date. Failed: the chosen request errored, no
-    bar fell in the window, the first bar is later than start plus the
-    tolerance, or the last is earlier than ``as_of`` minus it. Otherwise saved.
+    Both results derive from the same responses and window bars, so Spark
+    reuses their exchanges when a job needs both (for example the refreshed
+    store).
     """
     responses = run_responses(windows, fetch_log, as_of)
-    coverage = (window_bars(responses, vendor).groupBy("code")
+    bars = window_bars(responses, vendor)
+    coverage = (bars.groupBy("code")
                 .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date")))
     judged = responses.join(coverage, "code", "left")
     late_limit = F.date_add("start_date", tolerance_days)
@@ -135,15 +146,34 @@ def refresh_statuses(windows: DataFrame, fetch_log: DataFrame, vendor: DataFrame
               .when(F.col("last_date") < early_limit,
                     F.concat(F.lit("daily bars end too early: last_date="), iso(F.col("last_date")),
                              F.lit(", expected_on_or_after="), iso(early_limit))))
-    return judged.select("code", status.alias("status"), reason.alias("reason"))
+    statuses = judged.select("code", status.alias("status"), reason.alias("reason"))
+    return statuses, bars
+
+
+def refresh_statuses(windows: DataFrame, fetch_log: DataFrame, vendor: DataFrame,
+                     as_of: str | dt.date, tolerance_days: int = TOLERANCE_DAYS) -> DataFrame:
+    """Saved, skipped or failed per universe symbol, with the reason.
+
+    Skipped: no usable listing date. Failed: the chosen request errored, no
+    bar fell in the window, the first bar is later than start plus the
+    tolerance, or the last is earlier than ``as_of`` minus it. Otherwise saved.
+    """
+    return refresh_outcome(windows, fetch_log, vendor, as_of, tolerance_days)[0]
 
 
 def refreshed_store(stored: DataFrame, statuses: DataFrame, new_bars: DataFrame) -> DataFrame:
-    """Stored bars of symbols not saved, plus the new bars of saved symbols."""
-    saved = statuses.where(F.col("status") == "saved").select("code")
-    kept = stored.join(saved, "code", "left_anti")
-    fresh = new_bars.join(saved, "code", "left_semi")
-    return kept.unionByName(fresh.select(*stored.columns))
+    """Stored bars of symbols not saved, plus the new bars of saved symbols.
+
+    Both sources are tagged, unioned and joined once to the status table
+    (one row per symbol, broadcast when small), so the statuses are
+    evaluated once.
+    """
+    saved = statuses.select("code", (F.col("status") == "saved").alias("_saved"))
+    both = (stored.select(*stored.columns, F.lit(False).alias("_fresh"))
+            .unionByName(new_bars.select(*stored.columns, F.lit(True).alias("_fresh"))))
+    joined = both.join(saved, "code", "left")
+    keep = F.coalesce(F.col("_saved"), F.lit(False)) == F.col("_fresh")
+    return joined.where(keep).select(*stored.columns)
 
 
 def refresh_report(statuses: DataFrame) -> DataFrame:

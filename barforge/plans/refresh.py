@@ -34,19 +34,12 @@ def statuses_for(spark: SparkSession, data_dir: str, snapshot_date: str = AS_OF,
                                 read_table(spark, data_dir, "vendor_bars"), as_of)
 
 
-def new_bars_for(spark: SparkSession, data_dir: str, snapshot_date: str = AS_OF,
-                 as_of: str = AS_OF) -> DataFrame:
-    """Bars of each symbol's chosen response inside its window, stored layout."""
-    responses = ops.run_responses(windows_for(spark, data_dir, snapshot_date, as_of),
-                                  read_table(spark, data_dir, "fetch_log"), as_of)
-    return as_stored_bars(ops.window_bars(responses, read_table(spark, data_dir, "vendor_bars")))
-
-
 def refreshed_store_for(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Stored bars after the refresh: saved symbols replaced, others kept."""
-    return ops.refreshed_store(read_stored_bars(spark, data_dir),
-                               statuses_for(spark, data_dir, as_of, as_of),
-                               new_bars_for(spark, data_dir, as_of, as_of))
+    statuses, bars = ops.refresh_outcome(windows_for(spark, data_dir, as_of, as_of),
+                                         read_table(spark, data_dir, "fetch_log"),
+                                         read_table(spark, data_dir, "vendor_bars"), as_of)
+    return ops.refreshed_store(read_stored_bars(spark, data_dir), statuses, as_stored_bars(bars))
 
 
 def refresh_universe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,10 +160,10 @@ def run_daily_refresh(spark: SparkSession, data_dir: str, store_dir: str, audit_
         windows = windows.join(only_codes.select("code"), "code", "left_semi")
     log = read_table(spark, data_dir, "fetch_log")
     vendor = read_table(spark, data_dir, "vendor_bars")
-    statuses = ops.refresh_statuses(windows, log, vendor, as_of).checkpoint()
+    statuses, bars = ops.refresh_outcome(windows, log, vendor, as_of)
+    statuses = statuses.checkpoint()
     saved = statuses.where(F.col("status") == "saved").select("code")
-    responses = ops.run_responses(windows.join(saved, "code", "left_semi"), log, as_of)
-    fresh = as_stored_bars(ops.window_bars(responses, vendor))
+    fresh = as_stored_bars(bars.join(saved, "code", "left_semi"))
     if saved.limit(1).count() > 0:
         write_bar_store(fresh, store_dir)
     append_audit(statuses, audit_dir)
