@@ -43,21 +43,28 @@ def window_features(bars: DataFrame, extra_families: Sequence[FactorFamily] = ()
     return out
 
 
+BASE_INPUTS = ["code", "date", "high", "low", "close", "volume", "turnover"]
+
+
 def _featured_and_labelled(bars: DataFrame, horizon: int, threshold: float,
                            extra_families: Sequence[FactorFamily],
-                           extra_columns: Sequence[str]) -> DataFrame:
+                           extra_inputs: Sequence[str]) -> DataFrame:
     # Labels are windows too: computing them before the grouped pass keeps
     # every window on the one code partitioning.
-    base = bars.select("code", "date", "high", "low", "close", "volume", "turnover",
-                       *[c for c in bars.columns if c in extra_columns])
+    base = bars.select(*BASE_INPUTS, *[c for c in extra_inputs if c not in BASE_INPUTS])
     return add_labels(window_features(base, extra_families), horizon=horizon, threshold=threshold)
 
 
 def unscaled_dataset(bars: DataFrame, horizon: int = 5, threshold: float = 0.02,
                      extra_families: Sequence[FactorFamily] = (),
-                     extra_columns: Sequence[str] = ()) -> DataFrame:
-    """Clean bars to the 24-column layout (plus requested extra columns), unscaled."""
-    labelled = _featured_and_labelled(bars, horizon, threshold, extra_families, extra_columns)
+                     extra_columns: Sequence[str] = (),
+                     extra_inputs: Sequence[str] = ()) -> DataFrame:
+    """Clean bars to the 24-column layout (plus extra family columns), unscaled.
+
+    ``extra_families`` append ``extra_columns`` and may read ``extra_inputs``
+    (bar columns beyond close, high, low, volume and turnover).
+    """
+    labelled = _featured_and_labelled(bars, horizon, threshold, extra_families, extra_inputs)
     out = technical_factors(labelled)
     out = out.withColumns({c: nan_to_null(c) for c in FEATURE_COLUMNS})
     return build_dataset(out, extra_columns)
@@ -65,13 +72,15 @@ def unscaled_dataset(bars: DataFrame, horizon: int = 5, threshold: float = 0.02,
 
 def scaled_dataset(bars: DataFrame, horizon: int = 5, threshold: float = 0.02,
                    extra_families: Sequence[FactorFamily] = (),
-                   extra_columns: Sequence[str] = (), fit_on: Column | None = None) -> DataFrame:
+                   extra_columns: Sequence[str] = (), fit_on: Column | None = None,
+                   extra_inputs: Sequence[str] = ()) -> DataFrame:
     """Clean bars to the scaled research dataset (complete rows only).
 
     ``fit_on`` restricts the rows each symbol's scaler is fitted on (for
     example a training date range); symbols without such rows give none.
+    Extra family columns are treated as features: required and scaled.
     """
-    labelled = _featured_and_labelled(bars, horizon, threshold, extra_families, extra_columns)
+    labelled = _featured_and_labelled(bars, horizon, threshold, extra_families, extra_inputs)
     fit_column = None
     if fit_on is not None:
         fit_column = "_fit"

@@ -42,6 +42,11 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
     return ops.repeats_per_code(deduped).join(rejected, "code", "left")
 
 
+def bar_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored symbol: repeated rows removed and, when rejected, why."""
+    return cleaning_report(read_stored_bars(spark, data_dir))
+
+
 def returns_and_labels(spark: SparkSession, data_dir: str, horizon: int = 5,
                        threshold: float = 0.02) -> DataFrame:
     """Returns over 1, 5 and 10 rows and the forward up label, without rule check."""

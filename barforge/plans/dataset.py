@@ -19,21 +19,57 @@ THRESHOLD = 0.02
 
 
 def unscaled_from_bars(raw: DataFrame, extra_families: Sequence = (),
-                       extra_columns: Sequence[str] = ()) -> DataFrame:
+                       extra_columns: Sequence[str] = (),
+                       extra_inputs: Sequence[str] = ()) -> DataFrame:
     """Raw stored bars to the unscaled 24-column dataset (warm-up rows kept)."""
     return ds.unscaled_dataset(ops.clean_bars(raw), horizon=HORIZON, threshold=THRESHOLD,
-                               extra_families=extra_families, extra_columns=extra_columns)
+                               extra_families=extra_families, extra_columns=extra_columns,
+                               extra_inputs=extra_inputs)
 
 
 def dataset_from_bars(raw: DataFrame, extra_families: Sequence = (),
-                      extra_columns: Sequence[str] = ()) -> DataFrame:
+                      extra_columns: Sequence[str] = (),
+                      extra_inputs: Sequence[str] = ()) -> DataFrame:
     """Raw stored bars to the scaled research dataset.
 
     Clean, 20 features (plus extra families), labels, drop incomplete rows,
     then scale each symbol by its own median and interquartile range.
     """
     return ds.scaled_dataset(ops.clean_bars(raw), horizon=HORIZON, threshold=THRESHOLD,
-                             extra_families=extra_families, extra_columns=extra_columns)
+                             extra_families=extra_families, extra_columns=extra_columns,
+                             extra_inputs=extra_inputs)
+
+
+def intraday_range_factors(df: DataFrame, key: str = "code") -> DataFrame:
+    """An example user factor family: intraday range and traded-value trend.
+
+    ``range_pct`` = (high - low) / close; ``amount_ma_ratio_5`` = amount over
+    its mean of the last 5 rows (all present). Like the built-in families it
+    is a native window function over the code partitioning.
+    """
+    from barforge.operators.windows import full_mean
+    from barforge.schema import refuse_overwrite, require_columns
+
+    require_columns(df, [key, "date", "high", "low", "close", "amount"], "intraday range factors")
+    refuse_overwrite(df, INTRADAY_RANGE_COLUMNS, "intraday range factors")
+    return df.withColumns({
+        "range_pct": F.try_divide(F.col("high") - F.col("low"), F.col("close")),
+        "amount_ma_ratio_5": F.try_divide(F.col("amount"), full_mean("amount", 5, key)),
+    })
+
+
+INTRADAY_RANGE_COLUMNS = ["range_pct", "amount_ma_ratio_5"]
+
+
+def factor_layer_extension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scaled dataset with a user factor family carried through the chain.
+
+    The family's columns sit after the 20 built-in features, are required
+    for a complete row and are scaled per symbol like them.
+    """
+    raw = read_stored_bars(spark, data_dir)
+    return dataset_from_bars(raw, extra_families=[intraday_range_factors],
+                             extra_columns=INTRADAY_RANGE_COLUMNS, extra_inputs=["amount"])
 
 
 def unscaled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

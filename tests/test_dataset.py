@@ -131,3 +131,20 @@ def test_finishing_pass_scaling_equals_window_scaler(spark):
         assert (x["code"], x["date"], x["label"]) == (y["code"], y["date"], y["label"])
         for c in FEATURE_COLUMNS:
             assert x[c] == pytest.approx(y[c], rel=1e-9, abs=1e-12)
+
+
+def test_user_family_is_carried_into_the_dataset(spark):
+    from barforge.plans.dataset import INTRADAY_RANGE_COLUMNS, intraday_range_factors
+
+    raw = gap_free_bars(spark, 80)
+    plain = dataset_from_bars(raw).orderBy("date").collect()
+    extended = dataset_from_bars(raw, extra_families=[intraday_range_factors],
+                                 extra_columns=INTRADAY_RANGE_COLUMNS,
+                                 extra_inputs=["amount"]).orderBy("date")
+    assert extended.columns == DATASET_COLUMNS[:-2] + INTRADAY_RANGE_COLUMNS + DATASET_COLUMNS[-2:]
+    rows = extended.collect()
+    assert len(rows) == len(plain)
+    for a, b in zip(rows, plain):
+        assert a["macd"] == pytest.approx(b["macd"], rel=1e-9, abs=1e-12)
+    # Every output row is a fitting row, so the scaled median is zero.
+    assert abs(float(np.median([r["range_pct"] for r in rows]))) < 1e-9
