@@ -1,6 +1,6 @@
 import pytest
 
-from barforge.plans import (bars, bars_sql, factors, master, master_sql, refresh, refresh_sql,
+from barforge.plans import (bars, bars_sql, dataset, factors, master, master_sql, refresh, refresh_sql,
                             snapshot, streams)
 from tests.sqlcheck import compare, duck
 
@@ -13,8 +13,19 @@ CASES = [
     ("price_factors", factors.price_factors, bars_sql.PRICE_FACTORS, None),
     ("volume_factors", factors.volume_factors, bars_sql.VOLUME_FACTORS, None),
     ("labels", factors.labels, bars_sql.LABELS, None),
-    ("volatility_factors", factors.volatility_factors, bars_sql.ROLLING_VOLATILITY,
-     ["code", "date", "rolling_std_5", "rolling_std_10", "historical_volatility_20"]),
+    ("volatility_factors", factors.volatility_factors, bars_sql.VOLATILITY_FACTORS, None),
+    ("macd", factors.macd, bars_sql.MACD_VALUES, None),
+    ("rsi", factors.rsi, bars_sql.RSI_VALUES, None),
+    ("atr", factors.atr, bars_sql.ATR_VALUES, None),
+    ("technical_factors", factors.technical_factors, bars_sql.TECHNICAL_FACTORS, None),
+    ("unscaled_dataset", dataset.unscaled_dataset, bars_sql.UNSCALED_DATASET, None),
+    ("complete_feature_rows", dataset.complete_feature_rows, bars_sql.COMPLETE_FEATURE_ROWS, None),
+    ("robust_scaler_fit", dataset.robust_scaler_fit, bars_sql.SCALER_PARAMETERS, None),
+    ("factor_dataset", dataset.factor_dataset, bars_sql.SCALED_DATASET, None),
+    ("factor_dataset_symbol", dataset.factor_dataset_symbol, bars_sql.SCALED_DATASET_ONE_SYMBOL, None),
+    ("dataset_yield_report", dataset.dataset_yield_report, bars_sql.DATASET_YIELD, None),
+    ("robust_scale_train_range", dataset.robust_scale_train_range,
+     bars_sql.SCALED_ON_TRAINING_RANGE, None),
     ("master_validate", master.master_validate, master_sql.MASTER_ISSUES, None),
     ("master_validate_all", master.master_validate_all, master_sql.MASTER_ISSUES_PER_SNAPSHOT, None),
     ("validation_verdict", master.validation_verdict, master_sql.VALIDATION_VERDICT, None),
