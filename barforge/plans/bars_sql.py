@@ -7,6 +7,11 @@ restates one job as plain SQL, for tests that compare the Spark job with it.
 # Stored bars with dates parsed as yyyy-M-d (null otherwise) and NaN as null.
 # NaN is recognised through its text form: Parquet statistics leave NaN out,
 # so a numeric isnan() test can be folded away by the engine.
+def parsed_bars(source: str = "daily_bars") -> str:
+    """The parsed-bars CTE over ``source`` (a table or view with the bar columns)."""
+    return PARSED_BARS.replace("FROM daily_bars)", f"FROM {source})")
+
+
 PARSED_BARS = """
 parsed AS (
   SELECT code,
@@ -306,13 +311,34 @@ SCALER_PARAMETERS = "WITH RECURSIVE " + _FEATURES + ",\nq AS (SELECT code, count
         for f in FEATURE_NAMES)
 
 
-def _scaled(fit: str) -> str:
+def features_over(source: str) -> str:
+    """The feature CTE chain reading bars from ``source`` instead of daily_bars."""
+    return _FEATURES.replace(PARSED_BARS, parsed_bars(source), 1)
+
+
+# All 20 features of every clean bar (no tail trim, no targets).
+ALL_FEATURES_SELECT = """
+SELECT w.date, w.code, t.macd, t.macd_signal, t.macd_hist, t.rsi, w.return_1d, w.return_5d,
+       w.return_10d, w.momentum_5d, w.momentum_10d, w.volume_change_1d, w.volume_change_5d,
+       w.volume_ma_5, w.volume_ma_10, w.volume / nullif(w.volume_ma_5, 0) AS volume_ratio_5,
+       w.turnover_ma_5, w.turnover_change_1d, v.rolling_std_5, v.rolling_std_10,
+       v.historical_volatility_20, t.atr_14
+FROM windowed w JOIN technical t ON w.code = t.code AND w.date = t.date
+JOIN vol v ON w.code = v.code AND w.date = v.date"""
+
+
+def scaled_sql(fit: str = "true", prefix: str = "", source: str = "daily_bars") -> str:
+    """The scaled dataset; ``prefix`` adds CTEs (ending with a comma) before the chain."""
+    return _scaled(fit, prefix, source)
+
+
+def _scaled(fit: str, prefix: str = "", source: str = "daily_bars") -> str:
     params = ", ".join(
         f"quantile_cont({f}, [0.25, 0.5, 0.75]) FILTER (WHERE {fit}) AS q_{f}" for f in FEATURE_NAMES)
     cols = ", ".join(
         f"(c.{f} - q.q_{f}[2]) / CASE WHEN q.q_{f}[3] - q.q_{f}[1] = 0 THEN 1.0::DOUBLE "
         f"ELSE q.q_{f}[3] - q.q_{f}[1] END AS {f}" for f in FEATURE_NAMES)
-    return ("WITH RECURSIVE " + _FEATURES + f""",
+    return ("WITH RECURSIVE " + prefix + features_over(source) + f""",
 q AS (SELECT code, count(*) FILTER (WHERE {fit}) AS n, {params} FROM complete GROUP BY code)
 SELECT c.date, c.code, {cols}, c.future_return, c.label
 FROM complete c JOIN q ON c.code = q.code WHERE q.n > 0""")

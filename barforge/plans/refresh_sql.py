@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the refresh and snapshot jobs return."""
 
+from barforge.plans.bars_sql import ALL_FEATURES_SELECT, features_over, scaled_sql
+
 _PAD = "CASE WHEN length({c}) < 6 THEN lpad({c}, 6, '0') ELSE {c} END"
 _ISO = ("CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$') "
         "THEN try_strptime({c}, '%Y-%m-%d')::DATE END")
@@ -195,3 +197,24 @@ SELECT run_date, code, count(*) AS attempts, max(fetched_at) AS last_fetch,
        arg_max(error, (fetched_at, fetch_id)) AS last_error,
        bool_or(error IS NULL) AS ever_succeeded
 FROM fetch_log GROUP BY run_date, code"""
+
+
+def refreshed_store(as_of: str = "2026-06-30") -> str:
+    """Stored bars of symbols not saved, plus saved symbols' chosen in-window vendor rows."""
+    saved = f"SELECT code FROM ({statuses(as_of, as_of)}) s WHERE status = 'saved'"
+    day = _vdate("v.trade_day")
+    numbers = ", ".join(f"{_num('v.' + src)} AS {col}" for col, src in VENDOR.items())
+    return f"""
+SELECT code, date, open, high, low, close, volume, amount, amplitude, pct_change, change, turnover
+FROM daily_bars WHERE code NOT IN ({saved})
+UNION ALL
+SELECT w.code, strftime({day}, '%Y-%m-%d') AS date, {numbers}
+FROM ({_windows(as_of, as_of)}) w JOIN ({_chosen(as_of)}) c ON w.code = c.code
+JOIN vendor_bars v ON v.fetch_id = c.fetch_id
+WHERE w.code IN ({saved}) AND c.error IS NULL AND {day} BETWEEN w.start_date AND DATE '{as_of}'"""
+
+
+REFRESHED_DATASET = scaled_sql(prefix=f"store AS ({refreshed_store()}),", source="store")
+
+NEW_BAR_FEATURES = ("WITH RECURSIVE store AS (" + refreshed_store() + "), " + features_over("store")
+                    + "\nSELECT * FROM (" + ALL_FEATURES_SELECT + ") f WHERE date > DATE '2026-06-19'")

@@ -54,6 +54,8 @@ CASES = [
     ("snapshot_read", snapshot.snapshot_read, refresh_sql.PINNED_BARS, None),
     ("snapshot_missing_symbols", snapshot.snapshot_missing_symbols, refresh_sql.SYMBOLS_WITHOUT_BARS, None),
     ("fetch_status_stream", streams.fetch_status_stream, refresh_sql.FETCH_STATUS, None),
+    ("daily_end_to_end", refresh.daily_end_to_end, refresh_sql.REFRESHED_DATASET, None),
+    ("incremental_features", refresh.incremental_features, refresh_sql.NEW_BAR_FEATURES, None),
 ]
 
 
