@@ -358,3 +358,20 @@ SELECT a.code, coalesce(b.bars, 0) AS bars, coalesce(s.n, 0) AS rows,
   CASE WHEN a.code IN (SELECT code FROM rejected) THEN 'rejected'
        WHEN coalesce(s.n, 0) = 0 THEN 'too_short' ELSE 'ok' END AS status
 FROM all_codes a LEFT JOIN bar_counts b ON a.code = b.code LEFT JOIN scaled_rows s ON a.code = s.code"""
+
+CLEANING_REPORT = "WITH " + FLAGGED_BARS + """,
+repeats AS (SELECT code, sum(removed) AS removed FROM deduped GROUP BY code),
+broken AS (
+  SELECT code, date, 'high_vs_open_close' AS rule, 1 AS rank FROM flagged WHERE r1
+  UNION ALL SELECT code, date, 'low_vs_open_close', 2 FROM flagged WHERE r2
+  UNION ALL SELECT code, date, 'high_vs_low', 3 FROM flagged WHERE r3
+  UNION ALL SELECT code, date, 'close_positive', 4 FROM flagged WHERE r4
+  UNION ALL SELECT code, date, 'volume_nonnegative', 5 FROM flagged WHERE r5
+  UNION ALL SELECT code, date, 'turnover_nonnegative', 6 FROM flagged WHERE r6),
+per_rule AS (SELECT code, rule, rank, count(*) AS n,
+                    list_slice(list_sort(list(date)), 1, 3) AS sample_dates
+             FROM broken GROUP BY code, rule, rank),
+firsts AS (SELECT code, arg_min(rule, rank) AS rule, arg_min(n, rank) AS n,
+                  arg_min(sample_dates, rank) AS sample_dates FROM per_rule GROUP BY code)
+SELECT r.code, r.removed, f.rule, f.n, f.sample_dates
+FROM repeats r LEFT JOIN firsts f ON r.code = f.code"""

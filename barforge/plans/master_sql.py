@@ -176,3 +176,69 @@ SELECT n.code, n.name, {_exchange("n.code")} AS exchange,
                 WHEN regexp_matches(l.list_date, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$')
                   THEN try_strptime(l.list_date, '%Y-%m-%d')::DATE END, '%Y-%m-%d') AS list_date
 FROM code_names n LEFT JOIN l ON n.code = l.code"""
+
+# Unicode white space (the characters Java's (?U)\s matches), for name edges.
+_WS = r"[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+# Landed quote-list pages: the counted copy per page and the expected pages.
+_PAGES = r"""
+pages AS (SELECT *, nullif(regexp_extract(body, '(?s)^[^(]*\((.*)\)[^)]*$', 1), '') AS js
+          FROM quote_pages),
+parsed AS (SELECT *, coalesce(json_valid(js), false) AS ok FROM pages),
+counted AS (
+  SELECT request_id, page_no, page_id, page_size, js FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id, page_no
+                                 ORDER BY fetched_at DESC, page_id DESC) AS rn
+    FROM parsed WHERE ok) x WHERE rn = 1),
+expected AS (
+  SELECT request_id,
+         coalesce(greatest(1, CAST(ceil(coalesce(CAST(json_extract(js, '$.data.total') AS BIGINT), 0)
+                                        / nullif(page_size, 0)) AS BIGINT)), 1) AS pages
+  FROM counted WHERE page_no = 1)"""
+
+_QUOTE_ROWS = _PAGES + r""",
+in_range AS (SELECT c.* FROM counted c JOIN expected x ON c.request_id = x.request_id
+             WHERE c.page_no <= x.pages),
+elements AS (
+  SELECT request_id, page_no, i,
+         json_extract(js, '$.data.diff[' || i || ']') AS e
+  FROM (SELECT request_id, page_no, js,
+               unnest(range(CAST(coalesce(json_array_length(json_extract(js, '$.data.diff')), 0) AS BIGINT))) AS i
+        FROM in_range) u),
+fields AS (
+  SELECT request_id, page_no, CAST(i AS INTEGER) AS position,
+         coalesce(json_extract_string(e, '$.f12'), '000000') AS raw_code,
+         json_extract_string(e, '$.f14') AS raw_name,
+         json_extract_string(e, '$.f26') AS f26
+  FROM elements),
+quote_rows AS (
+  SELECT request_id, page_no, position,
+         """ + _PAD.format(c="raw_code") + r""" AS code,
+         coalesce(regexp_replace(raw_name, '^""" + _WS + r"""+|""" + _WS + r"""+$', '', 'g'), '') AS name,
+         """ + _exchange("raw_code") + r""" AS exchange,
+         strftime(CASE WHEN f26 IS NULL OR f26 IN ('', '-', '0') THEN NULL
+                       WHEN regexp_matches(f26, '^[0-9]{8}$') THEN try_strptime(f26, '%Y%m%d')::DATE
+                       WHEN regexp_matches(f26, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
+                         THEN try_strptime(f26, '%Y-%m-%d')::DATE END, '%Y-%m-%d') AS list_date
+  FROM fields)"""
+
+MASTER_FROM_PAGES = "WITH " + _QUOTE_ROWS + "\nSELECT * FROM quote_rows"
+
+MISSING_PAGES = "WITH " + _PAGES + """,
+landed AS (SELECT DISTINCT request_id, page_no FROM parsed),
+no_first AS (SELECT DISTINCT request_id FROM parsed
+             WHERE request_id NOT IN (SELECT request_id FROM counted WHERE page_no = 1)),
+wanted AS (SELECT request_id, unnest(range(1, pages + 1)) AS page_no FROM expected
+           UNION ALL SELECT request_id, 1 FROM no_first),
+gaps AS (SELECT w.request_id, w.page_no FROM wanted w
+         WHERE NOT EXISTS (SELECT 1 FROM counted c
+                           WHERE c.request_id = w.request_id AND c.page_no = w.page_no))
+SELECT g.request_id, CAST(g.page_no AS INTEGER) AS page_no,
+       CASE WHEN EXISTS (SELECT 1 FROM landed l WHERE l.request_id = g.request_id
+                                                AND l.page_no = g.page_no)
+            THEN 'malformed' ELSE 'missing' END AS problem
+FROM gaps g"""
+
+CLEANED_PAGE_MASTER = (
+    "WITH " + _QUOTE_ROWS + "\nSELECT request_id, page_no, position, code, name, exchange, list_date FROM ("
+    + _flags("SELECT * FROM quote_rows", False, "request_id, page_no, position") + ") f WHERE NOT remove")

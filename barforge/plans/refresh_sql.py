@@ -218,3 +218,16 @@ REFRESHED_DATASET = scaled_sql(prefix=f"store AS ({refreshed_store()}),", source
 
 NEW_BAR_FEATURES = ("WITH RECURSIVE store AS (" + refreshed_store() + "), " + features_over("store")
                     + "\nSELECT * FROM (" + ALL_FEATURES_SELECT + ") f WHERE date > DATE '2026-06-19'")
+
+UPSERTED_BARS = f"""
+WITH j AS (SELECT v.*, l.fetched_at, {_vdate("v.trade_day")} AS d, {_PAD.format(c="v.code")} AS c
+           FROM vendor_bars v JOIN fetch_log l ON v.fetch_id = l.fetch_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY c, d ORDER BY fetched_at DESC, fetch_id DESC,
+                                   px_close ASC NULLS FIRST, vol ASC NULLS FIRST,
+                                   px_open ASC NULLS FIRST, px_high ASC NULLS FIRST,
+                                   px_low ASC NULLS FIRST, amt ASC NULLS FIRST,
+                                   amp_pct ASC NULLS FIRST, chg_pct ASC NULLS FIRST,
+                                   chg ASC NULLS FIRST, turn_pct ASC NULLS FIRST) AS rn
+      FROM j WHERE d IS NOT NULL)
+SELECT c AS code, d AS date, {", ".join(f"{_num(src)} AS {col}" for col, src in VENDOR.items())}, fetch_id
+FROM r WHERE rn = 1"""

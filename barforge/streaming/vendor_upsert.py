@@ -2,7 +2,8 @@
 
 Each (code, date) holds the bar from the latest response containing it
 (latest ``fetched_at``, then larger ``fetch_id``); within one response the
-first row by ascending raw text of close, volume and open, nulls first.
+first row by ascending raw text of close, volume and open (then the other
+fields), nulls first.
 The choice is a single ``min_by`` whose key negates the response order, so
 the same rule resolves rows within a batch and against the stored table:
 arrival order and late responses don't change the result.
@@ -30,9 +31,16 @@ VENDOR_SCHEMA = T.StructType(
 STORE_COLUMNS = ["code", "date", *BAR_VALUES, "fetch_id"]
 
 
+# Within one response: ascending raw text of close, volume and open, then of
+# the remaining fields in vendor order so that exact ties are broken the same
+# way on every run; nulls first.
+TIE_BREAK = ["px_close", "vol", "px_open", "px_high", "px_low", "amt", "amp_pct", "chg_pct",
+             "chg", "turn_pct"]
+
+
 def _rank():
-    return F.struct(-F.unix_micros(F.col("fetched_at").cast("timestamp")), -F.col("fetch_id"), F.col("raw_close"),
-                    F.col("raw_vol"), F.col("raw_open"))
+    return F.struct(-F.unix_micros(F.col("fetched_at").cast("timestamp")), -F.col("fetch_id"),
+                    *[F.col(f"raw_{c}") for c in TIE_BREAK])
 
 
 def _candidates(rows: DataFrame) -> DataFrame:
@@ -40,9 +48,7 @@ def _candidates(rows: DataFrame) -> DataFrame:
     return rows.where(day.isNotNull()).select(
         pad_code("code").alias("code"), day.alias("date"),
         *[parse_decimal(F.col(v)).alias(b) for b, v in VENDOR_FIELDS.items()],
-        "fetch_id", "fetched_at",
-        F.col("px_close").alias("raw_close"), F.col("vol").alias("raw_vol"),
-        F.col("px_open").alias("raw_open"))
+        "fetch_id", "fetched_at", *[F.col(c).alias(f"raw_{c}") for c in TIE_BREAK])
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fetch_log_path: str,

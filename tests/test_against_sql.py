@@ -55,6 +55,12 @@ CASES = [
     ("snapshot_missing_symbols", snapshot.snapshot_missing_symbols, refresh_sql.SYMBOLS_WITHOUT_BARS, None),
     ("fetch_status_stream", streams.fetch_status_stream, refresh_sql.FETCH_STATUS, None),
     ("daily_end_to_end", refresh.daily_end_to_end, refresh_sql.REFRESHED_DATASET, None),
+    ("vendor_stream_upsert", streams.vendor_stream_upsert, refresh_sql.UPSERTED_BARS, None),
+    ("quote_pages_stream_master", streams.quote_pages_stream_master, master_sql.MASTER_FROM_PAGES, None),
+    ("master_from_quote_pages", master.master_from_quote_pages, master_sql.MASTER_FROM_PAGES, None),
+    ("quote_missing_pages", master.quote_missing_pages, master_sql.MISSING_PAGES, None),
+    ("master_refresh_and_clean", master.master_refresh_and_clean, master_sql.CLEANED_PAGE_MASTER, None),
+    ("bar_cleaning_report", bars.bar_cleaning_report, bars_sql.CLEANING_REPORT, None),
     ("incremental_features", refresh.incremental_features, refresh_sql.NEW_BAR_FEATURES, None),
 ]
 
