@@ -149,11 +149,13 @@ class MasterValidationError(RuntimeError):
 
 
 def run_master_validate(spark: SparkSession, master: DataFrame, audit_dir: str,
-                        as_of: str = AS_OF, strict: bool = False) -> DataFrame:
+                        as_of: str = AS_OF, strict: bool = False,
+                        min_rows: int = rules.MIN_ROWS, max_rows: int = rules.MAX_ROWS) -> DataFrame:
     """Validate, append the report to the audit log, and fail on errors."""
     from barforge.sources.sinks import append_audit
 
-    issues = rules.validation_issues(master, as_of, strict=strict)
+    issues = rules.validation_issues(master, as_of, min_rows=min_rows, max_rows=max_rows,
+                                     strict=strict)
     # The issue list has one row per rule, so it is safe to bring back.
     rows = issues.collect()
     append_audit(spark.createDataFrame(rows, issues.schema), audit_dir)
@@ -176,11 +178,12 @@ def run_master_clean(spark: SparkSession, master_dir: str, provider: str, as_of:
 
     stored = read_master(spark, master_dir, provider)
     order = ["line_no"] if "line_no" in stored.columns else ["code"]
-    report = rules.cleanup_report(stored, as_of, strict=strict, order_cols=order).collect()[0]
+    summary = rules.cleanup_report(stored, as_of, strict=strict, order_cols=order)
+    report = summary.collect()[0]
     if report["removed"] > 0 and not dry_run:
         cleaned = rules.clean_master(stored, as_of, strict=strict, order_cols=order).checkpoint()
         write_master(cleaned, master_dir, provider)
-    return spark.createDataFrame([report])
+    return spark.createDataFrame([report], summary.schema)
 
 
 def run_master_from_quote_pages(spark: SparkSession, pages: DataFrame, master_dir: str,
@@ -210,3 +213,34 @@ def run_master_refresh_and_clean(spark: SparkSession, pages: DataFrame, master_d
     cleaned = rules.clean_master(rows, as_of, order_cols=QUOTE_ORDER)
     write_master(cleaned, master_dir, provider)
     return cleaned
+
+
+def run_master_from_listings(spark: SparkSession, code_names: DataFrame, sh: DataFrame,
+                             sz: DataFrame, bj: DataFrame, master_dir: str,
+                             provider: str = PROVIDER) -> DataFrame:
+    """Build the master from the code list and listings and store it, unvalidated."""
+    from barforge.sources.sinks import write_master
+
+    rows = listings.master_from_listings(code_names, listings.listing_union(sh, sz, bj))
+    write_master(rows, master_dir, provider)
+    return rows
+
+
+def run_master_drift_check(spark: SparkSession, current: DataFrame, previous: DataFrame,
+                           audit_dir: str, as_of: str = AS_OF, strict: bool = False) -> DataFrame:
+    """Gate a master on drift: audit the rules that fire and fail on an error.
+
+    Both masters are cleaned first, so codes are unique and non-null.
+    """
+    from barforge.sources.sinks import append_audit
+
+    issues = rules.drift_issues(rules.clean_master(current, as_of),
+                                rules.clean_master(previous, as_of), strict=strict)
+    # One row per drift rule at most, so the list is safe to bring back.
+    rows = issues.collect()
+    append_audit(spark.createDataFrame(rows, issues.schema), audit_dir)
+    errors = [r for r in rows if r["level"] == "error"]
+    if errors:
+        raise MasterValidationError(
+            "master drift gate failed: " + ", ".join(f"{r['rule']}={r['n']}" for r in errors))
+    return spark.createDataFrame(rows, issues.schema)

@@ -175,3 +175,17 @@ def run_retry_failed(spark: SparkSession, data_dir: str, store_dir: str, audit_d
     """Refresh only the symbols the previous run failed that are still listed."""
     return run_daily_refresh(spark, data_dir, store_dir, audit_dir,
                              only_codes=_retry_codes(spark, data_dir))
+
+
+def run_daily_end_to_end(spark: SparkSession, data_dir: str, store_dir: str, audit_dir: str,
+                         dataset_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Refresh the bar store, then rebuild and write the scaled dataset from it.
+
+    Returns the per-symbol yield report of the rebuilt dataset.
+    """
+    from barforge.plans.dataset import run_factor_dataset
+    from barforge.sources.sinks import read_bar_store
+
+    run_daily_refresh(spark, data_dir, store_dir, f"{audit_dir}/refresh", as_of=as_of)
+    return run_factor_dataset(spark, read_bar_store(spark, store_dir), dataset_dir,
+                              f"{audit_dir}/dataset")
