@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barforge.functions import nan_to_null
 from barforge.operators.factors import price_factors, volatility_windows, volume_factors
-from barforge.operators.finish import finish_dataset
+from barforge.operators.finish import finish_dataset, fit_parameters
 from barforge.operators.labels import add_labels
 from barforge.operators.technical import technical_factors
 from barforge.schema import DATASET_COLUMNS, FEATURE_COLUMNS, require_columns
@@ -104,3 +104,9 @@ def complete_rows(df: DataFrame, features: Sequence[str] = tuple(FEATURE_COLUMNS
         ok = F.col(c).isNotNull() & ~F.isnan(c)
         cond = ok if cond is None else cond & ok
     return df.where(cond)
+
+
+def scaler_parameters(bars: DataFrame, horizon: int = 5, threshold: float = 0.02) -> DataFrame:
+    """Per-symbol robust-scaler parameters of the complete dataset rows of clean bars."""
+    labelled = _featured_and_labelled(bars, horizon, threshold, (), ())
+    return fit_parameters(labelled, FEATURE_COLUMNS)

@@ -88,3 +88,39 @@ def finish_dataset(df: DataFrame, features: Sequence[str], output: Sequence[str]
         return pdf[cols]
 
     return df.groupBy(key).applyInPandas(per_symbol, schema=schema)
+
+
+def fit_parameters(df: DataFrame, features: Sequence[str], key: str = "code") -> DataFrame:
+    """Per-symbol scaler parameters from the same finishing pass, one row per feature.
+
+    Only the parameters leave the pass (``features`` rows per symbol), so the
+    complete feature rows are never shuffled to fit them. Columns: key,
+    feature, center, scale (a zero spread counts as 1) and n (rows fitted).
+    """
+    require_columns(df, [key, "date", "high", "low", "close"], "scaler fit pass")
+    feats = list(features)
+    schema = T.StructType([
+        df.schema[key], T.StructField("feature", T.StringType(), False),
+        T.StructField("center", T.DoubleType(), True), T.StructField("scale", T.DoubleType(), True),
+        T.StructField("n", T.LongType(), False)])
+
+    def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = _add_technical(pdf.sort_values("date", kind="mergesort").reset_index(drop=True))
+        complete = pdf[pdf[feats].notna().all(axis=1)]
+        if len(complete) == 0:
+            return pd.DataFrame({key: pd.Series([], dtype=object),
+                                 "feature": pd.Series([], dtype=object),
+                                 "center": pd.Series([], dtype="float64"),
+                                 "scale": pd.Series([], dtype="float64"),
+                                 "n": pd.Series([], dtype="int64")})
+        values = complete[feats].to_numpy(dtype="float64")
+        q25, q50, q75 = np.percentile(values, [25, 50, 75], axis=0)
+        spread = q75 - q25
+        spread[spread == 0] = 1.0
+        return pd.DataFrame({key: pd.Series([pdf[key].iloc[0]] * len(feats), dtype=object),
+                             "feature": pd.Series(feats, dtype=object),
+                             "center": pd.Series(q50, dtype="float64"),
+                             "scale": pd.Series(spread, dtype="float64"),
+                             "n": pd.Series([len(complete)] * len(feats), dtype="int64")})
+
+    return df.groupBy(key).applyInPandas(per_symbol, schema=schema)

@@ -85,3 +85,23 @@ def robust_scale(df: DataFrame, features: Sequence[str] = tuple(FEATURE_COLUMNS)
     out = out.withColumns({
         c: (F.col(c) - F.col(f"_q_{c}")[1]) / _scale_of(F.col(f"_q_{c}")) for c in features})
     return out.drop("_fit_rows", *[f"_q_{c}" for c in features])
+
+
+def apply_robust(df: DataFrame, params: DataFrame, features: Sequence[str] = tuple(FEATURE_COLUMNS),
+                 key: str = "code") -> DataFrame:
+    """Scale rows with stored parameters ``(key, feature, center, scale)``.
+
+    Parameters are matched by feature name, not position. Rows of keys
+    without parameters are dropped; other columns pass through unchanged.
+    The parameter table has one row per symbol and feature, so Spark
+    broadcasts it when its measured size allows and shuffles otherwise.
+    """
+    require_columns(df, [key, *features], "robust scaler apply")
+    require_columns(params, [key, "feature", "center", "scale"], "robust scaler apply")
+    wide = params.groupBy(key).agg(*[
+        F.first(F.when(F.col("feature") == c, F.struct("center", "scale")), ignorenulls=True)
+        .alias(f"_p_{c}") for c in features])
+    joined = df.join(wide, key)
+    out = joined.withColumns({
+        c: (F.col(c) - F.col(f"_p_{c}.center")) / F.col(f"_p_{c}.scale") for c in features})
+    return out.drop(*[f"_p_{c}" for c in features])

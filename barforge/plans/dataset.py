@@ -83,8 +83,14 @@ def complete_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def robust_scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-symbol median and interquartile range of each feature."""
-    return fit_robust(complete_feature_rows(spark, data_dir))
+    """Per-symbol median and interquartile range of each feature.
+
+    Fitted inside the per-symbol pass that computes the recurrences, so only
+    the parameters are shuffled; ``operators.scaling.fit_robust`` gives the
+    same parameters from any complete rows with a native aggregate.
+    """
+    clean = ops.clean_bars(read_stored_bars(spark, data_dir))
+    return ds.scaler_parameters(clean, horizon=HORIZON, threshold=THRESHOLD)
 
 
 def robust_scaler_fit_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,11 +175,19 @@ def run_factor_dataset_symbol(spark: SparkSession, raw_bars: DataFrame, symbol:
     """Build and write one symbol's dataset; fail when it yields nothing and say why."""
     from barforge.sources.sinks import write_dataset
 
+    from barforge.plans.bars import cleaning_report
+
     code = symbol_code(symbol)
     mine = raw_bars.where(F.col("code") == code)
+    # One symbol's one-row reports: safe to bring back for the error message.
     report = yield_report(mine, dataset_from_bars(mine)).collect()
     if not report:
         raise ValueError(f"symbol {code}: no bars")
+    if report[0]["status"] == "rejected":
+        why = cleaning_report(mine).first()
+        dates = ", ".join(d.isoformat() for d in why["sample_dates"])
+        raise ValueError(f"symbol {code}: rejected by rule {why['rule']} on {why['n']} bars "
+                         f"(first: {dates})")
     if report[0]["status"] != "ok":
         raise ValueError(f"symbol {code}: {report[0]['status']} ({report[0]['bars']} bars)")
     dataset = dataset_from_bars(mine).select(*DATASET_COLUMNS)

@@ -148,3 +148,38 @@ def test_user_family_is_carried_into_the_dataset(spark):
         assert a["macd"] == pytest.approx(b["macd"], rel=1e-9, abs=1e-12)
     # Every output row is a fitting row, so the scaled median is zero.
     assert abs(float(np.median([r["range_pct"] for r in rows]))) < 1e-9
+
+
+def test_pass_fitted_parameters_equal_native_fit(spark):
+    from barforge.operators import bars as bar_ops
+    from barforge.operators.dataset import scaler_parameters, unscaled_dataset
+
+    raw = gap_free_bars(spark, 90, "000001").unionByName(gap_free_bars(spark, 30, "000002"))
+    clean = bar_ops.clean_bars(raw)
+    a = {(r["code"], r["feature"]): r for r in scaler_parameters(clean).collect()}
+    b = {(r["code"], r["feature"]): r for r in
+         fit_robust(complete_rows(unscaled_dataset(clean))).collect()}
+    assert set(a) == set(b) and len(a) == 20
+    for k in a:
+        assert a[k]["n"] == b[k]["n"]
+        assert a[k]["center"] == pytest.approx(b[k]["center"], rel=1e-9, abs=1e-12)
+        assert a[k]["scale"] == pytest.approx(b[k]["scale"], rel=1e-9, abs=1e-12)
+
+
+def test_stored_parameters_apply_by_feature_name(spark):
+    from barforge.operators.scaling import apply_robust
+
+    features = ["macd", "rsi"]
+    rows = [("1", dt.date(2024, 1, i + 1), float(i), 2.0 * i, 0.0, 0) for i in range(9)] + \
+        [("2", dt.date(2024, 1, i + 1), float(i * i), 1.0, 0.0, 0) for i in range(5)]
+    df = feature_frame(spark, rows, features)
+    params = fit_robust(df, features)
+    # Parameters listed in another order still match by name.
+    shuffled = params.orderBy(F.col("feature").desc())
+    applied = apply_robust(df, shuffled, features).orderBy("code", "date").collect()
+    direct = robust_scale(df, features).orderBy("code", "date").collect()
+    for a, b in zip(applied, direct):
+        for c in features:
+            assert a[c] == pytest.approx(b[c])
+    only_one = params.where(F.col("code") == "1")
+    assert apply_robust(df, only_one, features).select("code").distinct().count() == 1

@@ -49,6 +49,9 @@ def test_single_symbol_job_fails_with_the_reason(spark, tmp_path):
         run_factor_dataset_symbol(spark, raw, "2", out)
     with pytest.raises(ValueError, match="no bars"):
         run_factor_dataset_symbol(spark, raw, "3", out)
+    bad = series(spark, "000004", 60, bad_day=7)
+    with pytest.raises(ValueError, match="high_vs_open_close on 1 bars .first: 2024-01-08"):
+        run_factor_dataset_symbol(spark, bad, "4", out)
 
 
 def master(spark, rows):
