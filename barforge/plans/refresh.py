@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.operators import refresh as ops
+from barforge.functions import parse_bar_date
 from barforge.operators.bars import clean_bars
 from barforge.operators.dataset import add_factors
 from barforge.plans.dataset import dataset_from_bars
@@ -124,11 +125,17 @@ def daily_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_features(spark: SparkSession, data_dir: str, cutoff: str = PREVIOUS) -> DataFrame:
     """Unscaled features of the bars newer than the previous refresh.
 
-    Recurrences (MACD, RSI, ATR) depend on each symbol's whole history, so
-    the features are computed over the full cleaned history and only the new
-    rows are kept; the result equals the same rows of a full recomputation.
+    Only symbols with a bar after the cutoff are computed: a refresh
+    replaces a saved symbol's whole (re-adjusted) history, so its features
+    are recomputed over that full history, while symbols without new bars
+    are skipped. Recurrences (MACD, RSI, ATR) depend on the whole history,
+    so only the new rows are kept after computing; they equal the same rows
+    of a full recomputation.
     """
-    clean = clean_bars(refreshed_store_for(spark, data_dir))
+    store = refreshed_store_for(spark, data_dir)
+    day = F.lit(cutoff).cast("date")
+    fresh_codes = store.where(parse_bar_date("date") > day).select("code").distinct()
+    clean = clean_bars(store.join(fresh_codes, "code", "left_semi"))
     featured = add_factors(clean.select("code", "date", "high", "low", "close", "volume",
                                         "turnover"))
     return (featured.where(F.col("date") > F.lit(cutoff).cast("date"))
