@@ -375,3 +375,30 @@ firsts AS (SELECT code, arg_min(rule, rank) AS rule, arg_min(n, rank) AS n,
                   arg_min(sample_dates, rank) AS sample_dates FROM per_rule GROUP BY code)
 SELECT r.code, r.removed, f.rule, f.n, f.sample_dates
 FROM repeats r LEFT JOIN firsts f ON r.code = f.code"""
+
+# The scaled dataset with the intraday-range family carried through: two more
+# features after the twenty, required and scaled like them.
+_EXTENSION = ["range_pct", "amount_ma_ratio_5"]
+
+
+def _extended() -> str:
+    feats = FEATURE_NAMES + _EXTENSION
+    params = ", ".join(f"quantile_cont({f}, [0.25, 0.5, 0.75]) AS q_{f}" for f in feats)
+    cols = ", ".join(
+        f"(c.{f} - q.q_{f}[2]) / CASE WHEN q.q_{f}[3] - q.q_{f}[1] = 0 THEN 1.0::DOUBLE "
+        f"ELSE q.q_{f}[3] - q.q_{f}[1] END AS {f}" for f in feats)
+    return ("WITH RECURSIVE " + _FEATURES + f""",
+ext AS (SELECT code, date, (high - low) / nullif(close, 0) AS range_pct,
+               amount / nullif(CASE WHEN count(amount) OVER w5 = 5 THEN avg(amount) OVER w5 END, 0)
+                 AS amount_ma_ratio_5
+        FROM clean
+        WINDOW w5 AS (PARTITION BY code ORDER BY date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)),
+c AS (SELECT complete.*, ext.range_pct, ext.amount_ma_ratio_5 FROM complete
+      JOIN ext ON complete.code = ext.code AND complete.date = ext.date
+      WHERE ext.range_pct IS NOT NULL AND ext.amount_ma_ratio_5 IS NOT NULL),
+q AS (SELECT code, {params} FROM c GROUP BY code)
+SELECT c.date, c.code, {cols}, c.future_return, c.label
+FROM c JOIN q ON c.code = q.code""")
+
+
+EXTENDED_DATASET = _extended()

@@ -23,6 +23,7 @@ CASES = [
     ("robust_scaler_fit", dataset.robust_scaler_fit, bars_sql.SCALER_PARAMETERS, None),
     ("factor_dataset", dataset.factor_dataset, bars_sql.SCALED_DATASET, None),
     ("factor_dataset_symbol", dataset.factor_dataset_symbol, bars_sql.SCALED_DATASET_ONE_SYMBOL, None),
+    ("factor_layer_extension", dataset.factor_layer_extension, bars_sql.EXTENDED_DATASET, None),
     ("dataset_yield_report", dataset.dataset_yield_report, bars_sql.DATASET_YIELD, None),
     ("robust_scale_train_range", dataset.robust_scale_train_range,
      bars_sql.SCALED_ON_TRAINING_RANGE, None),
