@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from barforge.operators import bars as ops
 from barforge.operators import dataset as ds
-from barforge.operators.scaling import fit_robust, fit_robust_approx
-from barforge.schema import DATASET_COLUMNS, FEATURE_COLUMNS
+from barforge.operators.scaling import fit_robust_approx
+from barforge.schema import DATASET_COLUMNS
 from barforge.sources.tables import read_stored_bars
 
 HORIZON = 5

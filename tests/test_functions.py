@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from barforge.functions import (exchange_of, is_bad_number, pad_code, parse_decimal,
                                 parse_list_date, parse_quote_list_date, parse_vendor_date)
