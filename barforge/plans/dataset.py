@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from barforge.operators import bars as ops
 from barforge.operators import dataset as ds
 from barforge.operators.scaling import fit_robust_approx
-from barforge.schema import DATASET_COLUMNS
+from barforge.operators.windows import full_mean
+from barforge.plans.bars import cleaning_report
+from barforge.schema import DATASET_COLUMNS, refuse_overwrite, require_columns
+from barforge.sources.sinks import append_audit, read_dataset, write_dataset
 from barforge.sources.tables import read_stored_bars
 
 HORIZON = 5
@@ -47,9 +50,6 @@ def intraday_range_factors(df: DataFrame, key: str = "code") -> DataFrame:
     its mean of the last 5 rows (all present). Like the built-in families it
     is a native window function over the code partitioning.
     """
-    from barforge.operators.windows import full_mean
-    from barforge.schema import refuse_overwrite, require_columns
-
     require_columns(df, [key, "date", "high", "low", "close", "amount"], "intraday range factors")
     refuse_overwrite(df, INTRADAY_RANGE_COLUMNS, "intraday range factors")
     return df.withColumns({
@@ -154,29 +154,23 @@ def run_factor_dataset(spark: SparkSession, raw_bars: DataFrame, output_dir: str
     report (rejected and too-short symbols included) and, with
     ``report_dir``, appends it and the cleaner's rejection report there.
     """
-    from barforge.plans.bars import cleaning_report
-    from barforge.sources.sinks import append_audit, read_dataset, write_dataset
-
     dataset = dataset_from_bars(raw_bars).select(*DATASET_COLUMNS)
-    if dataset.limit(1).count() == 0:
-        raise ValueError("factor dataset: no symbol yields any row")
     write_dataset(dataset, output_dir)
+    # The report reads back what was written instead of recomputing the chain.
     written = read_dataset(spark, output_dir, dataset.schema)
     report = yield_report(raw_bars, written.join(raw_bars.select("code").distinct(), "code",
-                                                 "left_semi"))
+                                                 "left_semi")).checkpoint()
     if report_dir:
         stamp = append_audit(report, f"{report_dir}/yield")
         append_audit(cleaning_report(raw_bars), f"{report_dir}/cleaning", stamp)
+    if report.where(F.col("rows") > 0).limit(1).count() == 0:
+        raise ValueError("factor dataset: no symbol yields any row")
     return report
 
 
 def run_factor_dataset_symbol(spark: SparkSession, raw_bars: DataFrame, symbol: str,
                               output_dir: str) -> DataFrame:
     """Build and write one symbol's dataset; fail when it yields nothing and say why."""
-    from barforge.sources.sinks import write_dataset
-
-    from barforge.plans.bars import cleaning_report
-
     code = symbol_code(symbol)
     mine = raw_bars.where(F.col("code") == code)
     # One symbol's one-row reports: safe to bring back for the error message.

@@ -9,6 +9,7 @@ from barforge.functions import exchange_of, pad_code, parse_list_date
 from barforge.operators import master as rules
 from barforge.operators.ranking import positions
 from barforge.sources import listings, quote_pages
+from barforge.sources.sinks import append_audit, read_master, write_master
 from barforge.sources.tables import master_snapshot, read_table
 
 AS_OF = "2026-06-30"
@@ -147,13 +148,10 @@ def master_refresh_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 class MasterValidationError(RuntimeError):
     """The master has error-level issues."""
 
-
 def run_master_validate(spark: SparkSession, master: DataFrame, audit_dir: str,
                         as_of: str = AS_OF, strict: bool = False,
                         min_rows: int = rules.MIN_ROWS, max_rows: int = rules.MAX_ROWS) -> DataFrame:
     """Validate, append the report to the audit log, and fail on errors."""
-    from barforge.sources.sinks import append_audit
-
     issues = rules.validation_issues(master, as_of, min_rows=min_rows, max_rows=max_rows,
                                      strict=strict)
     # The issue list has one row per rule, so it is safe to bring back.
@@ -174,8 +172,6 @@ def run_master_clean(spark: SparkSession, master_dir: str, provider: str, as_of:
     rewrite never reads the files it replaces and a failure leaves the old
     master whole.
     """
-    from barforge.sources.sinks import read_master, write_master
-
     stored = read_master(spark, master_dir, provider)
     order = ["line_no"] if "line_no" in stored.columns else ["code"]
     summary = rules.cleanup_report(stored, as_of, strict=strict, order_cols=order)
@@ -193,8 +189,6 @@ def run_master_from_quote_pages(spark: SparkSession, pages: DataFrame, master_di
     Malformed bodies are appended to the quarantine with the run time, and
     so are the pages missing from each request.
     """
-    from barforge.sources.sinks import append_audit, write_master
-
     stamp = append_audit(quote_pages.malformed_pages(pages), f"{quarantine_dir}/malformed_pages")
     append_audit(quote_pages.missing_pages(pages), f"{quarantine_dir}/missing_pages", stamp)
     rows = quote_pages.master_rows(pages)
@@ -206,8 +200,6 @@ def run_master_refresh_and_clean(spark: SparkSession, pages: DataFrame, master_d
                                  audit_dir: str, as_of: str = AS_OF,
                                  provider: str = "eastmoney") -> DataFrame:
     """Pages to master, validation issues to the audit log, cleaned master stored."""
-    from barforge.sources.sinks import append_audit, write_master
-
     rows = quote_pages.master_rows(pages).checkpoint()
     append_audit(rules.validation_issues(rows, as_of), audit_dir)
     cleaned = rules.clean_master(rows, as_of, order_cols=QUOTE_ORDER)
@@ -219,8 +211,6 @@ def run_master_from_listings(spark: SparkSession, code_names: DataFrame, sh: Dat
                              sz: DataFrame, bj: DataFrame, master_dir: str,
                              provider: str = PROVIDER) -> DataFrame:
     """Build the master from the code list and listings and store it, unvalidated."""
-    from barforge.sources.sinks import write_master
-
     rows = listings.master_from_listings(code_names, listings.listing_union(sh, sz, bj))
     write_master(rows, master_dir, provider)
     return rows
@@ -232,8 +222,6 @@ def run_master_drift_check(spark: SparkSession, current: DataFrame, previous: Da
 
     Both masters are cleaned first, so codes are unique and non-null.
     """
-    from barforge.sources.sinks import append_audit
-
     issues = rules.drift_issues(rules.clean_master(current, as_of),
                                 rules.clean_master(previous, as_of), strict=strict)
     # One row per drift rule at most, so the list is safe to bring back.

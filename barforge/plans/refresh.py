@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.operators import refresh as ops
 from barforge.functions import parse_bar_date
+from barforge.operators import refresh as ops
 from barforge.operators.bars import clean_bars
 from barforge.operators.dataset import add_factors
-from barforge.plans.dataset import dataset_from_bars
+from barforge.plans.dataset import dataset_from_bars, run_factor_dataset
 from barforge.schema import DATASET_COLUMNS, FEATURE_COLUMNS
+from barforge.sources.sinks import append_audit, read_bar_store, write_bar_store
 from barforge.sources.tables import master_snapshot, master_universe, read_stored_bars, read_table
 from barforge.sources.vendor import as_stored_bars, normalize_vendor_bars
 
@@ -144,8 +145,6 @@ def incremental_features(spark: SparkSession, data_dir: str, cutoff: str = PREVI
 
 def init_bar_store(raw_bars: DataFrame, store_dir: str) -> None:
     """Load stored bars into a per-symbol bar store."""
-    from barforge.sources.sinks import write_bar_store
-
     write_bar_store(raw_bars, store_dir)
 
 
@@ -160,8 +159,6 @@ def run_daily_refresh(spark: SparkSession, data_dir: str, store_dir: str, audit_
     log see the same decisions, and a rerun after a stop gives the same
     store. ``only_codes`` restricts the run (for example to retries).
     """
-    from barforge.sources.sinks import append_audit, write_bar_store
-
     windows = windows_for(spark, data_dir, snapshot_date or as_of, as_of)
     if only_codes is not None:
         windows = windows.join(only_codes.select("code"), "code", "left_semi")
@@ -190,9 +187,6 @@ def run_daily_end_to_end(spark: SparkSession, data_dir: str, store_dir: str, aud
 
     Returns the per-symbol yield report of the rebuilt dataset.
     """
-    from barforge.plans.dataset import run_factor_dataset
-    from barforge.sources.sinks import read_bar_store
-
     run_daily_refresh(spark, data_dir, store_dir, f"{audit_dir}/refresh", as_of=as_of)
     return run_factor_dataset(spark, read_bar_store(spark, store_dir), dataset_dir,
                               f"{audit_dir}/dataset")

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.functions import pad_code, parse_bar_date
+from barforge.plans.refresh import init_bar_store, run_daily_refresh
 from barforge.schema import BAR_COLUMNS, DEFAULT_ADJUST, DEFAULT_FREQUENCY, DEFAULT_PROVIDER
-from barforge.sources.sinks import STORED_BAR_SCHEMA
+from barforge.session import new_run_dir
+from barforge.sources.sinks import STORED_BAR_SCHEMA, read_bar_store
 from barforge.sources.tables import master_snapshot, read_stored_bars
 
 MANIFEST_COLUMNS = ["snapshot_name", "symbol_count", "symbols", "start_date", "end_date",
@@ -26,7 +28,6 @@ MANIFEST_COLUMNS = ["snapshot_name", "symbol_count", "symbols", "start_date", "e
 class SnapshotError(ValueError):
     """A snapshot is incomplete or lists no symbols."""
 
-
 def default_snapshot_name(now: dt.datetime | None = None) -> str:
     """The run timestamp, ``yyyy-mm-ddTHHMMSS``."""
     return (now or dt.datetime.now()).strftime("%Y-%m-%dT%H%M%S")
@@ -169,8 +170,6 @@ def snapshot_publish(spark: SparkSession, data_dir: str, snapshot_name: str | No
     The snapshot is written below a fresh run folder in the shared
     checkpoint location.
     """
-    from barforge.session import new_run_dir
-
     work = new_run_dir(spark, "snapshot-publish")
     master = master_snapshot(spark, data_dir, AS_OF, DEFAULT_PROVIDER)
     out = publish(spark, master, read_stored_bars(spark, data_dir), f"{work}/snapshots",
@@ -187,10 +186,6 @@ def refresh_and_publish(spark: SparkSession, data_dir: str, snapshot_name: str |
     older bars and stay in the snapshot), statuses go to the audit log, and
     the snapshot with its manifest and ``latest`` pointer follows.
     """
-    from barforge.plans.refresh import init_bar_store, run_daily_refresh
-    from barforge.session import new_run_dir
-    from barforge.sources.sinks import read_bar_store
-
     work = new_run_dir(spark, "refresh-and-publish")
     store = f"{work}/store"
     init_bar_store(read_stored_bars(spark, data_dir), store)

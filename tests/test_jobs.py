@@ -120,3 +120,8 @@ def test_listings_job_stores_master(spark, tmp_path):
     run_master_from_listings(spark, names, sh, sz, bj, store)
     got = sorted((r["code"], r["list_date"] or "") for r in read_master(spark, store, "akshare").collect())
     assert got == [("000001", ""), ("600000", "2001-01-02")]
+
+
+def test_factor_dataset_job_fails_when_nothing_yields(spark, tmp_path):
+    with pytest.raises(ValueError, match="no symbol yields"):
+        run_factor_dataset(spark, series(spark, "000009", 20), str(tmp_path / "d"))
