@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barforge.sources import quote_pages
+from barforge.functions.times import wall_micros
 from barforge.streaming.merge import merge_keep_least, table_exists
 
 PAGE_SCHEMA = T.StructType([
@@ -32,7 +33,7 @@ def start(spark: SparkSession, source_path: str, work_dir: str, available_now: b
          .write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch={batch_id}"))
         good = flagged.where("parsed").drop("parsed")
         merge_keep_least(spark, pages_dir, good, ["request_id", "page_no"],
-                         F.struct(-F.unix_micros(F.col("fetched_at").cast("timestamp")), -F.col("page_id")), "request_id")
+                         F.struct(-wall_micros("fetched_at"), -F.col("page_id")), "request_id")
 
     stream = spark.readStream.schema(PAGE_SCHEMA).parquet(source_path)
     writer = (stream.writeStream.foreachBatch(merge)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from barforge.functions import pad_code, parse_decimal, parse_vendor_date
 from barforge.schema import BAR_VALUES, VENDOR_FIELDS
+from barforge.functions.times import wall_micros
 from barforge.streaming.merge import merge_keep_least, table_exists
 
 VENDOR_SCHEMA = T.StructType(
@@ -39,7 +40,7 @@ TIE_BREAK = ["px_close", "vol", "px_open", "px_high", "px_low", "amt", "amp_pct"
 
 
 def _rank():
-    return F.struct(-F.unix_micros(F.col("fetched_at").cast("timestamp")), -F.col("fetch_id"),
+    return F.struct(-wall_micros("fetched_at"), -F.col("fetch_id"),
                     *[F.col(f"raw_{c}") for c in TIE_BREAK])
 
 

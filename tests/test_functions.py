@@ -63,3 +63,18 @@ def test_bad_number_flags_only_present_garbage(spark):
     raw = ["10.3", "-", "", "--", "nan", "None", "１２", None]
     got = [r[0] for r in one_column(spark, raw).select(is_bad_number("v")).collect()]
     assert got == [False, False, False, True, True, True, True, False]
+
+
+def test_wall_micros_orders_wall_clock_times_in_any_session_zone(spark):
+    from barforge.functions.times import wall_micros
+
+    values = [dt.datetime(2026, 3, 8, 2, 30), dt.datetime(2026, 3, 8, 3, 30),
+              dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.datetime(2026, 6, 30, 15, 59, 28, 831305)]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(v,) for v in values], "t timestamp_ntz")
+        got = [r[0] for r in df.select(wall_micros("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [int((v - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1)) for v in values]
