@@ -194,7 +194,7 @@ SYMBOLS_WITHOUT_BARS = (f"SELECT symbol AS code FROM ({_MANIFEST_SYMBOLS}) m "
 
 FETCH_STATUS = """
 SELECT run_date, code, count(*) AS attempts, max(fetched_at) AS last_fetch,
-       arg_max(error, (fetched_at, fetch_id)) AS last_error,
+       arg_max_null(error, (fetched_at, fetch_id)) AS last_error,
        bool_or(error IS NULL) AS ever_succeeded
 FROM fetch_log GROUP BY run_date, code"""
 
