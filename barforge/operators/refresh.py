@@ -13,13 +13,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barforge.functions import pad_code, parse_bar_date, parse_decimal, parse_vendor_date
 from barforge.functions.dates import iso
 from barforge.operators.ranking import positions
-from barforge.schema import VENDOR_FIELDS
+from barforge.operators.bars import parse_bars
+from barforge.schema import BAR_VALUES, DUPLICATE_ORDER, VENDOR_FIELDS
 from barforge.sources.vendor import row_problem
 
 HISTORY_YEARS = 5
@@ -176,6 +177,45 @@ def refreshed_store(stored: DataFrame, statuses: DataFrame, new_bars: DataFrame)
     return joined.where(keep).select(*stored.columns)
 
 
+def refreshed_bars(stored: DataFrame, windows: DataFrame, fetch_log: DataFrame,
+                   vendor: DataFrame, as_of: str | dt.date,
+                   tolerance_days: int = TOLERANCE_DAYS) -> DataFrame:
+    """The refreshed store, deduplicated, from a single scan of the vendor rows.
+
+    Stored and new rows are first collapsed per (code, date, source) with a
+    map-side-combining aggregate (the same least-row rule as the cleaner;
+    within one (code, date) only one source survives, so this equals the
+    cleaner's dedup). Whether a symbol is saved is then decided by a window
+    over its code partition (first and last new date against its window),
+    instead of a separate aggregate that would scan the vendor rows again.
+    Later per-code steps reuse that partitioning. Dates come back as
+    ``yyyy-MM-dd`` text in the stored 12-column layout; stored rows whose
+    date does not parse are dropped, as the cleaner would.
+    """
+    responses = run_responses(windows, fetch_log, as_of)
+    fresh = window_bars(responses, vendor).select("code", "date", *BAR_VALUES)
+    both = (parse_bars(stored).withColumn("_fresh", F.lit(False))
+            .unionByName(fresh.withColumn("_fresh", F.lit(True)))
+            .where(F.col("date").isNotNull()))
+    kept = (both.groupBy("code", "date", "_fresh")
+            .agg(F.min(F.struct(*DUPLICATE_ORDER)).alias("_row"))
+            .select("code", "date", "_fresh", *[F.col(f"_row.{c}").alias(c) for c in BAR_VALUES]))
+    info = responses.select("code", "start_date", F.col("error").alias("_error"),
+                            F.col("fetch_id").alias("_fetch"))
+    joined = kept.join(info, "code", "left")
+    whole = Window.partitionBy("code")
+    spans = joined.withColumns({
+        "_first": F.min(F.when(F.col("_fresh"), F.col("date"))).over(whole),
+        "_last": F.max(F.when(F.col("_fresh"), F.col("date"))).over(whole),
+    })
+    saved = (F.col("start_date").isNotNull() & F.col("_error").isNull()
+             & F.col("_first").isNotNull()
+             & (F.col("_first") <= F.date_add("start_date", tolerance_days))
+             & (F.col("_last") >= F.date_sub(_day(as_of), tolerance_days)))
+    out = spans.where(F.coalesce(saved, F.lit(False)) == F.col("_fresh"))
+    return out.select("code", iso(F.col("date")).alias("date"), *BAR_VALUES)
+
+
 def refresh_report(statuses: DataFrame) -> DataFrame:
     """One row: counts per status, sorted skipped and failed codes and their reasons.
 

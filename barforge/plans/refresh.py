@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge.functions import parse_bar_date
@@ -118,9 +118,17 @@ def landing_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                read_table(spark, data_dir, "vendor_bars"))
 
 
+def refreshed_bars_for(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The refreshed store, deduplicated, computed with one scan of the vendor rows."""
+    return ops.refreshed_bars(read_stored_bars(spark, data_dir),
+                              windows_for(spark, data_dir, as_of, as_of),
+                              read_table(spark, data_dir, "fetch_log"),
+                              read_table(spark, data_dir, "vendor_bars"), as_of)
+
+
 def daily_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled research dataset rebuilt from the refreshed bar store."""
-    return dataset_from_bars(refreshed_store_for(spark, data_dir)).select(*DATASET_COLUMNS)
+    return dataset_from_bars(refreshed_bars_for(spark, data_dir)).select(*DATASET_COLUMNS)
 
 
 def incremental_features(spark: SparkSession, data_dir: str, cutoff: str = PREVIOUS) -> DataFrame:
@@ -133,10 +141,12 @@ def incremental_features(spark: SparkSession, data_dir: str, cutoff: str = PREVI
     so only the new rows are kept after computing; they equal the same rows
     of a full recomputation.
     """
-    store = refreshed_store_for(spark, data_dir)
+    store = refreshed_bars_for(spark, data_dir)
     day = F.lit(cutoff).cast("date")
-    fresh_codes = store.where(parse_bar_date("date") > day).select("code").distinct()
-    clean = clean_bars(store.join(fresh_codes, "code", "left_semi"))
+    # The store is already partitioned by code, so this window adds no shuffle.
+    latest = F.max(parse_bar_date("date")).over(Window.partitionBy("code"))
+    clean = clean_bars(store.withColumn("_latest", latest).where(F.col("_latest") > day)
+                       .drop("_latest"))
     featured = add_factors(clean.select("code", "date", "high", "low", "close", "volume",
                                         "turnover"))
     return (featured.where(F.col("date") > F.lit(cutoff).cast("date"))

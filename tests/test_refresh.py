@@ -156,3 +156,15 @@ def test_landing_summary_and_latest_response(spark):
     assert latest[("000001", "2026-06-30")]["attempts"] == 2
     assert latest[("000003", "2026-06-19")]["fetch_id"] == 5
     assert latest[("000003", "2026-06-19")]["rows"] == 1
+
+
+def test_single_scan_store_equals_deduplicated_union(spark, data_root):
+    from barforge.operators.bars import dedup_bars
+    from barforge.plans.refresh import refreshed_bars_for, refreshed_store_for
+
+    path = f"{data_root}/odd"
+    union = dedup_bars(refreshed_store_for(spark, path)).drop("removed")
+    single = refreshed_bars_for(spark, path).withColumn("date", F.to_date("date"))
+    cols = union.columns
+    assert sorted(map(tuple, union.select(*cols).collect()), key=repr) == \
+        sorted(map(tuple, single.select(*cols).collect()), key=repr)
