@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,3 +70,35 @@ def test_dataset_export_replaces_a_symbol_and_keeps_schema(spark, tmp_path):
     assert counts == {"600000": 4, "000001": 3}
     assert back.columns == DATASET_COLUMNS
     assert dict(back.dtypes)["code"] == "string"
+
+
+def expected_manifest(bars_pdf):
+    parsed = pd.to_datetime(bars_pdf["date"], format="%Y-%m-%d", errors="coerce")
+    return sorted(bars_pdf["code"].unique()), parsed.min().date(), parsed.max().date()
+
+
+def test_manifest_query_matches_the_stored_bars(spark, data_root):
+    from barforge.plans.snapshot import snapshot_manifest
+
+    path = f"{data_root}/odd"
+    row = snapshot_manifest(spark, path).first()
+    symbols, start, end = expected_manifest(pd.read_parquet(f"{path}/daily_bars.parquet"))
+    assert row["symbols"] == symbols and row["symbol_count"] == len(symbols)
+    assert (row["start_date"], row["end_date"]) == (start, end)
+
+
+def test_refresh_then_publish_describes_the_refreshed_store(spark, data_root):
+    from barforge.plans.refresh import daily_bar_refresh, refreshed_store_for
+    from barforge.plans.snapshot import refresh_and_publish
+
+    path = f"{data_root}/odd"
+    row = refresh_and_publish(spark, path, snapshot_name="odd-run").first()
+    store = refreshed_store_for(spark, path).toPandas()
+    symbols, start, end = expected_manifest(store)
+    assert row["snapshot_name"] == "odd-run"
+    assert row["symbols"] == symbols and row["symbol_count"] == len(symbols)
+    assert (row["start_date"], row["end_date"]) == (start, end)
+    failed = {r["code"] for r in daily_bar_refresh(spark, path).collect() if r["status"] == "failed"}
+    stored = set(pd.read_parquet(f"{path}/daily_bars.parquet")["code"])
+    # Failed symbols keep their older bars and so stay in the snapshot.
+    assert (failed & stored) <= set(row["symbols"])
