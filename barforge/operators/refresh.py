@@ -116,17 +116,9 @@ def window_bars(responses: DataFrame, vendor: DataFrame) -> DataFrame:
         parse_decimal(F.col(v)).alias(b) for b, v in VENDOR_FIELDS.items()])
 
 
-def refresh_outcome(windows: DataFrame, fetch_log: DataFrame, vendor: DataFrame,
-                    as_of: str | dt.date, tolerance_days: int = TOLERANCE_DAYS
-                    ) -> tuple[DataFrame, DataFrame]:
-    """Statuses and the in-window bars of every symbol, from one shared plan.
-
-    Both results derive from the same responses and window bars, so Spark
-    reuses their exchanges when a job needs both (for example the refreshed
-    store).
-    """
-    responses = run_responses(windows, fetch_log, as_of)
-    bars = window_bars(responses, vendor)
+def judge_coverage(responses: DataFrame, bars: DataFrame, as_of: str | dt.date,
+                   tolerance_days: int = TOLERANCE_DAYS) -> DataFrame:
+    """Status and reason per symbol from its response and its in-window bars."""
     coverage = (bars.groupBy("code")
                 .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date")))
     judged = responses.join(coverage, "code", "left")
@@ -147,8 +139,16 @@ def refresh_outcome(windows: DataFrame, fetch_log: DataFrame, vendor: DataFrame,
               .when(F.col("last_date") < early_limit,
                     F.concat(F.lit("daily bars end too early: last_date="), iso(F.col("last_date")),
                              F.lit(", expected_on_or_after="), iso(early_limit))))
-    statuses = judged.select("code", status.alias("status"), reason.alias("reason"))
-    return statuses, bars
+    return judged.select("code", status.alias("status"), reason.alias("reason"))
+
+
+def refresh_outcome(windows: DataFrame, fetch_log: DataFrame, vendor: DataFrame,
+                    as_of: str | dt.date, tolerance_days: int = TOLERANCE_DAYS
+                    ) -> tuple[DataFrame, DataFrame]:
+    """Statuses and the in-window bars of every symbol, from one shared plan."""
+    responses = run_responses(windows, fetch_log, as_of)
+    bars = window_bars(responses, vendor)
+    return judge_coverage(responses, bars, as_of, tolerance_days), bars
 
 
 def refresh_statuses(windows: DataFrame, fetch_log: DataFrame, vendor: DataFrame,

@@ -164,22 +164,24 @@ def run_daily_refresh(spark: SparkSession, data_dir: str, store_dir: str, audit_
     """Refresh the bar store from the landed responses of run ``as_of``.
 
     Saved symbols' histories are replaced (dynamic partition overwrite);
-    every other symbol keeps its stored rows. Statuses are checkpointed to the
-    shared folder before anything is written, so the store and the audit
-    log see the same decisions, and a rerun after a stop gives the same
-    store. ``only_codes`` restricts the run (for example to retries).
+    every other symbol keeps its stored rows. The in-window vendor bars are
+    checkpointed to the shared folder once: the statuses are derived from
+    them and the saved symbols' bars are written from them, so the vendor
+    rows are scanned once, and the store and the audit log see the same
+    decisions even if an executor is lost. A rerun after a stop gives the
+    same store. ``only_codes`` restricts the run (for example to retries).
     """
     windows = windows_for(spark, data_dir, snapshot_date or as_of, as_of)
     if only_codes is not None:
         windows = windows.join(only_codes.select("code"), "code", "left_semi")
     log = read_table(spark, data_dir, "fetch_log")
     vendor = read_table(spark, data_dir, "vendor_bars")
-    statuses, bars = ops.refresh_outcome(windows, log, vendor, as_of)
-    statuses = statuses.checkpoint()
+    responses = ops.run_responses(windows, log, as_of)
+    bars = ops.window_bars(responses, vendor).checkpoint()
+    statuses = ops.judge_coverage(responses, bars, as_of).checkpoint()
     saved = statuses.where(F.col("status") == "saved").select("code")
-    fresh = as_stored_bars(bars.join(saved, "code", "left_semi"))
     if saved.limit(1).count() > 0:
-        write_bar_store(fresh, store_dir)
+        write_bar_store(as_stored_bars(bars.join(saved, "code", "left_semi")), store_dir)
     append_audit(statuses, audit_dir)
     return statuses
 
