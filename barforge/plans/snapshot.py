@@ -1,14 +1,18 @@
 """Snapshots: freeze the master and all stored bars under a name with a manifest.
 
-A snapshot folder holds ``master/``, ``daily_bars/`` and ``manifest/`` (one
-JSON row, written last, so a snapshot without a manifest is incomplete).
-``latest`` is an append-only pointer table; its newest row names the current
-snapshot, so moving it never deletes anything.
+Each publish writes a fresh version folder ``<name>/<version>/`` holding
+``master/``, ``daily_bars/`` and ``manifest/`` (one JSON row, written last).
+Only then is the version appended to ``<name>/_versions``. Readers take the
+newest version listed there, so publishing a name again replaces it for
+readers without ever leaving a half-written snapshot in view. ``latest`` is
+an append-only pointer table whose newest row names the current snapshot.
+Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +66,9 @@ def publish(spark: SparkSession, master: DataFrame, bars: DataFrame, snapshots_d
     name = snapshot_name or default_snapshot_name()
     if name == "latest":
         raise SnapshotError("'latest' is reserved for the pointer")
-    base = f"{snapshots_dir.rstrip('/')}/{name}"
+    home = f"{snapshots_dir.rstrip('/')}/{name}"
+    version = f"v{dt.datetime.now().strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+    base = f"{home}/{version}"
     master.write.mode("overwrite").parquet(f"{base}/master")
     (bars.select(*BAR_COLUMNS).repartitionByRange("code", "date")
      .sortWithinPartitions("code", "date").write.mode("overwrite").parquet(f"{base}/daily_bars"))
@@ -75,19 +81,35 @@ def publish(spark: SparkSession, master: DataFrame, bars: DataFrame, snapshots_d
     }
     row = manifest(stored, name).withColumns({k: F.lit(v) for k, v in provenance.items()})
     row.coalesce(1).write.mode("overwrite").json(f"{base}/manifest")
+    (spark.createDataFrame([(version, dt.datetime.now())], "version string, published_at timestamp")
+     .write.mode("append").parquet(f"{home}/_versions"))
     if update_latest:
         (spark.createDataFrame([(name, dt.datetime.now())], "snapshot_name string, published_at timestamp")
          .write.mode("append").parquet(f"{snapshots_dir.rstrip('/')}/latest"))
-    return read_manifest(spark, base)
+    return _read_manifest_at(spark, base)
+
+
+def current_version_dir(spark: SparkSession, snapshot_dir: str) -> str:
+    """The folder of a snapshot's newest committed version."""
+    home = snapshot_dir.rstrip("/")
+    versions = spark.read.parquet(f"{home}/_versions")
+    row = versions.orderBy(F.col("published_at").desc(), F.col("version").desc()).first()
+    if row is None:
+        raise SnapshotError(f"snapshot {home} has no published version")
+    return f"{home}/{row['version']}"
 
 
 def read_manifest(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The manifest row of a published snapshot, in manifest column order."""
+    """The manifest row of a published snapshot (its newest version)."""
+    return _read_manifest_at(spark, current_version_dir(spark, snapshot_dir))
+
+
+def _read_manifest_at(spark: SparkSession, version_dir: str) -> DataFrame:
     schema = ("snapshot_name string, symbol_count long, symbols array<string>, start_date date, "
               "end_date date, adjust string, frequency string, generated_at string, "
               "metadata_provider string, daily_bars_provider string, metadata_path string, "
               "daily_bars_path string")
-    return spark.read.schema(schema).json(f"{snapshot_dir.rstrip('/')}/manifest")
+    return spark.read.schema(schema).json(f"{version_dir}/manifest")
 
 
 def latest_snapshot(spark: SparkSession, snapshots_dir: str) -> str | None:
@@ -120,8 +142,8 @@ def read_snapshot(spark: SparkSession, snapshot_dir: str,
     Fails when the manifest lists no symbols, and names the manifest symbols
     that have no bars.
     """
-    base = snapshot_dir.rstrip("/")
-    man = read_manifest(spark, base)
+    base = current_version_dir(spark, snapshot_dir)
+    man = _read_manifest_at(spark, base)
     symbols = man.select(F.explode("symbols").alias("symbol"))
     if symbols.limit(1).count() == 0:
         raise SnapshotError(f"snapshot {base} lists no symbols")

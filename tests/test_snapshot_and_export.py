@@ -35,23 +35,43 @@ def test_publish_writes_manifest_last_and_moves_latest(spark, tmp_path):
 
 
 def test_reading_a_snapshot_fails_on_missing_or_empty_symbols(spark, tmp_path):
+    from barforge.plans.snapshot import current_version_dir
+
     master = spark.createDataFrame([("x",)], "code string")
     root = str(tmp_path / "snapshots")
-    publish(spark, master, bars(spark, "600519", ["2024-01-02"]), root, "ok")
-    man = spark.read.json(f"{root}/ok/manifest")
+    for name in ("broken", "empty"):
+        publish(spark, master, bars(spark, "600519", ["2024-01-02"]), root, name)
+    # Manifests rewritten by hand to stand for a damaged snapshot.
+    broken = current_version_dir(spark, f"{root}/broken")
+    man = spark.read.json(f"{broken}/manifest")
     man.withColumn("symbols", F.array(F.lit("600519"), F.lit("000001"))) \
-        .write.mode("overwrite").json(f"{root}/broken/manifest")
-    bars(spark, "600519", ["2024-01-02"]).write.parquet(f"{root}/broken/daily_bars")
+        .write.mode("overwrite").json(f"{broken}/manifest.new")
+    spark.read.json(f"{broken}/manifest.new").write.mode("overwrite").json(f"{broken}/manifest")
     with pytest.raises(SnapshotError, match="000001"):
         read_snapshot(spark, f"{root}/broken")
-    man.withColumn("symbols", F.array().cast("array<string>")) \
-        .write.mode("overwrite").json(f"{root}/empty/manifest")
+    empty = current_version_dir(spark, f"{root}/empty")
+    spark.read.json(f"{empty}/manifest").withColumn("symbols", F.array().cast("array<string>")) \
+        .write.mode("overwrite").json(f"{empty}/manifest.new")
+    spark.read.json(f"{empty}/manifest.new").write.mode("overwrite").json(f"{empty}/manifest")
     with pytest.raises(SnapshotError, match="no symbols"):
         read_snapshot(spark, f"{root}/empty")
     with pytest.raises(SnapshotError):
         publish(spark, master, bars(spark, "1", ["2024-01-02"]), root, "latest")
 
 
+def test_republishing_a_name_keeps_the_old_version_until_the_new_one_commits(spark, tmp_path):
+    from barforge.plans.snapshot import current_version_dir
+
+    master = spark.createDataFrame([("x",)], "code string")
+    root = str(tmp_path / "snapshots")
+    publish(spark, master, bars(spark, "600519", ["2024-01-02"]), root, "daily")
+    first = current_version_dir(spark, f"{root}/daily")
+    publish(spark, master, bars(spark, "000001", ["2024-01-03", "2024-01-04"]), root, "daily")
+    assert current_version_dir(spark, f"{root}/daily") != first
+    assert read_snapshot(spark, f"{root}/daily").count() == 2
+    assert spark.read.parquet(f"{first}/daily_bars").count() == 1
+
+
 def dataset_rows(spark, code, n):
     schema = ", ".join(
         f"{c} {'date' if c == 'date' else 'string' if c == 'code' else 'bigint' if c == 'label' else 'double'}"
