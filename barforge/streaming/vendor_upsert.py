@@ -54,17 +54,22 @@ def _candidates(rows: DataFrame) -> DataFrame:
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fetch_log_path: str,
                  store_dir: str, pending_dir: str) -> None:
-    """Join a batch (plus held-back rows) to the fetch log and merge it into the store."""
+    """Join a batch (plus held-back rows) to the fetch log and merge it into the store.
+
+    The store is merged before the held-back table is replaced: if the batch
+    fails in between, its replay still sees every held-back row, and merging
+    the same rows again changes nothing.
+    """
     rows = batch
     if table_exists(spark, pending_dir):
         rows = rows.unionByName(spark.read.schema(VENDOR_SCHEMA).parquet(pending_dir))
     log = spark.read.parquet(fetch_log_path).select("fetch_id", "fetched_at")
     rows = rows.checkpoint()
     matched = rows.join(log, "fetch_id")
-    waiting = rows.join(log, "fetch_id", "left_anti").checkpoint()
-    waiting.write.mode("overwrite").parquet(pending_dir)
     if matched.limit(1).count() > 0:
         merge_keep_least(spark, store_dir, _candidates(matched), ["code", "date"], _rank(), "code")
+    waiting = rows.join(log, "fetch_id", "left_anti").checkpoint()
+    waiting.write.mode("overwrite").parquet(pending_dir)
 
 
 def start(spark: SparkSession, source_path: str, fetch_log_path: str, work_dir: str,

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from barforge.sources import quote_pages
@@ -93,3 +94,31 @@ def test_quote_page_stream_equals_batch_result(spark, tmp_path):
     assert streamed == batch
     assert [r[3] for r in streamed] == ["000001", "000002", "000004"]
     assert spark.read.parquet(f"{work}/quarantine").count() == 1
+
+
+def test_held_back_rows_survive_a_batch_that_fails_mid_way(spark, tmp_path, monkeypatch):
+    landing, log_dir, work = str(tmp_path / "v"), str(tmp_path / "l"), str(tmp_path / "w")
+    t = dt.datetime(2026, 6, 30, 9, 0)
+    land(spark, [(1, "600000", dt.date(2026, 6, 30), t, None)], LOG_SCHEMA, log_dir)
+    store, pending = f"{work}/store", f"{work}/pending"
+    # Request 2 is not logged yet, so its row is held back.
+    vendor_upsert.upsert_batch(spark, spark.createDataFrame([vrow(2, "2026-06-25", "5.0")], VENDOR_SCHEMA),
+                               0, log_dir, store, pending)
+    assert spark.read.parquet(pending).count() == 1
+    land(spark, [(2, "600000", dt.date(2026, 6, 30), t, None)], LOG_SCHEMA, log_dir)
+    second = spark.createDataFrame([vrow(1, "2026-06-26", "6.0")], VENDOR_SCHEMA)
+    real_merge = vendor_upsert.merge_keep_least
+
+    def failing_merge(*args, **kwargs):
+        raise RuntimeError("executor lost")  # made up for the test
+
+    monkeypatch.setattr(vendor_upsert, "merge_keep_least", failing_merge)
+    with pytest.raises(RuntimeError):
+        vendor_upsert.upsert_batch(spark, second, 1, log_dir, store, pending)
+    monkeypatch.setattr(vendor_upsert, "merge_keep_least", real_merge)
+    # The replay of the failed batch still finds the held-back row.
+    vendor_upsert.upsert_batch(spark, second, 1, log_dir, store, pending)
+    vendor_upsert.upsert_batch(spark, second, 1, log_dir, store, pending)
+    got = sorted((r["date"].isoformat(), r["close"]) for r in vendor_upsert.read_store(spark, work).collect())
+    assert got == [("2026-06-25", 5.0), ("2026-06-26", 6.0)]
+    assert spark.read.parquet(pending).count() == 0
