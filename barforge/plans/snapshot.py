@@ -154,6 +154,15 @@ def read_snapshot(spark: SparkSession, snapshot_dir: str,
     return pinned_bars(bars, symbols, requested)
 
 
+def read_latest_snapshot(spark: SparkSession, snapshots_dir: str,
+                         requested: Sequence[str] | None = None) -> DataFrame:
+    """The bars of the snapshot the ``latest`` pointer names."""
+    name = latest_snapshot(spark, snapshots_dir)
+    if name is None:
+        raise SnapshotError(f"no snapshot under {snapshots_dir} is marked latest")
+    return read_snapshot(spark, f"{snapshots_dir.rstrip('/')}/{name}", requested)
+
+
 # Queries over the landed tables.
 
 AS_OF = "2026-06-30"

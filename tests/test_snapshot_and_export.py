@@ -4,7 +4,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from barforge.plans.snapshot import SnapshotError, latest_snapshot, publish, read_snapshot
+from barforge.plans.snapshot import (SnapshotError, latest_snapshot, publish,
+                                     read_latest_snapshot, read_snapshot)
 from barforge.schema import BAR_COLUMNS, DATASET_COLUMNS
 from barforge.sources.sinks import read_dataset, write_dataset
 
@@ -29,6 +30,7 @@ def test_publish_writes_manifest_last_and_moves_latest(spark, tmp_path):
     assert latest_snapshot(spark, root) == "s1"
     publish(spark, master, bars(spark, "600519", ["2024-01-02"]), root, "s2")
     assert latest_snapshot(spark, root) == "s2"
+    assert read_latest_snapshot(spark, root).count() == 1
     publish(spark, master, data, root, "s2", update_latest=False)
     assert read_snapshot(spark, f"{root}/s2").count() == 5
     assert read_snapshot(spark, f"{root}/s2", ["1"]).count() == 3
