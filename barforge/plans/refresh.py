@@ -160,7 +160,8 @@ def init_bar_store(raw_bars: DataFrame, store_dir: str) -> None:
 
 def run_daily_refresh(spark: SparkSession, data_dir: str, store_dir: str, audit_dir: str,
                       as_of: str = AS_OF, snapshot_date: str | None = None,
-                      only_codes: DataFrame | None = None) -> DataFrame:
+                      only_codes: DataFrame | None = None,
+                      symbols: Sequence[str] | None = None, top: int | None = None) -> DataFrame:
     """Refresh the bar store from the landed responses of run ``as_of``.
 
     Saved symbols' histories are replaced (dynamic partition overwrite);
@@ -169,11 +170,16 @@ def run_daily_refresh(spark: SparkSession, data_dir: str, store_dir: str, audit_
     them and the saved symbols' bars are written from them, so the vendor
     rows are scanned once, and the store and the audit log see the same
     decisions even if an executor is lost. A rerun after a stop gives the
-    same store. ``only_codes`` restricts the run (for example to retries).
+    same store. ``only_codes`` restricts the run (for example to retries);
+    ``symbols`` and ``top`` pick a partial universe as in ``universe_top_k``
+    (requested symbols padded, first ``top`` codes in code order).
     """
     windows = windows_for(spark, data_dir, snapshot_date or as_of, as_of)
     if only_codes is not None:
         windows = windows.join(only_codes.select("code"), "code", "left_semi")
+    if symbols is not None or top is not None:
+        windows = windows.join(ops.top_k(windows.select("code"), symbols, top).select("code"),
+                               "code", "left_semi")
     log = read_table(spark, data_dir, "fetch_log")
     vendor = read_table(spark, data_dir, "vendor_bars")
     responses = ops.run_responses(windows, log, as_of)

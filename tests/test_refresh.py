@@ -127,6 +127,20 @@ def test_refresh_job_replaces_saved_symbols_only(spark, tmp_path):
     assert spark.read.parquet(audit).where(F.col("code") == "300750").count() == 2
 
 
+def test_partial_refresh_by_top_and_symbols(spark, tmp_path):
+    m, log, vendor = landing(spark)
+    data = str(tmp_path / "landing")
+    m.write.parquet(f"{data}/master_snapshots.parquet")
+    log.write.parquet(f"{data}/fetch_log.parquet")
+    vendor.write.parquet(f"{data}/vendor_bars.parquet")
+    store, audit = str(tmp_path / "store"), str(tmp_path / "audit")
+    first_two = run_daily_refresh(spark, data, store, audit, as_of=AS_OF, top=2)
+    assert sorted(r["code"] for r in first_two.collect()) == ["000001", "300750"]
+    chosen = run_daily_refresh(spark, data, store, audit, as_of=AS_OF, symbols=["600519", "1"])
+    assert sorted(r["code"] for r in chosen.collect()) == ["000001", "600519"]
+    assert {r["code"] for r in read_bar_store(spark, store).collect()} == {"000001", "600519"}
+
+
 def test_bar_store_overwrite_is_per_symbol(spark, tmp_path):
     store = str(tmp_path / "store")
     row = ("a", "2024-01-02", 1.0, 2.0, 0.5, 1.5, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0)
