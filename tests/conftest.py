@@ -15,7 +15,7 @@ os.environ["PYTHONPATH"] = os.pathsep.join(
 def spark(tmp_path_factory):
     from barforge.session import build_session, ensure_checkpoint_dir
 
-    session = build_session("local[4]", "barforge-tests",
+    session = build_session("local[*]", "barforge-tests",
                             {"spark.sql.shuffle.partitions": "8",
                              "spark.default.parallelism": "4"})
     session.sparkContext.setLogLevel("ERROR")
