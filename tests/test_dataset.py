@@ -183,3 +183,25 @@ def test_stored_parameters_apply_by_feature_name(spark):
             assert a[c] == pytest.approx(b[c])
     only_one = params.where(F.col("code") == "1")
     assert apply_robust(df, only_one, features).select("code").distinct().count() == 1
+
+
+def test_approximate_quartiles_on_landed_bars_stay_within_rank_error(spark, data_root):
+    from barforge.plans.dataset import complete_feature_rows, robust_scaler_fit_approx
+
+    path = f"{data_root}/odd"
+    rows = complete_feature_rows(spark, path).toPandas()
+    approx = robust_scaler_fit_approx(spark, path).collect()
+    assert len(approx) == rows["code"].nunique() * len(FEATURE_COLUMNS)
+    for r in approx:
+        values = np.sort(rows.loc[rows["code"] == r["code"], r["feature"]].to_numpy(dtype="float64"))
+        n = len(values)
+        assert r["n"] == n
+        assert r["q25"] <= r["q50"] <= r["q75"]
+        for p, q in ((0.25, r["q25"]), (0.5, r["q50"]), (0.75, r["q75"])):
+            # Any rank the value occupies may serve, since ties share a value.
+            lo = int(np.searchsorted(values, q, side="left")) + 1
+            hi = int(np.searchsorted(values, q, side="right"))
+            assert hi >= lo, "the quartile must be an observed value"
+            target = p * n
+            nearest = min(max(target, lo), hi)
+            assert abs(nearest - target) <= 0.01 * n + 1
