@@ -83,3 +83,68 @@ def test_brute_force_agrees_on_a_known_case():
             ("1", "2024-01-02", 1.0, 5.0, 1.0, 2.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0)]
     assert brute_force(rows)[0][2] is None
     assert pd.isna(brute_force(rows)[0][2])
+
+
+def reference_macd(close):
+    """MACD restated from its definition: seeds, EMAs, signal, null handling."""
+    n = len(close)
+    out = [(None, None, None)] * n
+    idx = [i for i, v in enumerate(close) if v is not None]
+    if not idx:
+        return out
+    start = idx[0]
+    end = start
+    while end < n and close[end] is not None:
+        end += 1
+    x = close[start:end]
+    if len(x) < 34:
+        return out
+    slow = sum(x[0:26]) / 26
+    fast = sum(x[14:26]) / 12
+    line = {25: fast - slow}
+    for j in range(26, len(x)):
+        slow += (2 / 27) * (x[j] - slow)
+        fast += (2 / 13) * (x[j] - fast)
+        line[j] = fast - slow
+    sig = sum(line[j] for j in range(25, 34)) / 9
+    result = list(out)
+    for j in range(33, len(x)):
+        if j > 33:
+            sig += (2 / 10) * (line[j] - sig)
+        result[start + j] = (line[j], sig, line[j] - sig)
+    return result
+
+
+closes = st.lists(st.one_of(st.none(), st.floats(min_value=1, max_value=100)),
+                  min_size=0, max_size=90)
+
+
+@settings(max_examples=60, deadline=None)
+@given(closes, st.integers(min_value=0, max_value=5))
+def test_macd_matches_its_definition(values, leading_nulls):
+    from barforge.operators.technical import macd_values
+
+    series = [None] * leading_nulls + values
+    line, sig, hist = macd_values(series)
+    want = reference_macd(series)
+    for got, exp in zip(zip(line, sig, hist), want):
+        for g, e in zip(got, exp):
+            assert (g is None) == (e is None)
+            if g is not None:
+                assert math.isclose(g, e, rel_tol=1e-9, abs_tol=1e-9)
+
+
+@settings(max_examples=60, deadline=None)
+@given(closes)
+def test_rsi_stays_in_range_and_stops_at_interior_nulls(values):
+    from barforge.operators.technical import rsi_values
+
+    out = rsi_values(values)
+    seen = [i for i, v in enumerate(values) if v is not None]
+    for i, v in enumerate(out):
+        if v is not None:
+            assert 0.0 <= v <= 100.0
+            first = seen[0]
+            # Every close from the first usable one up to here is present.
+            assert all(values[k] is not None for k in range(first, i + 1))
+            assert i - first >= 14
