@@ -148,3 +148,50 @@ def test_rsi_stays_in_range_and_stops_at_interior_nulls(values):
             # Every close from the first usable one up to here is present.
             assert all(values[k] is not None for k in range(first, i + 1))
             assert i - first >= 14
+
+
+def reference_atr(high, low, close, period=14):
+    """ATR restated from its definition, with the null rules spelled out."""
+    n = len(high)
+    out = [None] * n
+    ok = [h is not None and lo is not None for h, lo in zip(high, low)]
+    if True not in ok:
+        return out
+    start = ok.index(True)
+    end = start
+    while end < n and ok[end]:
+        end += 1
+    if end - start <= period:
+        return out
+    tr = {}
+    for j in range(start + 1, end):
+        prev = close[j - 1]
+        rng = high[j] - low[j]
+        tr[j] = rng if prev is None else max(rng, abs(high[j] - prev), abs(low[j] - prev))
+    s = sum(tr[start + k] for k in range(1, period + 1)) / period
+    out[start + period] = s
+    for j in range(start + period + 1, end):
+        s = (s * (period - 1) + tr[j]) / period
+        out[j] = s
+    return out
+
+
+bar = st.tuples(st.one_of(st.none(), st.floats(min_value=10, max_value=20)),
+                st.one_of(st.none(), st.floats(min_value=1, max_value=9)),
+                st.one_of(st.none(), st.floats(min_value=1, max_value=20)))
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(bar, min_size=0, max_size=60))
+def test_atr_matches_its_definition(bars):
+    from barforge.operators.technical import atr_values
+
+    high = [b[0] for b in bars]
+    low = [b[1] for b in bars]
+    close = [b[2] for b in bars]
+    got = atr_values(high, low, close)
+    want = reference_atr(high, low, close)
+    for g, e in zip(got, want):
+        assert (g is None) == (e is None)
+        if g is not None:
+            assert math.isclose(g, e, rel_tol=1e-9, abs_tol=1e-9)
