@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.llm.fingerprints import fingerprint, likeness, with_next
+from barforge.llm.line_runs import delete_repeated_runs
 from barforge.llm.mixing import mix_sources
+from barforge.llm.near_duplicates import near_duplicate_classes
 from barforge.llm.personal_data import KINDS, add_personal_data, fit_personal_data, joined_spans
 from barforge.llm.quality_rules import fit_quality, judge_quality
 from barforge.llm.slack_packing import pack_by_minimum_slack
@@ -95,3 +97,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, KINDS), F.sha2(joined_spans("pattern_spans"), 256).alias("base_sha256"),
                         joined_spans("spans").alias("spans"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts of all documents without later copies of repeated line runs."""
+    return delete_repeated_runs(read(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_deleted", "text")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicate_classes(read(spark, data_dir, "documents")).select("doc_id", "class_id", "is_first")
