@@ -117,14 +117,10 @@ def are_similar(left: pa.Array, right: pa.Array) -> pa.Array:
                      for a, b in zip(shingles(left), shingles(right))], pa.bool_())
 
 
-def similar_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of similar texts; ``texts`` has a unique node (bigint) and a text."""
-    def sketch(column: pa.Array) -> pa.Array:
-        return pa.array(list(order_sketches(column)), pa.list_(pa.int64()))
-
-    sketches = texts.select("node", F.posexplode(
-        F.arrow_udf(sketch, T.ArrayType(T.LongType()))("text")).alias("order", "sketch")).checkpoint()
+def candidate_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) worth comparing; ``texts`` has a unique node (bigint) and its sketches."""
     bucket = ["order", "sketch"]
+    sketches = texts.select("node", F.posexplode("sketches").alias(*bucket))
     sizes = sketches.groupBy(*bucket).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = sketches.join(sizes, bucket)
     # The text that shares most sketches is the most central: its copies resemble
@@ -134,38 +130,49 @@ def similar_pairs(texts: DataFrame) -> DataFrame:
     leaders = shared.groupBy(*bucket).agg(
         F.max(F.struct("ties", "node")).getField("node").alias("first"),
         F.min(F.struct(F.xxhash64("order", "node"), "node")).getField("node").alias("second"))
-    pairs = (shared.join(leaders, bucket).withColumn("leader", F.explode(F.array("first", "second")))
-             .where("node != leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-             .distinct())
-    return (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .where(F.arrow_udf(are_similar, T.BooleanType())("text_a", "text_b")).select("a", "b"))
+    return (shared.join(leaders, bucket).withColumn("leader", F.explode(F.array("first", "second")))
+            .where("node != leader")
+            .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """Add class_id, the smallest doc_id of the document's class, and is_first.
+    """Add text_id, class_id (the smallest doc_id of the document's class) and is_first.
+
+    Needs doc_id and text; columns of the added names are replaced. Exact copies
+    share a text_id and a class, null texts count as empty, and texts under five
+    words have no other near duplicates. ``is_first`` marks the document with the
+    class's id; rows that repeat both its id and text are all marked. A class
+    with only null ids has a null class_id.
 
-    Needs doc_id and text; columns of these names are replaced. Exact copies
-    always share a class, null texts count as empty, and texts under five
-    words have no other near duplicates. ``is_first`` marks the document with that id;
-    rows that repeat both its id and text are all marked. A class with only null ids
-    has a null class_id.
+    Only sketches and ids are gathered from all documents; texts move once,
+    to be compared. Sketches and pairs are checkpointed in the shared folder.
     """
-    docs = docs.drop("class_id", "is_first").withColumn("_node", F.xxhash64(F.coalesce("text", F.lit(""))))
-    texts = docs.select(F.col("_node").alias("node"), F.coalesce("text", F.lit("")).alias("text"), "doc_id")
-    copies = texts.groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    # One row of each text goes on: the one with the smallest id, or any with a null id.
-    single = (texts.join(copies, "node").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-              .select("node", "text").dropDuplicates(["node"]))
-    found = connected_components(similar_pairs(single))
-    members = copies.join(found, "node", "left").select(
+    def sketch(column: pa.Array) -> pa.Array:
+        return pa.array(list(order_sketches(column)), pa.list_(pa.int64()))
+
+    docs = docs.drop("text_id", "class_id", "is_first")
+    docs = docs.withColumn("text_id", F.xxhash64(F.coalesce("text", F.lit(""))))
+    texts = docs.select(F.col("text_id").alias("node"), "doc_id", "text")
+    copies = (texts.withColumn("sketches", F.arrow_udf(sketch, T.ArrayType(T.LongType()))("text"))
+              .groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("sketches").alias("sketches"))
+              .checkpoint())
+    pairs = candidate_pairs(copies).checkpoint()
+
+    # One row of each text in a pair: the one with the smallest id, or any with a null id.
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    single = (texts.join(copies.select("node", "first_id").join(compared, "node"), "node")
+              .where(F.col("doc_id").eqNullSafe(F.col("first_id"))).dropDuplicates(["node"]))
+    similar = (pairs.join(single.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+               .join(single.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+               .where(F.arrow_udf(are_similar, T.BooleanType())("text_a", "text_b")).select("a", "b"))
+
+    members = copies.join(connected_components(similar), "node", "left").select(
         "node", "first_id", F.coalesce("component", "node").alias("component"))
     firsts = members.groupBy("component").agg(
         F.min(F.when(F.col("first_id").isNotNull(), F.struct("first_id", "node"))).alias("first"),
         F.min("node").alias("any_node"))
     classes = members.join(firsts, "component").select(
-        F.col("node").alias("_node"), F.col("first.first_id").alias("class_id"),
+        F.col("node").alias("text_id"), F.col("first.first_id").alias("class_id"),
         F.coalesce("first.node", "any_node").alias("_first"))
-    return (docs.join(classes, "_node")
-            .withColumn("is_first", (F.col("_node") == F.col("_first")) & F.col("doc_id").eqNullSafe(F.col("class_id")))
-            .drop("_node", "_first"))
+    is_first = (F.col("text_id") == F.col("_first")) & F.col("doc_id").eqNullSafe(F.col("class_id"))
+    return docs.join(classes, "text_id").withColumn("is_first", is_first).drop("_first")

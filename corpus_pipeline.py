@@ -33,8 +33,7 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each class of near duplicates."""
-    firsts = near_duplicate_classes(docs).where("is_first")
-    return firsts.dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return near_duplicate_classes(docs).where("is_first").dropDuplicates(["text_id"]).select(docs.columns)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
