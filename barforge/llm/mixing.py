@@ -19,6 +19,9 @@ from barforge.llm.words import WORD
 # Documents of a source that draw together. Sources are split into groups of
 # about this size, so a source of any size is spread over many tasks.
 DRAW_GROUP = 10_000
+# With up to this many sources their targets are sent to every task, so that no
+# task gets a whole source; with more, both sides are shuffled by source.
+MAX_SENT_SOURCES = 100_000
 
 
 def word_count(text: str = "text") -> Column:
@@ -66,7 +69,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
     # The mark in front keeps every name apart from the null source's stand-in.
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     targets = source_targets(docs.select("source", "size"), weights, max_repeats)
-    targets = targets.withColumn("_source", key).drop("source")
+    targets = targets.withColumn("_source", key).drop("source").checkpoint()
+    if targets.count() <= MAX_SENT_SOURCES:
+        targets = F.broadcast(targets)
     docs = docs.withColumns({"_source": key, "_hash": F.xxhash64(F.lit(seed), "doc_id", "text")})
     mixed = docs.join(targets, "_source").withColumn("_group", F.pmod("_hash", "groups"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
