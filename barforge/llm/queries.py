@@ -15,6 +15,7 @@ from barforge.llm.mixing import mix_sources
 from barforge.llm.near_duplicates import near_duplicate_classes
 from barforge.llm.personal_data import KINDS, add_personal_data, fit_personal_data, joined_spans
 from barforge.llm.quality_rules import fit_quality, judge_quality
+from barforge.llm.repeated_passages import remove_repeated_passages
 from barforge.llm.slack_packing import pack_by_minimum_slack
 from barforge.llm.token_matrices import pack_matrices
 from barforge.llm.tokens import tokenizer_text
@@ -107,3 +108,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicate_classes(read(spark, data_dir, "documents")).select("doc_id", "class_id", "is_first")
+
+
+def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier documents."""
+    left = remove_repeated_passages(read(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

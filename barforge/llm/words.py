@@ -3,7 +3,7 @@
 Texts stay in Arrow's UTF-8 buffer. Every word (a run of bytes other than
 space and \\x09-\\x0D) gets a 64-bit hash from prefix sums over that buffer, so
 no Python object is made per word. A batch is handled in slices of about a
-megabyte of text, which bounds the working memory; one longer text is a slice
+quarter of a megabyte of text, which bounds the working memory; one longer text is a slice
 of its own.
 """
 
@@ -14,9 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 WORD = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20240917).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -24,6 +25,14 @@ _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 
+def small_batches(docs: DataFrame, rows: int = 1000) -> DataFrame:
+    """Let the session send at most ``rows`` rows at once to Python: texts can be long."""
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= rows:
+        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    return docs
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
