@@ -11,6 +11,7 @@ within a band decides. Classes are the connected components of what it confirms.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barforge.llm.components import connected_components
-from barforge.llm.words import Powers, Words, mix, range_hashes, text_slices, words_of
+from barforge.llm.words import Powers, Words, mix, range_hashes, small_batches, text_slices, words_of
 
 SHINGLE = 5
 SKETCHES = 20
@@ -106,12 +107,10 @@ def are_similar(left: pa.Array, right: pa.Array) -> pa.Array:
     """Whether the texts of each pair are at least MIN_SIMILARITY alike."""
     powers = Powers()
 
-    def shingles(texts: pa.Array) -> list[np.ndarray]:
-        out = []
+    def shingles(texts: pa.Array) -> Iterator[np.ndarray]:
         for _, _, data, offsets in text_slices(texts):
             rows, hashes = labelled_shingles(words_of(data, offsets, powers))
-            out += np.split(hashes, np.searchsorted(rows, np.arange(1, len(offsets) - 1)))
-        return out
+            yield from np.split(hashes, np.searchsorted(rows, np.arange(1, len(offsets) - 1)))
 
     return pa.array([aligned_similarity(a, b) >= MIN_SIMILARITY
                      for a, b in zip(shingles(left), shingles(right))], pa.bool_())
@@ -150,7 +149,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     def sketch(column: pa.Array) -> pa.Array:
         return pa.array(list(order_sketches(column)), pa.list_(pa.int64()))
 
-    docs = docs.drop("text_id", "class_id", "is_first")
+    docs = small_batches(docs.drop("text_id", "class_id", "is_first"))
     docs = docs.withColumn("text_id", F.xxhash64(F.coalesce("text", F.lit(""))))
     texts = docs.select(F.col("text_id").alias("node"), "doc_id", "text")
     copies = (texts.withColumn("sketches", F.arrow_udf(sketch, T.ArrayType(T.LongType()))("text"))

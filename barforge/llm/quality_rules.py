@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barforge.llm.boosted_trees import Trees, fit_trees
-from barforge.llm.words import Powers, mix, range_hashes, sums_by_row, text_slices, words_of
+from barforge.llm.words import Powers, mix, range_hashes, small_batches, sums_by_row, text_slices, words_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
           "n_lines", "n_upper", "n_digits", "n_marks", "n_distinct")
@@ -115,7 +115,7 @@ def add_statistics(docs: DataFrame, model: QualityModel | None = None) -> DataFr
             pa.array(model.trees.predict(features_of(counts)))
         return pa.StructArray.from_arrays([*(pa.array(c) for c in counts.T), score], [*COUNTS, "score"])
 
-    return docs.withColumn("statistics", F.arrow_udf(statistics, kind)("text"))
+    return small_batches(docs).withColumn("statistics", F.arrow_udf(statistics, kind)("text"))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityModel:

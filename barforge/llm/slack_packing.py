@@ -21,8 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from barforge.llm.tokens import pieces
+from barforge.llm.words import small_batches
 
-POOL_TOKENS = 1 << 22
+POOL_TOKENS = 1 << 21
 SCHEMA = ("doc_id bigint, piece int, start bigint, length bigint, ids binary, "
           "sequence_id bigint, offset bigint")
 
@@ -102,4 +103,4 @@ def pack_by_minimum_slack(docs: DataFrame, tokenizer: str, capacity: int = 1024,
                 held = sum(n * len(items) for n, items in pool.items())
         yield from emit(0)
 
-    return docs.select("doc_id", "text").mapInArrow(pack, SCHEMA)
+    return small_batches(docs).select("doc_id", "text").mapInArrow(pack, SCHEMA)

@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from barforge.llm.tokens import pieces
+from barforge.llm.words import small_batches
 
 SCHEMA = ("matrix_id bigint, n_rows int, width int, ids binary, positions binary, "
           "segment_ends array<bigint>, doc_ids array<bigint>, doc_starts array<bigint>")
@@ -123,4 +124,4 @@ def pack_matrices(docs: DataFrame, tokenizer: str, width: int = 2048, end_id: in
         if held:
             yield emit()
 
-    return docs.select("doc_id", "text").mapInArrow(pack, SCHEMA)
+    return small_batches(docs).select("doc_id", "text").mapInArrow(pack, SCHEMA)
