@@ -20,7 +20,6 @@ from barforge.llm.words import Powers, Words, range_hashes, small_batches, text_
 
 WINDOW = 13
 PHRASE = 5
-_DOC = ("_id", "_text")
 
 
 def anchored_windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,23 +105,27 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     not. A null doc_id is smaller than all others. Null and empty texts have no words.
     Rows that repeat both id and text get the same result.
     """
-    docs = small_batches(docs.drop("n_words", "n_removed", "kept_text")).withColumns(
-        {"_id": F.coalesce("doc_id", F.lit(-(1 << 63))), "_text": F.xxhash64("doc_id", "text")})
-    texts = docs.select(*_DOC, "text")
-
-    anchors = texts.select(*_DOC, F.explode(F.arrow_udf(_anchors, T.ArrayType(T.LongType()))("text")).alias("anchor"))
-    shared = (anchors.withColumns({"least": F.min("_id").over(Window.partitionBy("anchor")),
-                                   "most": F.max("_id").over(Window.partitionBy("anchor"))})
-              .where("least < most").groupBy(*_DOC).agg(F.collect_set("anchor").alias("shared")))
+    docs = small_batches(docs.drop("n_words", "n_removed", "kept_text")).withColumn(
+        "_doc", F.xxhash64("doc_id", "text"))
+    # Both joins with texts need the same columns, so texts are shuffled once for both.
+    texts = docs.select("doc_id", "text", "_doc")
+    place = F.coalesce("doc_id", F.lit(-(1 << 63)))
+
+    anchors = texts.select("doc_id", "_doc", F.explode(
+        F.arrow_udf(_anchors, T.ArrayType(T.LongType()))("text")).alias("anchor"))
+    same = Window.partitionBy("anchor")
+    shared = (anchors.withColumns({"least": F.min(place).over(same), "most": F.max(place).over(same)})
+              .where("least < most").groupBy("_doc").agg(F.collect_set("anchor").alias("shared")))
     window = T.StructType([T.StructField("window", T.LongType()), T.StructField("place", T.IntegerType())])
-    windows = (texts.join(shared, [*_DOC])
-               .select(*_DOC, F.explode(F.arrow_udf(_windows, T.ArrayType(window))("text", "shared")).alias("w"))
-               .select(*_DOC, "w.*"))
-    repeated = (windows.withColumn("least", F.min("_id").over(Window.partitionBy("window"))).where("least < _id")
-                .groupBy(*_DOC).agg(F.collect_set("place").alias("repeated")))
+    windows = (texts.join(shared, "_doc")
+               .select("doc_id", "_doc", F.explode(
+                   F.arrow_udf(_windows, T.ArrayType(window))("text", "shared")).alias("w"))
+               .select("doc_id", "_doc", "w.*"))
+    repeated = (windows.withColumn("least", F.min(place).over(Window.partitionBy("window")))
+                .where(F.col("least") < place).groupBy("_doc").agg(F.collect_set("place").alias("repeated")))
     result = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
                            T.StructField("kept_text", T.StringType())])
     left = F.arrow_udf(_without, result)("text", "repeated")
-    return (docs.join(repeated, [*_DOC], "left").withColumn("_left", left)
+    return (docs.join(repeated, "_doc", "left").withColumn("_left", left)
             .withColumns({c: F.col(f"_left.{c}") for c in ("n_words", "n_removed", "kept_text")})
-            .drop(*_DOC, "repeated", "_left"))
+            .drop("_doc", "repeated", "_left"))
