@@ -93,7 +93,7 @@ def with_next(docs: DataFrame, columns: dict[str, str], key: str = "doc_id") ->
     # As many ranges as shuffle partitions: one boundary and one first row each.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = docs.approxQuantile("_key", [i / parts for i in range(1, parts)], 0.25 / parts) if parts > 1 else []
-    splits = [-float("inf"), *sorted(set(bounds)), float("inf")]
+    splits = [-float("inf"), *(sorted(set(bounds)) or [0.0]), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="_number", outputCol="_range").transform(
         docs.withColumn("_number", F.col("_key").cast("double"))).drop("_number")
     downwards = Window.orderBy(F.desc("_range"))
