@@ -43,4 +43,4 @@ def exchange_of(code: Column | str) -> Column:
 
 def is_six_digits(code: Column | str) -> Column:
     """True when the code is exactly six ASCII digits; null codes are False."""
-    return F.coalesce(_col(code).rlike("^[0-9]{6}$"), F.lit(False))
+    return F.coalesce(_col(code).rlike(r"\A[0-9]{6}\z"), F.lit(False))

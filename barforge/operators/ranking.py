@@ -3,7 +3,9 @@
 A window with no partition key would move every row into one partition.
 Instead rows are range-partitioned and sorted, numbered inside each
 partition, and shifted by the sizes of the partitions before them; only one
-count per partition ever meets in a single place.
+count per partition ever meets in a single place. Range boundaries are sampled
+anew each time a frame is evaluated, so the numbered rows are checkpointed once
+and both the counts and the result come from there.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ def positions(df: DataFrame, order_cols: Sequence[str], name: str = "rank") -> D
               .withColumn("_local", F.monotonically_increasing_id()))
     # monotonically_increasing_id puts the partition id in the upper bits and
     # the row's index within the partition in the lower 33 bits.
-    ranged = ranged.withColumn("_local", F.col("_local") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    ranged = ranged.withColumn("_local", F.col("_local") - F.shiftleft(F.col("_pid").cast("long"), 33)).checkpoint()
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_pid", (F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))

@@ -14,7 +14,7 @@ from barforge.operators.scaling import fit_robust_approx
 from barforge.operators.windows import full_mean
 from barforge.plans.bars import cleaning_report
 from barforge.schema import DATASET_COLUMNS, refuse_overwrite, require_columns
-from barforge.sources.sinks import append_audit, read_dataset, write_dataset
+from barforge.sources.sinks import append_audit, write_dataset
 from barforge.sources.tables import read_stored_bars
 
 HORIZON = 5
@@ -149,17 +149,15 @@ def run_factor_dataset(spark: SparkSession, raw_bars: DataFrame, output_dir: str
                        report_dir: str | None = None) -> DataFrame:
     """Build and write the scaled dataset partitioned by code; report the yield.
 
-    Each symbol's folder is replaced, so a rerun after a stop rewrites the
-    same folders instead of adding copies. Returns the per-symbol yield
+    Each symbol's output is replaced, also by nothing if it no longer yields rows,
+    so a rerun after a stop adds no copies. The dataset is built once, into the shared
+    checkpoint folder; output and report come from there. Returns the per-symbol yield
     report (rejected and too-short symbols included) and, with
     ``report_dir``, appends it and the cleaner's rejection report there.
     """
-    dataset = dataset_from_bars(raw_bars).select(*DATASET_COLUMNS)
-    write_dataset(dataset, output_dir)
-    # The report reads back what was written instead of recomputing the chain.
-    written = read_dataset(spark, output_dir, dataset.schema)
-    report = yield_report(raw_bars, written.join(raw_bars.select("code").distinct(), "code",
-                                                 "left_semi")).checkpoint()
+    dataset = dataset_from_bars(raw_bars).select(*DATASET_COLUMNS).checkpoint()
+    write_dataset(dataset, output_dir, raw_bars.select("code"))
+    report = yield_report(raw_bars, dataset).checkpoint()
     if report_dir:
         stamp = append_audit(report, f"{report_dir}/yield")
         append_audit(cleaning_report(raw_bars), f"{report_dir}/cleaning", stamp)

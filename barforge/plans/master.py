@@ -168,16 +168,15 @@ def run_master_clean(spark: SparkSession, master_dir: str, provider: str, as_of:
                      strict: bool = False, dry_run: bool = False) -> DataFrame:
     """Clean a stored master; rewrite it only when rows go and it is not a dry run.
 
-    The cleaned rows are checkpointed to the shared folder first, so the
-    rewrite never reads the files it replaces and a failure leaves the old
-    master whole.
+    The cleaned rows become a new version, so a failure leaves the old master
+    whole. Of rows with the same code the first in file or page order stays.
     """
     stored = read_master(spark, master_dir, provider)
-    order = ["line_no"] if "line_no" in stored.columns else ["code"]
+    order = [c for c in ("line_no", "request_id", "page_no", "position") if c in stored.columns] or ["code"]
     summary = rules.cleanup_report(stored, as_of, strict=strict, order_cols=order)
     report = summary.collect()[0]
     if report["removed"] > 0 and not dry_run:
-        cleaned = rules.clean_master(stored, as_of, strict=strict, order_cols=order).checkpoint()
+        cleaned = rules.clean_master(stored, as_of, strict=strict, order_cols=order)
         write_master(cleaned, master_dir, provider)
     return spark.createDataFrame([report], summary.schema)
 

@@ -132,7 +132,7 @@ def pinned_bars(bars: DataFrame, symbols: DataFrame, requested: Sequence[str] |
 def missing_symbols(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """Manifest symbols that have no bar of exactly that code."""
     return (symbols.select(F.col("symbol").alias("code")).distinct()
-            .join(bars.select("code"), "code", "left_anti"))
+            .join(bars.select("code").distinct(), "code", "left_anti"))
 
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str,
@@ -140,15 +140,18 @@ def read_snapshot(spark: SparkSession, snapshot_dir: str,
     """A published snapshot's bars, pinned to its manifest symbol list.
 
     Fails when the manifest lists no symbols, and names the manifest symbols
-    that have no bars.
+    that have no bars. Bars lie where the manifest says, seen from its folder,
+    or in ``daily_bars``. The named symbols are bounded by the manifest's list.
     """
     base = current_version_dir(spark, snapshot_dir)
     man = _read_manifest_at(spark, base)
     symbols = man.select(F.explode("symbols").alias("symbol"))
     if symbols.limit(1).count() == 0:
         raise SnapshotError(f"snapshot {base} lists no symbols")
-    bars = spark.read.schema(STORED_BAR_SCHEMA).parquet(f"{base}/daily_bars").select(*BAR_COLUMNS)
-    missing = [r["code"] for r in missing_symbols(bars, symbols).limit(20).collect()]
+    path = man.first()["daily_bars_path"] or "daily_bars"
+    path = path if path.startswith("/") or "://" in path else f"{base}/{path}"
+    bars = spark.read.schema(STORED_BAR_SCHEMA).parquet(path).select(*BAR_COLUMNS)
+    missing = [r["code"] for r in missing_symbols(bars, symbols).orderBy("code").collect()]
     if missing:
         raise SnapshotError(f"snapshot {base} has no bars for: {', '.join(missing)}")
     return pinned_bars(bars, symbols, requested)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from barforge.functions import exchange_of, pad_code, parse_quote_list_date
 from barforge.functions.dates import iso, strip_edges
 
+# Parsing stops after a first JSON value. Inside brackets the text must be a list of
+# exactly that one value, so anything after it is noticed.
 # The text between the first '(' and the last ')'.
 CALLBACK_JSON = r"(?s)^[^(]*\((.*)\)[^)]*$"
 DIFF_TYPE = "array<struct<f12:string,f14:string,f26:string>>"
@@ -22,8 +24,9 @@ DIFF_TYPE = "array<struct<f12:string,f14:string,f26:string>>"
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``parsed`` (valid JSON found), ``total`` and the ``diff`` rows."""
-    json_text = F.nullif(F.regexp_extract("body", CALLBACK_JSON, 1), F.lit(""))
-    return (pages.withColumn("_v", F.try_parse_json(json_text))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.regexp_extract("body", CALLBACK_JSON, 1), F.lit("]")))
+    first, second = (F.try_variant_get("_list", f"$[{i}]", "variant") for i in (0, 1))
+    return (pages.withColumn("_list", listed).withColumn("_v", F.when(second.isNull(), first))
             .select("page_id", "request_id", "page_no", "page_size", "fetched_at",
                     F.col("_v").isNotNull().alias("parsed"),
                     F.try_variant_get("_v", "$.data.total", "bigint").alias("total"),

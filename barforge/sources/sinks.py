@@ -10,7 +10,9 @@ symbol with very many rows is split across tasks while files stay few.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,15 +41,33 @@ def read_bar_store(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.read.schema(STORED_BAR_SCHEMA).parquet(store_dir).select(*BAR_COLUMNS)
 
 
-def write_dataset(dataset: DataFrame, output_dir: str) -> None:
-    """Write a research dataset partitioned by code, replacing those codes' output."""
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet table with at least one file has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
+def write_dataset(dataset: DataFrame, output_dir: str, processed: DataFrame | None = None) -> None:
+    """Write a research dataset partitioned by code, replacing those codes' output.
+
+    ``processed`` (code) names all codes of the run. If one without rows has earlier
+    output, a single row with a null date takes its place; :func:`read_dataset` leaves it out.
+    """
+    if processed is not None and table_exists(dataset.sparkSession, output_dir):
+        earlier = read_dataset(dataset.sparkSession, output_dir, dataset.schema).select("code").distinct()
+        without = (processed.select("code").distinct().join(earlier, "code", "left_semi")
+                   .join(dataset.select("code").distinct(), "code", "left_anti").checkpoint())
+        dataset = dataset.unionByName(without, allowMissingColumns=True)
     _per_code_overwrite(dataset, output_dir, ["code", "date"])
 
 
 def read_dataset(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
     """Read a dataset written by :func:`write_dataset` with its declared schema."""
     ordered = [f.name for f in schema.fields]
-    return spark.read.schema(schema).parquet(output_dir).select(*ordered)
+    return spark.read.schema(schema).parquet(output_dir).where("date is not null").select(*ordered)
 
 
 def append_audit(report: DataFrame, audit_dir: str, run_time: dt.datetime | None = None) -> dt.datetime:
@@ -58,13 +78,20 @@ def append_audit(report: DataFrame, audit_dir: str, run_time: dt.datetime | None
 
 
 def write_master(master: DataFrame, master_dir: str, provider: str) -> None:
-    """Replace one provider's stored master, rows sorted by code."""
-    (master.withColumn("provider", F.lit(provider)).orderBy("code")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("provider").parquet(master_dir))
+    """Store a provider's master, rows sorted by code, as a new version.
+
+    The version takes effect when it is listed, after all its rows are written. A stop
+    at any step leaves the earlier version in place, and an empty master is stored as such.
+    """
+    spark, home = master.sparkSession, f"{master_dir.rstrip('/')}/{provider}"
+    version = f"v-{uuid.uuid4().hex}"
+    master.orderBy("code").write.parquet(f"{home}/{version}")
+    (spark.createDataFrame([(version, dt.datetime.now())], "version string, stored_at timestamp")
+     .coalesce(1).write.mode("append").parquet(f"{home}/versions"))
 
 
 def read_master(spark: SparkSession, master_dir: str, provider: str) -> DataFrame:
-    """One provider's stored master."""
-    return (spark.read.option("basePath", master_dir).parquet(f"{master_dir}/provider={provider}")
-            .drop("provider"))
+    """The newest version of one provider's stored master."""
+    home = f"{master_dir.rstrip('/')}/{provider}"
+    newest = spark.read.parquet(f"{home}/versions").orderBy(F.desc("stored_at"), F.desc("version")).first()
+    return spark.read.parquet(f"{home}/{newest['version']}")

@@ -4,18 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table with at least one file has been written at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+from barforge.sources.sinks import table_exists
 
 
 def merge_keep_least(spark: SparkSession, table_dir: str, updates: DataFrame,

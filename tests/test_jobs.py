@@ -11,7 +11,7 @@ from barforge.plans.master import (MasterValidationError, run_master_clean,
                                    run_master_from_quote_pages, run_master_refresh_and_clean,
                                    run_master_validate)
 from barforge.schema import BAR_COLUMNS, DATASET_COLUMNS
-from barforge.sources.sinks import read_master, write_master
+from barforge.sources.sinks import read_dataset, read_master, write_master
 
 BAR_SCHEMA = ", ".join(f"{c} {'string' if c in ('code', 'date') else 'double'}" for c in BAR_COLUMNS)
 MASTER_SCHEMA = "line_no long, code string, name string, exchange string, list_date string"
@@ -125,3 +125,22 @@ def test_listings_job_stores_master(spark, tmp_path):
 def test_factor_dataset_job_fails_when_nothing_yields(spark, tmp_path):
     with pytest.raises(ValueError, match="no symbol yields"):
         run_factor_dataset(spark, series(spark, "000009", 20), str(tmp_path / "d"))
+
+
+def test_master_whose_every_row_goes_is_stored_empty(spark, tmp_path):
+    store = str(tmp_path / "master")
+    write_master(master(spark, [(1, None, "x", "SZ", "2001-01-01")]), store, "akshare")
+    assert run_master_clean(spark, store, "akshare").collect()[0]["removed"] == 1
+    assert read_master(spark, store, "akshare").count() == 0
+
+
+def test_symbol_that_no_longer_yields_rows_loses_its_earlier_output(spark, tmp_path):
+    out = str(tmp_path / "dataset")
+    other = series(spark, "000002", 60)
+    run_factor_dataset(spark, series(spark, "000001", 60).unionByName(other), out)
+    shorter = series(spark, "000001", 30).unionByName(other)
+    for _ in range(2):
+        report = {r["code"]: r["status"] for r in run_factor_dataset(spark, shorter, out).collect()}
+        assert report == {"000001": "too_short", "000002": "ok"}
+        left = read_dataset(spark, out, spark.read.parquet(out).schema).select("code").distinct().collect()
+        assert [int(r["code"]) for r in left] == [2]

@@ -1,14 +1,16 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from barforge.operators import master as rules
 from barforge.sources import quote_pages
 from barforge.sources.listings import listing_gaps, listing_union, master_from_listings
 
 SCHEMA = "line_no long, code string, name string, exchange string, list_date string"
-BASE = [(1, "600519", "贵州茅台", "SH", "2001-08-27"),
-        (2, "000001", "平安银行", "SZ", "1991-04-03"),
-        (3, "920001", "示例北交所", "BJ", "2024-01-01")]
+BASE = [(1, "601816", "Lake Power", "SH", "2020-01-16"),
+        (2, "002714", "Bay Trust", "SZ", "2014-01-28"),
+        (3, "920118", "Field Tools", "BJ", "2023-09-05")]
 AS_OF = "2026-06-16"
 
 
@@ -28,7 +30,7 @@ def test_repeated_first_row_is_a_duplicate_error(spark):
 
 
 def test_null_listing_date_warns_and_strict_errors(spark):
-    rows = BASE[:2] + [(3, "920001", "示例北交所", "BJ", None)]
+    rows = BASE[:2] + [(3, "920118", "Field Tools", "BJ", None)]
     assert issues(spark, rows) == {"missing_list_date": ("warning", 1)}
     strict = issues(spark, rows, strict=True)
     assert strict["strict_missing_list_date"] == ("error", 1)
@@ -54,27 +56,48 @@ def test_missing_column_is_one_error(spark):
     assert [(r["rule"], r["level"]) for r in got] == [("missing_columns", "error")]
 
 
-def test_cleanup_keeps_valid_first_rows(spark):
-    rows = [(1, "600519", "贵州茅台", "SH", "2001-08-27"), (2, "000001", "平安银行", "SZ", "2099-04-03"),
-            (3, "920001", "示例北交所", "SH", "2024-01-01"), (4, "300750", "宁德时代", "SZ", None),
-            (5, "600519", "贵州茅台", "SH", "2001-08-27")]
+def test_cleanup_judges_every_row_on_the_input(spark):
+    rows = [(1, "688001", "Copper Works", "SZ", "2019-07-22"),   # wrong exchange, yet the first of its code
+            (2, "688001", "Copper Works", "SH", "2019-07-22"),
+            (3, "002415", None, "SZ", "2010-05-28"), (4, "301236", "River Software", "SZ", "-"),
+            (5, "430047", "North Pharma", "BJ", "2088-01-04"), (6, "605499", "Hill Drinks", "SH", "2021-05-27")]
     df = spark.createDataFrame(rows, SCHEMA)
-    kept = sorted(r["code"] for r in rules.clean_master(df, AS_OF).collect())
-    assert kept == ["300750", "600519"]
+    assert sorted(r["code"] for r in rules.clean_master(df, AS_OF).collect()) == ["301236", "605499"]
     rep = rules.cleanup_report(df, AS_OF).collect()[0]
-    assert (rep["rows_before"], rep["rows_after"], rep["removed"]) == (5, 2, 3)
-    assert rep["removed_codes"] == ["000001", "600519", "920001"]
+    assert (rep["rows_before"], rep["rows_after"], rep["removed"]) == (6, 2, 4)
+    assert rep["removed_codes"] == ["002415", "430047", "688001", "688001"]
+
+
+def test_cleanup_without_a_judged_column_changes_nothing(spark):
+    df = spark.createDataFrame(BASE + BASE, SCHEMA).drop("exchange")
+    assert rules.clean_master(df, AS_OF).count() == 6
+    assert rules.cleanup_report(df, AS_OF).collect()[0]["removed"] == 0
+
+
+def test_drift_without_a_compared_column_is_one_warning(spark):
+    df = spark.createDataFrame(BASE, SCHEMA)
+    got = [tuple(r) for r in rules.drift_issues(df, df.drop("name")).collect()]
+    assert got == [("diff_skipped", "warning", 1)]
+
+
+def test_text_after_the_json_value_is_quarantined(spark):
+    bodies = ['cb({"data":{"total":1,"diff":[]}});', 'cb({"data":null} junk);', 'cb({"a":1}{"b":2});',
+              'cb({"a":1},{"b":2});', "cb();", 'cb({"a":);']
+    pages = spark.createDataFrame([(i, 1, i, 100, b) for i, b in enumerate(bodies)],
+                                  "page_id long, request_id long, page_no int, page_size int, body string")
+    pages = pages.withColumn("fetched_at", F.current_timestamp())
+    assert sorted(r["page_id"] for r in quote_pages.malformed_pages(pages).collect()) == [1, 2, 3, 4, 5]
 
 
 def test_strict_cleanup_drops_missing_dates(spark):
-    rows = [(1, "600519", "贵州茅台", "SH", None)] + BASE[1:]
+    rows = [(1, "601816", "Lake Power", "SH", None)] + BASE[1:]
     df = spark.createDataFrame(rows, SCHEMA)
     assert rules.clean_master(df, AS_OF, strict=True).count() == 2
     assert rules.clean_master(df, AS_OF).count() == 3
 
 
 def test_invalid_first_line_takes_its_code_with_it(spark):
-    rows = [(1, "600519", None, "SH", "2001-08-27"), (2, "600519", "贵州茅台", "SH", "2001-08-27")]
+    rows = [(1, "601816", None, "SH", "2020-01-16"), (2, "601816", "Lake Power", "SH", "2020-01-16")]
     assert rules.clean_master(spark.createDataFrame(rows, SCHEMA), AS_OF).count() == 0
 
 
@@ -82,18 +105,18 @@ def test_diff_removed_codes_are_an_error(spark):
     cur = spark.createDataFrame(BASE[:1], SCHEMA)
     prev = spark.createDataFrame(BASE, SCHEMA)
     changes = sorted((r["code"], r["change_type"]) for r in rules.snapshot_diff(cur, prev).collect())
-    assert changes == [("000001", "removed"), ("920001", "removed")]
+    assert changes == [("002714", "removed"), ("920118", "removed")]
     got = {r["rule"]: (r["level"], r["n"]) for r in rules.drift_issues(cur, prev).collect()}
     assert got == {"removed_codes": ("error", 2)}
 
 
 def test_diff_name_and_date_changes_null_safe(spark):
     prev = spark.createDataFrame(BASE, SCHEMA)
-    cur = spark.createDataFrame([(1, "600519", "贵州茅台", "SH", "2001-8-27"),
-                                 (2, "000001", None, "SZ", None),
-                                 (3, "920001", "示例北交所", "BJ", "2024-01-01")], SCHEMA)
+    cur = spark.createDataFrame([(1, "601816", "Lake Power", "SH", "2020-1-16"),
+                                 (2, "002714", None, "SZ", None),
+                                 (3, "920118", "Field Tools", "BJ", "2023-09-05")], SCHEMA)
     changes = sorted((r["code"], r["change_type"]) for r in rules.snapshot_diff(cur, prev).collect())
-    assert changes == [("000001", "list_date_changed"), ("000001", "name_changed")]
+    assert changes == [("002714", "list_date_changed"), ("002714", "name_changed")]
     strict = {r["rule"] for r in rules.drift_issues(cur, prev, strict=True).collect()}
     assert {"redated_codes", "any_change", "strict_redated_codes", "strict_any_change"} <= strict
 

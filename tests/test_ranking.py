@@ -16,3 +16,16 @@ def test_positions_of_empty_and_single_row_frames(spark):
     assert positions(empty, ["code"]).count() == 0
     one = spark.createDataFrame([("x",)], "code string")
     assert positions(one, ["code"]).first()["rank"] == 1
+
+
+def test_positions_of_a_million_rows_without_shared_shuffles(spark):
+    n = 1_000_003
+    df = spark.range(0, n, numPartitions=9).select(
+        F.format_string("%07d", (F.col("id") * 7919) % n).alias("code"), F.col("id").alias("extra"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranked = positions(df, ["code"])
+        right = ranked.where(F.col("rank") == F.col("code").cast("int") + 1)
+        assert ranked.count() == right.count() == n
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
