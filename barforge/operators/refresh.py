@@ -102,7 +102,7 @@ def window_bars(responses: DataFrame, vendor: DataFrame) -> DataFrame:
     """Normalised vendor bars of each symbol's chosen response inside its window.
 
     Raw rows are first joined to the chosen responses (one per symbol), so
-    retries, repeated fetches and earlier runs are never parsed. The
+    retries, repeated fetches and earlier runs are never aggregated. The
     response table has one row per symbol; Spark broadcasts it when its
     measured size is under the broadcast threshold and shuffles otherwise.
     """

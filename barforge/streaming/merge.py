@@ -14,8 +14,8 @@ def merge_keep_least(spark: SparkSession, table_dir: str, updates: DataFrame,
                      keys: Sequence[str], rank: Column, partition_col: str) -> None:
     """Merge ``updates`` into the table, keeping per key the row with the least ``rank``.
 
-    Only partitions touched by the batch are read and rewritten (dynamic
-    partition overwrite). The merged rows are checkpointed to the shared
+    The table is read whole; only partitions touched by the batch are rewritten
+    (dynamic partition overwrite). The merged rows are checkpointed to the shared
     folder before the rewrite, so the job never reads files it replaces.
     Merging the same batch twice gives the same table.
     """
