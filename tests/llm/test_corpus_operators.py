@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barforge.llm import repeated_passages
 from barforge.llm.components import connected_components
 from barforge.llm.fingerprints import fingerprint, likeness, with_next
 from barforge.llm.line_runs import delete_repeated_runs
@@ -63,7 +64,9 @@ def test_line_runs_against_every_run(odd_docs):
     assert delete_repeated_runs(odd_docs).count() == odd_docs.count()
 
 
-def test_passages_against_all_windows(odd_docs):
+@pytest.mark.parametrize("common", [1, 10_000])
+def test_passages_against_all_windows(odd_docs, monkeypatch, common):
+    monkeypatch.setattr(repeated_passages, "COMMON", common)
     docs = [(float("-inf") if i is None else i, t) for i, t in rows_of(odd_docs)]
     first = {}
     for i, text in sorted(docs):
