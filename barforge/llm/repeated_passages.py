@@ -7,6 +7,8 @@ window. Equal windows have equal anchors, and neighbouring windows mostly share
 one. Only stretches of text whose anchor also occurs in another document are sent
 on, each to the shard of its anchor. A shard builds a compressed full-text index of its
 stretches and searches it backwards for the longest match that ends at every word.
+
+Of equal texts only the first is searched: the later ones repeat it whole.
 """
 
 from __future__ import annotations
@@ -154,8 +156,11 @@ def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield searched(pa.Table.from_batches(held))
 
 
-def _without(texts: pa.Array, repeated: pa.Array) -> pa.Array:
-    """Word counts and what is left of each text without its repeated windows."""
+def _without(texts: pa.Array, repeated: pa.Array, is_first: pa.Array) -> pa.Array:
+    """Word counts and what is left of each text without its repeated windows.
+
+    All windows are repeated where ``is_first`` is null: an earlier document has the same text.
+    """
     powers, n_words, n_removed, kept = Powers(), [], [], []
     for at, to, data, offsets in text_slices(texts):
         words = words_of(data, offsets, powers)
@@ -168,6 +173,8 @@ def _without(texts: pa.Array, repeated: pa.Array) -> pa.Array:
                 np.add.at(covered, places, 1)
                 np.add.at(covered, places + WINDOW, -1)
             stays = np.cumsum(covered[:-1]) == 0
+            if end - begin >= WINDOW and not is_first[at + i].is_valid:
+                stays[:] = False
             text = data[offsets[i]:offsets[i + 1]].tobytes()
             spans = zip((words.starts[begin:end][stays] - offsets[i]).tolist(),
                         (words.ends[begin:end][stays] - offsets[i]).tolist())
@@ -188,11 +195,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = small_batches(docs.drop("n_words", "n_removed", "kept_text")).withColumn(
         "_doc", F.xxhash64("doc_id", "text"))
-    # Both joins with texts need the same columns, so texts are shuffled once for both.
+    # All joins with texts need the same columns, so texts are shuffled once for them.
     texts = docs.select("doc_id", "text", "_doc")
     place = F.coalesce("doc_id", F.lit(-(1 << 63)))
 
-    anchors = texts.select("doc_id", "_doc", F.explode(
+    firsts = (texts.groupBy(F.xxhash64("text"), F.length("text")).agg(F.min_by("_doc", place).alias("_doc"))
+              .select("_doc", F.lit(True).alias("_is_first")))
+    anchors = texts.join(firsts, "_doc").select("doc_id", "_doc", F.explode(
         F.arrow_udf(_anchors, T.ArrayType(T.LongType()))("text")).alias("anchor"))
     same = Window.partitionBy("anchor")
     shared = (anchors.withColumns({"least": F.min(place).over(same), "most": F.max(place).over(same),
@@ -216,10 +225,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                           lambda m: m.place + F.col("place"))
     repeated = (stretches.select("stretch", "holder", "_doc", "place").join(matches, "stretch")
                 .select("_doc", F.explode(earlier).alias("place"))
-                .groupBy("_doc").agg(F.collect_set("place").alias("repeated")))
+                .groupBy("_doc").agg(F.collect_set("place").alias("_repeated")))
     result = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
                            T.StructField("kept_text", T.StringType())])
-    left = F.arrow_udf(_without, result)("text", "repeated")
-    return (docs.join(repeated, "_doc", "left").withColumn("_left", left)
+    left = F.arrow_udf(_without, result)("text", "_repeated", "_is_first")
+    found = firsts.join(repeated, "_doc", "left")
+    return (docs.join(found, "_doc", "left").withColumn("_left", left)
             .withColumns({c: F.col(f"_left.{c}") for c in ("n_words", "n_removed", "kept_text")})
-            .drop("_doc", "repeated", "_left"))
+            .drop("_doc", "_repeated", "_is_first", "_left"))
