@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts at runtime and splits skewed shuffle partitions; Arrow
 # carries batches to the grouped pandas pass; streaming state lives in
-# RocksDB so it can outgrow executor memory; the web UI stays off.
+# RocksDB so it can outgrow executor memory; checkpoint files are removed once
+# no job refers to them; the web UI stays off.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -2,6 +2,6 @@
 
 Each job reads a landing location as a file stream, keeps its progress in a
 checkpoint folder (so a restart resumes without losing or repeating input)
-and merges every micro-batch into a keyed Parquet table with an idempotent
-``foreachBatch``: replaying a batch after a failure gives the same table.
+and adds every micro-batch to a keyed Parquet table in a folder of its own:
+replaying a batch after a failure gives the same table. Readers merge the batches.
 """

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barforge.streaming.merge import merge_keep_least
+from barforge.streaming.merge import read_merged, write_changes
 
 FETCH_LOG_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()), T.StructField("code", T.StringType()),
@@ -38,9 +38,7 @@ def start(spark: SparkSession, source_path: str, work_dir: str, available_now: b
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # A group's new aggregate always supersedes the stored one.
-        updates = batch.select(*STATUS_COLUMNS).withColumn("_batch", F.lit(batch_id))
-        merge_keep_least(spark, table, updates, ["run_date", "code"], -F.col("_batch"),
-                         "run_date")
+        write_changes(batch.select(*STATUS_COLUMNS, F.lit(batch_id).alias("_batch")), table, batch_id)
 
     stream = spark.readStream.schema(FETCH_LOG_SCHEMA).parquet(source_path)
     writer = (status_aggregate(stream).writeStream.outputMode("update").foreachBatch(merge)
@@ -50,4 +48,6 @@ def start(spark: SparkSession, source_path: str, work_dir: str, available_now: b
 
 
 def read_status(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{work_dir}/status").select(*STATUS_COLUMNS)
+    """The newest status of every (run_date, code)."""
+    return (read_merged(spark, f"{work_dir}/status", ["run_date", "code"], -F.col("_batch"))
+            .select(*STATUS_COLUMNS))

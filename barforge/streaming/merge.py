@@ -1,4 +1,4 @@
-"""Idempotent keyed merge of a micro-batch into a partitioned Parquet table."""
+"""Keyed tables kept by streams: changes are added per micro-batch and merged when read."""
 
 from __future__ import annotations
 
@@ -7,34 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.sources.sinks import table_exists
 
+def least_per_key(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
+    """Per key, the row with the least ``rank``."""
+    others = [c for c in rows.columns if c not in keys]
+    return (rows.groupBy(*keys).agg(F.min_by(F.struct(*others), rank).alias("_row"))
+            .select(*[F.col(c) if c in keys else F.col(f"_row.{c}") for c in rows.columns]))
 
-def merge_keep_least(spark: SparkSession, table_dir: str, updates: DataFrame,
-                     keys: Sequence[str], rank: Column, partition_col: str) -> None:
-    """Merge ``updates`` into the table, keeping per key the row with the least ``rank``.
 
-    The table is read whole; only partitions touched by the batch are rewritten
-    (dynamic partition overwrite). The merged rows are checkpointed to the shared
-    folder before the rewrite, so the job never reads files it replaces.
-    Merging the same batch twice gives the same table.
+def write_changes(rows: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Store one micro-batch's rows in a folder of its own.
+
+    No stored row is read or replaced, so a stop at any point loses nothing, and a
+    replayed batch only writes its own folder again.
     """
-    cols = updates.columns
-    ranked = updates.withColumn("_rank", rank)
-    if table_exists(spark, table_dir):
-        touched = updates.select(partition_col).distinct()
-        existing = (spark.read.schema(updates.schema).parquet(table_dir)
-                    .join(touched, partition_col, "left_semi").select(*cols)
-                    .withColumn("_rank", rank))
-        ranked = ranked.unionByName(existing)
-    others = [c for c in cols if c not in keys]
-    merged = (ranked.groupBy(*keys)
-              .agg(F.min_by(F.struct(*others), F.col("_rank")).alias("_row"))
-              .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
-              .select(*cols)).checkpoint()
-    (merged.repartition(partition_col).sortWithinPartitions(*keys)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(table_dir))
+    rows.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+
+
+def read_merged(spark: SparkSession, table_dir: str, keys: Sequence[str], rank: Column) -> DataFrame:
+    """The table's current rows: over all batches, the one with the least ``rank`` per key."""
+    return least_per_key(spark.read.parquet(table_dir).drop("batch"), keys, rank)
 
 
 def table_path_glob(data_dir: str, name: str) -> str:

@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from barforge.sources import quote_pages
 from barforge.functions.times import wall_micros
-from barforge.streaming.merge import merge_keep_least, table_exists
+from barforge.sources.sinks import table_exists
+from barforge.streaming.merge import read_merged, write_changes
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()), T.StructField("request_id", T.LongType()),
@@ -28,12 +29,9 @@ def start(spark: SparkSession, source_path: str, work_dir: str, available_now: b
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = quote_pages.parse_pages(batch).select("page_id", "parsed")
-        flagged = batch.join(parsed, "page_id").checkpoint()
-        (flagged.where(~F.col("parsed")).drop("parsed")
-         .write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch={batch_id}"))
-        good = flagged.where("parsed").drop("parsed")
-        merge_keep_least(spark, pages_dir, good, ["request_id", "page_no"],
-                         F.struct(-wall_micros("fetched_at"), -F.col("page_id")), "request_id")
+        flagged = batch.join(parsed, "page_id")
+        write_changes(flagged.where(~F.col("parsed")).drop("parsed"), f"{work_dir}/quarantine", batch_id)
+        write_changes(flagged.where("parsed").drop("parsed"), pages_dir, batch_id)
 
     stream = spark.readStream.schema(PAGE_SCHEMA).parquet(source_path)
     writer = (stream.writeStream.foreachBatch(merge)
@@ -47,5 +45,5 @@ def read_master(spark: SparkSession, work_dir: str) -> DataFrame:
     pages_dir = f"{work_dir}/pages"
     if not table_exists(spark, pages_dir):
         return quote_pages.master_rows(spark.createDataFrame([], PAGE_SCHEMA))
-    return quote_pages.master_rows(spark.read.schema(PAGE_SCHEMA).parquet(pages_dir)
-                                   .select(*[f.name for f in PAGE_SCHEMA.fields]))
+    latest = F.struct(-wall_micros("fetched_at"), -F.col("page_id"))
+    return quote_pages.master_rows(read_merged(spark, pages_dir, ["request_id", "page_no"], latest))

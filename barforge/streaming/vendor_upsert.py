@@ -5,7 +5,7 @@ Each (code, date) holds the bar from the latest response containing it
 first row by ascending raw text of close, volume and open (then the other
 fields), nulls first.
 The choice is a single ``min_by`` whose key negates the response order, so
-the same rule resolves rows within a batch and against the stored table:
+the same rule resolves rows within a batch and between batches:
 arrival order and late responses don't change the result.
 
 Vendor rows are joined to the fetch log by ``fetch_id`` at each micro-batch;
@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 from barforge.functions import pad_code, parse_decimal, parse_vendor_date
 from barforge.schema import BAR_VALUES, VENDOR_FIELDS
 from barforge.functions.times import wall_micros
-from barforge.streaming.merge import merge_keep_least, table_exists
+from barforge.sources.sinks import table_exists
+from barforge.streaming.merge import least_per_key, read_merged, write_changes
 
 VENDOR_SCHEMA = T.StructType(
     [T.StructField("fetch_id", T.LongType()), T.StructField("code", T.StringType()),
@@ -52,24 +53,27 @@ def _candidates(rows: DataFrame) -> DataFrame:
         "fetch_id", "fetched_at", *[F.col(c).alias(f"raw_{c}") for c in TIE_BREAK])
 
 
+def held_back(spark: SparkSession, pending_dir: str, batch_id: int) -> DataFrame:
+    """Rows whose request was not logged yet when batch ``batch_id`` ended."""
+    folder = f"{pending_dir}/batch={batch_id}"
+    if not table_exists(spark, folder):
+        return spark.createDataFrame([], VENDOR_SCHEMA)
+    return spark.read.schema(VENDOR_SCHEMA).parquet(folder)
+
+
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fetch_log_path: str,
                  store_dir: str, pending_dir: str) -> None:
-    """Join a batch (plus held-back rows) to the fetch log and merge it into the store.
+    """Join a batch and the rows held back before it to the fetch log, and store its bars.
 
-    The store is merged before the held-back table is replaced: if the batch
-    fails in between, its replay still sees every held-back row, and merging
-    the same rows again changes nothing.
+    Rows still without a logged request are held back for the next batch. Each
+    batch writes folders of its own, so a replay finds everything it had before.
     """
-    rows = batch
-    if table_exists(spark, pending_dir):
-        rows = rows.unionByName(spark.read.schema(VENDOR_SCHEMA).parquet(pending_dir))
-    log = spark.read.parquet(fetch_log_path).select("fetch_id", "fetched_at")
-    rows = rows.checkpoint()
-    matched = rows.join(log, "fetch_id")
-    if matched.limit(1).count() > 0:
-        merge_keep_least(spark, store_dir, _candidates(matched), ["code", "date"], _rank(), "code")
-    waiting = rows.join(log, "fetch_id", "left_anti").checkpoint()
-    waiting.write.mode("overwrite").parquet(pending_dir)
+    rows = batch.unionByName(held_back(spark, pending_dir, batch_id - 1))
+    # Read once, so that no request can be logged between the two writes.
+    log = spark.read.parquet(fetch_log_path).select("fetch_id", "fetched_at").checkpoint()
+    bars = least_per_key(_candidates(rows.join(log, "fetch_id")), ["code", "date"], _rank())
+    write_changes(bars, store_dir, batch_id)
+    write_changes(rows.join(log, "fetch_id", "left_anti"), pending_dir, batch_id)
 
 
 def start(spark: SparkSession, source_path: str, fetch_log_path: str, work_dir: str,
@@ -88,8 +92,4 @@ def start(spark: SparkSession, source_path: str, fetch_log_path: str, work_dir:
 
 def read_store(spark: SparkSession, work_dir: str) -> DataFrame:
     """The current bar store kept by the stream, in its published columns."""
-    schema = T.StructType(
-        [T.StructField("date", T.DateType())]
-        + [T.StructField(c, T.DoubleType()) for c in BAR_VALUES]
-        + [T.StructField("fetch_id", T.LongType()), T.StructField("code", T.StringType())])
-    return spark.read.schema(schema).parquet(f"{work_dir}/store").select(*STORE_COLUMNS)
+    return read_merged(spark, f"{work_dir}/store", ["code", "date"], _rank()).select(*STORE_COLUMNS)

@@ -96,29 +96,36 @@ def test_quote_page_stream_equals_batch_result(spark, tmp_path):
     assert spark.read.parquet(f"{work}/quarantine").count() == 1
 
 
-def test_held_back_rows_survive_a_batch_that_fails_mid_way(spark, tmp_path, monkeypatch):
-    landing, log_dir, work = str(tmp_path / "v"), str(tmp_path / "l"), str(tmp_path / "w")
+@pytest.mark.parametrize("lost_write", ["store", "pending"])
+def test_a_batch_that_fails_at_a_write_loses_nothing(spark, tmp_path, monkeypatch, lost_write):
+    log_dir, work = str(tmp_path / "l"), str(tmp_path / "w")
     t = dt.datetime(2026, 6, 30, 9, 0)
     land(spark, [(1, "600000", dt.date(2026, 6, 30), t, None)], LOG_SCHEMA, log_dir)
     store, pending = f"{work}/store", f"{work}/pending"
-    # Request 2 is not logged yet, so its row is held back.
-    vendor_upsert.upsert_batch(spark, spark.createDataFrame([vrow(2, "2026-06-25", "5.0")], VENDOR_SCHEMA),
-                               0, log_dir, store, pending)
-    assert spark.read.parquet(pending).count() == 1
+
+    def upsert(rows, batch_id):
+        vendor_upsert.upsert_batch(spark, spark.createDataFrame(rows, VENDOR_SCHEMA), batch_id, log_dir, store, pending)
+
+    def stored():
+        return sorted((r["date"].isoformat(), r["close"]) for r in vendor_upsert.read_store(spark, work).collect())
+
+    # Requests 2 and 3 are not logged yet, so their rows are held back.
+    upsert([vrow(2, "2026-06-25", "5.0"), vrow(3, "2026-06-24", "4.0")], 0)
+    assert stored() == [] and vendor_upsert.held_back(spark, pending, 0).count() == 2
     land(spark, [(2, "600000", dt.date(2026, 6, 30), t, None)], LOG_SCHEMA, log_dir)
-    second = spark.createDataFrame([vrow(1, "2026-06-26", "6.0")], VENDOR_SCHEMA)
-    real_merge = vendor_upsert.merge_keep_least
+    second = [vrow(1, "2026-06-26", "6.0")]
+    write = vendor_upsert.write_changes
 
-    def failing_merge(*args, **kwargs):
-        raise RuntimeError("executor lost")  # made up for the test
+    def failing_write(rows, folder, batch_id):
+        if folder.endswith(lost_write):
+            raise RuntimeError("executor lost")  # made up for the test
+        write(rows, folder, batch_id)
 
-    monkeypatch.setattr(vendor_upsert, "merge_keep_least", failing_merge)
+    monkeypatch.setattr(vendor_upsert, "write_changes", failing_write)
     with pytest.raises(RuntimeError):
-        vendor_upsert.upsert_batch(spark, second, 1, log_dir, store, pending)
-    monkeypatch.setattr(vendor_upsert, "merge_keep_least", real_merge)
-    # The replay of the failed batch still finds the held-back row.
-    vendor_upsert.upsert_batch(spark, second, 1, log_dir, store, pending)
-    vendor_upsert.upsert_batch(spark, second, 1, log_dir, store, pending)
-    got = sorted((r["date"].isoformat(), r["close"]) for r in vendor_upsert.read_store(spark, work).collect())
-    assert got == [("2026-06-25", 5.0), ("2026-06-26", 6.0)]
-    assert spark.read.parquet(pending).count() == 0
+        upsert(second, 1)
+    monkeypatch.setattr(vendor_upsert, "write_changes", write)
+    upsert(second, 1)
+    upsert(second, 1)
+    assert stored() == [("2026-06-25", 5.0), ("2026-06-26", 6.0)]
+    assert [r["fetch_id"] for r in vendor_upsert.held_back(spark, pending, 1).collect()] == [3]
