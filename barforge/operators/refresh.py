@@ -110,8 +110,10 @@ def window_bars(responses: DataFrame, vendor: DataFrame) -> DataFrame:
                                & F.col("fetch_id").isNotNull()) \
         .select("code", "fetch_id", "start_date", "end_date")
     joined = vendor.drop("code").join(eligible, "fetch_id")
+    # One comparison with both bounds: a separate upper bound would be pushed below the
+    # join, where the dates of every landed row would have to be parsed.
     dated = joined.withColumn("date", parse_vendor_date("trade_day")) \
-        .where(F.col("date").between(F.col("start_date"), F.col("end_date")))
+        .where(F.col("date") == F.greatest("start_date", F.least("date", "end_date")))
     return dated.select("fetch_id", "code", "date", *[
         parse_decimal(F.col(v)).alias(b) for b, v in VENDOR_FIELDS.items()])
 
