@@ -41,7 +41,7 @@ class Trees:
 
 
 def fit_trees(x: np.ndarray, y: np.ndarray, directions: Sequence[int], n_trees: int = 60, depth: int = 3,
-              rate: float = 0.2, bins: int = 64, min_rows: int = 20, penalty: float = 1.0) -> Trees:
+              rate: float = 0.2, bins: int = 64, min_rows: int = 5, penalty: float = 1.0) -> Trees:
     """Fit to features ``x`` and labels ``y`` (0 or 1); with one class left, the score is constant."""
     share = np.clip(y.mean() if len(y) else 0.5, 1e-6, 1 - 1e-6)
     base = float(np.log(share / (1 - share)))

@@ -117,6 +117,18 @@ def test_quality_statistics_and_held_out_labels(spark, odd_docs):
     assert judge_quality(table, nothing).where("kept").count() > 0
 
 
+def test_quality_rules_learn_words_of_toxic_documents(spark):
+    # Made-up texts; "grumbleworth" stands for an insult and marks toxic ones.
+    def text(i, toxic):
+        words = [f"w{chr(97 + (i * 7 + k * k) % 23)}{chr(97 + (i + k) % 19)}" for k in range(40)]
+        return " ".join([*words[:20], *["Grumbleworth!"] * toxic, *words[20:]])
+    rows = [(i, text(i, int(i % 5 < 2)), 1, int(i % 5 < 2) or None) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    model = fit_quality(table.where("doc_id < 200"), table.select("doc_id", "quality", "toxic"))
+    judged = judge_quality(table.where("doc_id >= 200"), model).collect()
+    assert all(r["kept"] == (r["toxic"] is None) for r in judged)
+
+
 def test_fingerprints_estimate_common_shingles(spark):
     texts = [" ".join(f"w{k}" for k in range(start, start + 600)) for start in (0, 100, 300, 5000)]
     pairs = spark.createDataFrame([(texts[0], t) for t in texts] + [(None, "")], "a string, b string")
