@@ -9,7 +9,7 @@ fetched last).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge.functions import exchange_of, pad_code, parse_quote_list_date
@@ -47,11 +47,15 @@ def counted_pages(parsed: DataFrame) -> DataFrame:
             .select("request_id", "page_no", "p.page_id", "p.page_size", "p.total", "p.diff"))
 
 
-def expected_pages(counted: DataFrame) -> DataFrame:
-    """Per request with a counted page 1: pages expected, ``max(1, ceil(total / size))``."""
-    first = counted.where(F.col("page_no") == 1)
+def _page_count() -> Column:
+    """Pages a request should have, by its page 1: ``max(1, ceil(total / size))``."""
     n = F.greatest(F.lit(1), F.ceil(F.try_divide(F.coalesce("total", F.lit(0)), "page_size")))
-    return first.select("request_id", F.coalesce(n, F.lit(1)).cast("int").alias("pages"))
+    return F.coalesce(n, F.lit(1)).cast("int")
+
+
+def expected_pages(counted: DataFrame) -> DataFrame:
+    """Per request with a counted page 1: the number of pages expected."""
+    return counted.where(F.col("page_no") == 1).select("request_id", _page_count().alias("pages"))
 
 
 def master_rows(pages: DataFrame) -> DataFrame:
@@ -71,22 +75,19 @@ def master_rows(pages: DataFrame) -> DataFrame:
 
 
 def missing_pages(pages: DataFrame) -> DataFrame:
-    """Expected pages with no parseable copy: 'malformed' if some copy landed."""
-    parsed = parse_pages(pages)
-    counted = counted_pages(parsed)
-    landed = parsed.select("request_id", "page_no").distinct()
-    expected = (expected_pages(counted)
-                .select("request_id", F.explode(F.sequence(F.lit(1), "pages")).alias("page_no")))
-    # Requests whose page 1 has no parseable copy only report page 1.
-    no_first = (parsed.select("request_id").distinct()
-                .join(counted.where(F.col("page_no") == 1), "request_id", "left_anti")
-                .select("request_id", F.lit(1).alias("page_no")))
-    wanted = expected.unionByName(no_first)
-    gaps = wanted.join(counted.select("request_id", "page_no"), ["request_id", "page_no"],
-                       "left_anti")
-    flagged = gaps.join(landed.withColumn("_landed", F.lit(True)),
-                        ["request_id", "page_no"], "left")
-    return flagged.select("request_id", F.col("page_no").cast("int").alias("page_no"),
-                          F.when(F.col("_landed"), "malformed").otherwise("missing")
-                          .alias("problem"))
-
+    """Expected pages with no parseable copy: 'malformed' if some copy landed.
+
+    Requests whose page 1 has no parseable copy only report page 1. Each body is parsed
+    once; a request gathers no more than its page numbers.
+    """
+    readable = F.col("parsed")
+    latest_first = F.when(readable & (F.col("page_no") == 1), F.struct("fetched_at", "page_id"))
+    requests = parse_pages(pages).groupBy("request_id").agg(
+        F.max_by(_page_count(), latest_first).alias("pages"),
+        F.collect_set(F.when(readable, F.col("page_no").cast("int"))).alias("readable"),
+        F.collect_set(F.col("page_no").cast("int")).alias("landed"))
+    expected = F.sequence(F.lit(1), F.coalesce("pages", F.lit(1)))
+    return (requests.withColumn("page_no", F.explode(F.array_except(expected, "readable")))
+            .select("request_id", "page_no",
+                    F.when(F.array_contains("landed", F.col("page_no")), "malformed")
+                    .otherwise("missing").alias("problem")))
