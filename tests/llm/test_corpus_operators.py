@@ -1,15 +1,18 @@
 """Operators on documents against brute-force restatements."""
 
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from barforge.llm import repeated_passages
+from barforge.llm import near_duplicates, repeated_passages
 from barforge.llm.components import connected_components
 from barforge.llm.fingerprints import fingerprint, likeness, with_next
 from barforge.llm.line_runs import delete_repeated_runs
@@ -92,6 +95,28 @@ def test_near_duplicates_share_a_class(odd_docs):
     assert len(got) == odd_docs.count() and all(r["class_id"] is not None for r in got)
 
 
+@pytest.mark.parametrize("block", [512, 20])
+def test_near_duplicates_among_many_variants_against_every_pair(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for n in range(120):  # most variants are too far from each other, some pairs are not
+        words = list(base)
+        for at in rng.sample(range(200), 3):
+            words[at] = f"new{n}"
+        texts.append(" ".join(words))
+    a, b = zip(*combinations(range(len(texts)), 2))
+    alike = near_duplicates.are_similar(pa.array([texts[i] for i in a]), pa.array([texts[i] for i in b])).to_pylist()
+    want = list(range(len(texts)))
+    for i, j in (pair for pair, same in zip(zip(a, b), alike) if same):
+        low, high = sorted((want[i], want[j]))
+        want = [low if c == high else c for c in want]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs).collect()}
+    assert len(set(want)) > 20 and got == dict(enumerate(want))
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
