@@ -3,11 +3,13 @@
 Listed rules name a host (with all its subdomains) and the start of a path;
 the longest that fits decides. For all other URLs, FP-growth finds combinations
 of host and path tokens that mostly occur in bad URLs. An inverted index, from
-each rule's rarest token to the rule, finds the rules that a URL meets.
+each rule's rarest token to the rule, finds the rules that a URL meets. It travels to
+the tasks while it is small; a larger one is a table that URLs are joined with.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BAD = "=bad"
+INDEX_BYTES = 16 << 20  # largest pickled index that every Python worker gets whole
 _AFTER_SCHEME = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -39,14 +42,13 @@ def url_tokens(url: str = "url") -> Column:
     return F.filter(F.array_distinct(F.concat(hosts, steps)), lambda x: F.length(x) > 5)
 
 
-def mine_rules(labelled: DataFrame, min_share: float = 0.001, min_urls: int = 30,
-               min_confidence: float = 0.6) -> list[frozenset[str]]:
+def mine_rules(labelled: DataFrame, min_urls: int = 30, min_confidence: float = 0.6) -> list[frozenset[str]]:
     """Token combinations of which at least ``min_confidence`` of the URLs are bad.
 
     ``labelled`` has url and bad (0 or 1); nulls are left out. A rule holds for
-    at least ``min_urls`` bad URLs and ``min_share`` of all, which bounds how many
-    rules there can be whatever the input's size. Rules that contain a shorter
-    rule add nothing and are dropped.
+    at least ``min_urls`` bad URLs, however many others there are. Rules that contain
+    a shorter rule add nothing and are dropped before they reach the driver. All
+    rules found are checkpointed in the shared folder.
     """
     known = labelled.where("url is not null and bad is not null")
     items = known.select(F.when(F.col("bad") > 0, F.array_append(url_tokens(), F.lit(BAD)))
@@ -54,29 +56,42 @@ def mine_rules(labelled: DataFrame, min_share: float = 0.001, min_urls: int = 30
     urls = items.count()
     if urls < min_urls:
         return []
-    model = FPGrowth(minSupport=min(1.0, max(min_share, min_urls / urls)), minConfidence=min_confidence).fit(items)
-    found = model.associationRules.where(F.array_contains("consequent", BAD)).select("antecedent").collect()
+    # Half a URL less, so that rounding never asks for one more.
+    model = FPGrowth(minSupport=(min_urls - 0.5) / urls, minConfidence=min_confidence).fit(items)
+    found = (model.associationRules.where(F.array_contains("consequent", BAD))
+             .select(F.array_sort("antecedent").alias("_tokens")).checkpoint())
     rules: list[frozenset[str]] = []
-    for rule in sorted((frozenset(r.antecedent) for r in found), key=lambda r: (len(r), sorted(r))):
-        if not any(shorter <= rule for shorter in rules):
-            rules.append(rule)
+    for (size,) in sorted(found.select(F.size("_tokens")).distinct().collect()):
+        new = with_met(found.where(F.size("_tokens") == size), rules).where("not _met").select("_tokens").collect()
+        rules += [frozenset(tokens) for (tokens,) in sorted(new)]
     return rules
 
 
-def meets_rule(tokens: Column, rules: Sequence[frozenset[str]]) -> Column:
-    """Whether the tokens contain all tokens of a rule."""
-    if not rules:
-        return F.lit(False)
+def rules_by_token(rules: Sequence[frozenset[str]]) -> dict[str, list[frozenset[str]]]:
+    """Rules by the token of theirs that the fewest rules use."""
     uses = Counter(token for rule in rules for token in rule)
     index = defaultdict(list)
     for rule in rules:
         index[min(rule, key=lambda token: (uses[token], token))].append(rule)
+    return dict(index)
+
 
-    def match(column: pa.Array) -> pa.Array:
-        return pa.array([any(rule.issubset(tokens) for token in tokens for rule in index.get(token, ()))
-                         for tokens in column.to_pylist()], pa.bool_())
+def with_met(rows: DataFrame, rules: Sequence[frozenset[str]]) -> DataFrame:
+    """Add _met: whether the column _tokens contains all tokens of a rule."""
+    if not rules:
+        return rows.withColumn("_met", F.lit(False))
+    index = rules_by_token(rules)
+    if len(pickle.dumps(index)) <= INDEX_BYTES:
+        def match(column: pa.Array) -> pa.Array:
+            return pa.array([any(rule.issubset(tokens) for token in tokens for rule in index.get(token, ()))
+                             for tokens in column.to_pylist()], pa.bool_())
 
-    return F.arrow_udf(match, T.BooleanType())(tokens)
+        return rows.withColumn("_met", F.arrow_udf(match, T.BooleanType())("_tokens"))
+    table = rows.sparkSession.createDataFrame(
+        [(token, sorted(rule)) for token, some in index.items() for rule in some], "token string, rule array<string>")
+    met = (rows.select("_tokens").distinct().withColumn("token", F.explode("_tokens")).join(table, "token")
+           .where(F.size(F.array_except("rule", "_tokens")) == 0).select("_tokens", F.lit(True).alias("_met")).distinct())
+    return rows.join(met, "_tokens", "left").withColumn("_met", F.coalesce("_met", F.lit(False)))
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[tuple[str, str, str]],
@@ -92,7 +107,9 @@ def judge_urls(pages: DataFrame, listed: Sequence[tuple[str, str, str]],
         fits = ((F.col("host") == host) | F.col("host").endswith(f".{host}")) & F.col("path").startswith(path)
         rule = (F.when if rule is None else rule.when)(fits, F.lit(host + path))
         verdict = (F.when if verdict is None else verdict.when)(fits, F.lit(decision))
-    by_tokens = F.when(meets_rule(url_tokens(), mined), F.lit("block")).otherwise(F.lit("allow"))
+    by_tokens = F.when(F.col("_met"), F.lit("block")).otherwise(F.lit("allow"))
     none = F.lit(None).cast("string")
-    return pages.withColumns({"rule": none if rule is None else rule,
-                              "verdict": by_tokens if verdict is None else F.coalesce(verdict, by_tokens)})
+    pages = with_met(pages.withColumn("_tokens", url_tokens()), mined)
+    judged = pages.withColumns({"rule": none if rule is None else rule,
+                                "verdict": by_tokens if verdict is None else F.coalesce(verdict, by_tokens)})
+    return judged.drop("_tokens", "_met")

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from barforge.llm import near_duplicates, repeated_passages
+from barforge.llm import near_duplicates, repeated_passages, url_rules
 from barforge.llm.components import connected_components
 from barforge.llm.fingerprints import fingerprint, likeness, with_next
 from barforge.llm.line_runs import delete_repeated_runs
@@ -236,6 +236,20 @@ def test_urls_by_listed_and_mined_rules(spark):
                    4: ("", "", None, "allow"), 5: ("notnet.org", "/", None, "allow")}
 
 
+@pytest.mark.parametrize("index_bytes", [url_rules.INDEX_BYTES, 0])
+def test_rare_bad_hosts_are_mined_from_many_urls(spark, monkeypatch, index_bytes):
+    monkeypatch.setattr(url_rules, "INDEX_BYTES", index_bytes)
+    labelled = spark.range(60_000).selectExpr(
+        "concat('http://', if(id < 40, 'rare', concat('h', id % 500)), '.example.com/', if(id < 40, 'x/', ''), id) as url",
+        "int(id < 40) as bad")
+    rules = mine_rules(labelled)
+    assert rules == [frozenset({"host rare"}), frozenset({"path x"})]
+    urls = ["http://rare.example.com/new", "http://h1.example.com/new", "http://h1.example.com/x/", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = {r["page_id"]: r["verdict"] for r in judge_urls(pages, [], rules).collect()}
+    assert got == {0: "block", 1: "allow", 2: "block", 3: "allow"}
+
+
 def test_empty_tables_give_empty_results(odd_docs):
     none, tokenizer = odd_docs.limit(0), tokenizer_text()
     model = fit_quality(none, none.select("doc_id", F.lit(1).alias("quality")))
