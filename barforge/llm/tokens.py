@@ -26,16 +26,16 @@ def tokenizer_text(path: str | None = None) -> str:
 
 
 def byte_level_encoder(tokenizer: str) -> tiktoken.Encoding:
-    """An encoder with the file's ids; strings of special tokens are ordinary text."""
+    """An encoder with the file's ids; its added tokens keep their own ids wherever a text contains them."""
     spec = json.loads(tokenizer)
-    special = {t["content"] for t in spec.get("added_tokens", [])}
+    added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
     # Byte-level vocabularies write printable bytes as themselves and the others as 256, 257, ...
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in set(printable)]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte_of[c] for c in token): i
-             for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+             for token, i in spec["model"]["vocab"].items() if token not in added}
+    return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def cut(length: int, width: int) -> list[tuple[int, int]]:
@@ -55,6 +55,6 @@ def pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, width: int,
     tail = [] if end_id is None else [end_id]
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            ids = np.array(encoder.encode_ordinary(text.as_py() or "") + tail, dtype="<u4")
+            ids = np.array(encoder.encode(text.as_py() or "", allowed_special="all") + tail, dtype="<u4")
             for number, (start, end) in enumerate(cut(len(ids), width) if len(ids) else []):
                 yield doc_id, number, start, ids[start:end]

@@ -23,7 +23,7 @@ from barforge.llm.quality_rules import fit_quality, judge_quality
 from barforge.llm.repeated_passages import remove_repeated_passages
 from barforge.llm.slack_packing import fullest_combination, pack_by_minimum_slack
 from barforge.llm.token_matrices import best_fit_rows, pack_matrices
-from barforge.llm.tokens import tokenizer_text
+from barforge.llm.tokens import pieces, tokenizer_text
 from barforge.llm.url_rules import judge_urls, mine_rules
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -191,6 +191,16 @@ def test_packing_loses_nothing_and_leaves_little_room(odd_docs):
     assert sorted(fullest_combination({7: 1, 5: 2, 4: 1}, 16)) == [4, 5, 7]
 
 
+def test_added_tokens_in_a_text_keep_their_ids():
+    from tokenizers import Tokenizer
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    added = [t.content for t in reference.get_added_tokens_decoder().values()]
+    texts = [text for t in added for text in (t, f"one {t} two", f"é{t}{t}\n\n{t[:-1]} {t}", f"a  {t}  b")]
+    batch = pa.record_batch({"doc_id": list(range(len(texts))), "text": texts})
+    got = [ids.tolist() for _, _, _, ids in pieces([batch], tokenizer_text(), 1000, None)]
+    assert added and got == [reference.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_matrices_hold_every_token_once(odd_docs):
     rows = best_fit_rows([5, 9, 1, 10, 4, 2], 10)
     assert sorted(i for row in rows for i in row) == list(range(6)) and len(rows) == 4
