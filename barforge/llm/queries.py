@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.llm.fingerprints import fingerprint, likeness, with_next
+from barforge.llm.group_packing import pack_in_groups
 from barforge.llm.line_runs import delete_repeated_runs
 from barforge.llm.mixing import mix_sources
 from barforge.llm.near_duplicates import near_duplicate_classes
@@ -44,6 +45,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
                          "sequence_id", "offset")
 
 
+def group_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every piece of every document in sequences of 4096 tokens without padding."""
+    packed = pack_in_groups(read(spark, data_dir, "documents"), tokenizer_text(name="word_bpe_49k.json"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
 def token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as packed matrices of token ids, ready to be written."""
     return pack_matrices(read(spark, data_dir, "documents"), tokenizer_text())

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,23 +21,49 @@ import tiktoken
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def tokenizer_text(path: str | None = None) -> str:
-    """The tokenizer file's content; the default file lies in the folder TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+def tokenizer_text(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """The content of a tokenizer file: ``path``, or the file ``name`` in the folder TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
         return f.read()
 
 
-def byte_level_encoder(tokenizer: str) -> tiktoken.Encoding:
-    """An encoder with the file's ids; its added tokens keep their own ids wherever a text contains them."""
+# Byte-level vocabularies write printable bytes as themselves and the others as 256, 257, ...
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_OF = {chr(b): b for b in _PRINTABLE} | {
+    chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(_PRINTABLE))}
+
+# White space as the split pattern has it. The pattern backtracks over each run of it, which fails
+# for about a million blanks, so texts are cut at runs of this length.
+LONG_BLANKS = re.compile("[\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]{10000,}")
+
+
+def bytes_of_tokens(token: str) -> bytes:
+    """The bytes that a token of a byte-level vocabulary stands for."""
+    return bytes(_BYTE_OF[c] for c in token)
+
+
+def byte_level_encoder(tokenizer: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to the file's ids; added tokens keep their own ids wherever a text contains them."""
     spec = json.loads(tokenizer)
     added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-    # Byte-level vocabularies write printable bytes as themselves and the others as 256, 257, ...
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in set(printable)]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    ranks = {bytes(byte_of[c] for c in token): i
-             for token, i in spec["model"]["vocab"].items() if token not in added}
-    return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+    ranks = {bytes_of_tokens(token): i for token, i in spec["model"]["vocab"].items() if token not in added}
+
+    @cache
+    def encoding(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("file", pat_str=pattern, mergeable_ranks=ranks, special_tokens=added)
+
+    def encode(text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            # The last blank belongs to what follows.
+            end = run.end() - (run.end() < len(text))
+            parts += [encoding(SPLIT).encode_to_numpy(text[at:run.start()], allowed_special="all"),
+                      encoding(r"\s+").encode_to_numpy(text[run.start():end])]
+            at = end
+        parts.append(encoding(SPLIT).encode_to_numpy(text[at:], allowed_special="all"))
+        return np.concatenate(parts).astype("<u4", copy=False)
+
+    return encode
 
 
 def cut(length: int, width: int) -> list[tuple[int, int]]:
@@ -44,6 +72,15 @@ def cut(length: int, width: int) -> list[tuple[int, int]]:
     return [(0, first), *((at, at + width) for at in range(first, length, width))]
 
 
+def document_ids(batches: Iterator[pa.RecordBatch], encode: Callable[[str], np.ndarray],
+                 end_id: int | None) -> Iterator[tuple[int | None, np.ndarray]]:
+    """(doc_id, ids) of batches with the columns doc_id and text; a null text is empty."""
+    tail = np.array([] if end_id is None else [end_id], dtype="<u4")
+    for batch in batches:
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            yield doc_id, np.concatenate([encode(text.as_py() or ""), tail])
+
+
 def pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, width: int,
            end_id: int | None) -> Iterator[tuple[int | None, int, int, np.ndarray]]:
     """(doc_id, piece, start, ids) of batches with the columns doc_id and text.
@@ -51,10 +88,6 @@ def pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, width: int,
     A null text is empty. ``end_id`` closes every document; without it an
     empty document has no piece.
     """
-    encoder = byte_level_encoder(tokenizer)
-    tail = [] if end_id is None else [end_id]
-    for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            ids = np.array(encoder.encode(text.as_py() or "", allowed_special="all") + tail, dtype="<u4")
-            for number, (start, end) in enumerate(cut(len(ids), width) if len(ids) else []):
-                yield doc_id, number, start, ids[start:end]
+    for doc_id, ids in document_ids(batches, byte_level_encoder(tokenizer), end_id):
+        for number, (start, end) in enumerate(cut(len(ids), width) if len(ids) else []):
+            yield doc_id, number, start, ids[start:end]
