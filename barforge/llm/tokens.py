@@ -53,15 +53,15 @@ def byte_level_encoder(tokenizer: str) -> Callable[[str], np.ndarray]:
         return tiktoken.Encoding("file", pat_str=pattern, mergeable_ranks=ranks, special_tokens=added)
 
     def encode(text: str) -> np.ndarray:
-        parts, at = [], 0
-        for run in LONG_BLANKS.finditer(text):
-            # The last blank belongs to what follows.
-            end = run.end() - (run.end() < len(text))
-            parts += [encoding(SPLIT).encode_to_numpy(text[at:run.start()], allowed_special="all"),
-                      encoding(r"\s+").encode_to_numpy(text[run.start():end])]
-            at = end
-        parts.append(encoding(SPLIT).encode_to_numpy(text[at:], allowed_special="all"))
-        return np.concatenate(parts).astype("<u4", copy=False)
+        plain = not any(token in text for token in added)  # the quicker way, with the same ids
+        ids, at = [], 0
+        for run in [*LONG_BLANKS.finditer(text), None]:
+            part = text[at:run.start() if run else len(text)]
+            ids += encoding(SPLIT).encode_ordinary(part) if plain else encoding(SPLIT).encode(part, allowed_special="all")
+            if run:  # its last blank belongs to what follows
+                at = run.end() - (run.end() < len(text))
+                ids += encoding(r"\s+").encode_ordinary(text[run.start():at])
+        return np.array(ids, dtype="<u4")
 
     return encode
 

@@ -42,22 +42,28 @@ def mark_word_ends(text: str, classes: np.ndarray) -> str:
     if not len(chars):
         return ""
     kind = classes[np.minimum(chars, LAST_LETTER)]
-    ends = (kind != SPACE) & (kind == DIGIT)
-    ends[:-1] |= (kind[:-1] != SPACE) & (kind[:-1] != kind[1:])
-    ends[-1] = kind[-1] != SPACE
-    # 's 't 'm 'd 're 've 'll are words of their own unless the apostrophe continues a run of signs.
+    ends = kind == DIGIT
+    ends[:-1] |= kind[:-1] != kind[1:]
+    ends[-1] = True
+    ends &= kind != SPACE
+    if "'" in text:
+        end_short_forms(chars, kind, ends)
+    marks = np.flatnonzero(ends)
+    marked = np.repeat(chars, ends + np.uint8(1))
+    marked[marks + np.arange(1, len(marks) + 1)] = ord(MARK)
+    return marked.tobytes().decode("utf-32-le")
+
+
+def end_short_forms(chars: np.ndarray, kind: np.ndarray, ends: np.ndarray) -> None:
+    """Make 's 't 'm 'd 're 've 'll words of their own, unless the apostrophe continues a run of signs."""
     at = np.flatnonzero(chars == ord("'"))
     at = at[(at == 0) | (kind[at - 1] != SIGN)]
     following = np.concatenate([chars, np.zeros(2, dtype="<u4")])
     one, two = following[at + 1], following[at + 2]
-    short = np.isin(one, [ord(c) for c in "stmd"])
-    long = np.zeros(len(at), dtype=bool)
-    for a, b in ("re", "ve", "ll"):
-        long |= (one == ord(a)) & (two == ord(b))
-    ends[at[short | long]] = False
-    ends[at[short] + 1] = True
-    ends[at[long] + 2] = True
-    return np.insert(chars, np.flatnonzero(ends) + 1, ord(MARK)).tobytes().decode("utf-32-le")
+    for letters in ("s", "t", "m", "d", "re", "ve", "ll"):
+        found = at[(one == ord(letters[0])) & ((len(letters) == 1) | (two == ord(letters[-1])))]
+        ends[found] = False
+        ends[found + len(letters)] = True
 
 
 def word_encoder(tokenizer: str) -> Callable[[str], np.ndarray]:
@@ -78,6 +84,6 @@ def word_encoder(tokenizer: str) -> Callable[[str], np.ndarray]:
     def encode(text: str) -> np.ndarray:
         if any(token in text for token in added):
             return np.array(exact.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        return fast.encode_to_numpy(mark_word_ends(text, classes)).astype("<u4", copy=False)
+        return np.array(fast.encode_ordinary(mark_word_ends(text, classes)), dtype="<u4")
 
     return encode
