@@ -105,22 +105,30 @@ def rejected_codes(violations: DataFrame) -> DataFrame:
                     F.col("first.sample_dates").alias("sample_dates")))
 
 
-def clean_bars(raw: DataFrame) -> DataFrame:
-    """Parsed, deduplicated bars of the codes that break no OHLCV rule.
+def flag_rejected(deduped: DataFrame) -> DataFrame:
+    """Add ``rejected``: true on every row of a code with a row that breaks an OHLCV rule.
 
-    Output keeps the 12 bar columns with ``date`` as a DATE; nothing is
-    filled. A code with a breaking row is dropped whole via a window over the
-    code partition the dedup shuffle already produced.
+    A window over the code partition, which the dedup shuffle already produced.
     """
-    deduped = dedup_bars(raw)
     # Ordered like the factor windows, so one sort of each code partition
     # serves this check and every later window.
     whole = Window.partitionBy("code").orderBy("date").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
-    bad = F.max(breaks_any().cast("int")).over(whole)
-    return (deduped.withColumn("_bad", bad)
-            .where(F.col("_bad") == 0)
-            .select(*BAR_COLUMNS))
+    return deduped.withColumn("rejected", F.max(breaks_any().cast("int")).over(whole) != 0)
+
+
+def keep_valid(deduped: DataFrame) -> DataFrame:
+    """The 12 bar columns of deduplicated bars whose code breaks no OHLCV rule."""
+    return flag_rejected(deduped).where("not rejected").select(*BAR_COLUMNS)
+
+
+def clean_bars(raw: DataFrame) -> DataFrame:
+    """Parsed, deduplicated bars of the codes that break no OHLCV rule.
+
+    Output keeps the 12 bar columns with ``date`` as a DATE; nothing is
+    filled. A code with a breaking row is dropped whole.
+    """
+    return keep_valid(dedup_bars(raw))
 
 
 def repeats_per_code(deduped: DataFrame) -> DataFrame:

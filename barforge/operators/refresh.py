@@ -182,7 +182,7 @@ def refreshed_store(stored: DataFrame, statuses: DataFrame, new_bars: DataFrame)
 def refreshed_bars(stored: DataFrame, windows: DataFrame, fetch_log: DataFrame,
                    vendor: DataFrame, as_of: str | dt.date,
                    tolerance_days: int = TOLERANCE_DAYS) -> DataFrame:
-    """The refreshed store, deduplicated, from a single scan of the vendor rows.
+    """The refreshed store's parsed, deduplicated rows, from a single scan of the vendor rows.
 
     Stored and new rows are first collapsed per (code, date, source) with a
     map-side-combining aggregate (the same least-row rule as the cleaner;
@@ -190,9 +190,9 @@ def refreshed_bars(stored: DataFrame, windows: DataFrame, fetch_log: DataFrame,
     cleaner's dedup). Whether a symbol is saved is then decided by a window
     over its code partition (first and last new date against its window),
     instead of a separate aggregate that would scan the vendor rows again.
-    Later per-code steps reuse that partitioning. Dates come back as
-    ``yyyy-MM-dd`` text in the stored 12-column layout; stored rows whose
-    date does not parse are dropped, as the cleaner would.
+    Later per-code steps reuse that partitioning. Stored rows whose date does
+    not parse are dropped, as the cleaner would. ``saved`` tells whether the run saved the
+    row's code; ``start_date`` is the start of its refresh window.
     """
     responses = run_responses(windows, fetch_log, as_of)
     fresh = window_bars(responses, vendor).select("code", "date", *BAR_VALUES)
@@ -215,7 +215,7 @@ def refreshed_bars(stored: DataFrame, windows: DataFrame, fetch_log: DataFrame,
              & (F.col("_first") <= F.date_add("start_date", tolerance_days))
              & (F.col("_last") >= F.date_sub(_day(as_of), tolerance_days)))
     out = spans.where(F.coalesce(saved, F.lit(False)) == F.col("_fresh"))
-    return out.select("code", iso(F.col("date")).alias("date"), *BAR_VALUES)
+    return out.select("code", "date", *BAR_VALUES, F.col("_fresh").alias("saved"), "start_date")
 
 
 def refresh_report(statuses: DataFrame) -> DataFrame:

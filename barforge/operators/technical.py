@@ -61,99 +61,124 @@ def _missing(v) -> bool:
     return v is None or (isinstance(v, float) and math.isnan(v))
 
 
+# A recurrence's state after its last row: None before its first value, ENDED after
+# an interior null, otherwise its running averages.
+ENDED: list[float] = []
+
+
+def continue_macd(close: list, state: list | None = None, fast: int = 12, slow: int = 26,
+                  signal: int = 9) -> tuple[list, list, list, list | None]:
+    """MACD line, signal and histogram of closes that follow ``state``, and the new state.
+
+    Without a state the closes must hold everything since the first usable one.
+    """
+    n = len(close)
+    line, sig, hist = [None] * n, [None] * n, [None] * n
+    if state is not None and not len(state):
+        return line, sig, hist, ENDED
+    ks, kf, k9 = 2.0 / (slow + 1), 2.0 / (fast + 1), 2.0 / (signal + 1)
+    start, end = _usable_span([not _missing(v) for v in close])
+    if state is None:
+        at = start + slow + signal - 2
+        if end <= at:
+            return line, sig, hist, ENDED if end < n else None
+        e_slow = sum(close[start:start + slow]) / slow
+        e_fast = sum(close[start + slow - fast:start + slow]) / fast
+        raw = [e_fast - e_slow]
+        for x in close[start + slow:at + 1]:
+            e_slow = e_slow + ks * (x - e_slow)
+            e_fast = e_fast + kf * (x - e_fast)
+            raw.append(e_fast - e_slow)
+        s = sum(raw) / signal
+        line[at], sig[at], hist[at] = raw[-1], s, raw[-1] - s
+        at += 1
+    else:
+        e_slow, e_fast, s = state
+        at, end = 0, end if start == 0 else 0
+    for j in range(at, end):
+        x = close[j]
+        e_slow = e_slow + ks * (x - e_slow)
+        e_fast = e_fast + kf * (x - e_fast)
+        value = e_fast - e_slow
+        s = s + k9 * (value - s)
+        line[j], sig[j], hist[j] = value, s, value - s
+    return line, sig, hist, ENDED if end < n else [e_slow, e_fast, s]
+
+
 def macd_values(close: list, fast: int = 12, slow: int = 26, signal: int = 9):
     """MACD line, signal and histogram for one ordered close series."""
+    return continue_macd(close, None, fast, slow, signal)[:3]
+
+
+def continue_rsi(close: list, state: list | None = None, period: int = 14
+                 ) -> tuple[list, list | None]:
+    """RSI of closes that follow ``state`` (see :func:`continue_macd`), and the new state."""
     n = len(close)
-    line = [None] * n
-    sig = [None] * n
-    hist = [None] * n
+    out = [None] * n
+    if state is not None and not len(state):
+        return out, ENDED
     start, end = _usable_span([not _missing(v) for v in close])
-    x = close[start:end]
-    m = len(x)
-    first = slow - 1
-    if m <= first:
-        return line, sig, hist
-    ks, kf, k9 = 2.0 / (slow + 1), 2.0 / (fast + 1), 2.0 / (signal + 1)
-    e_slow = sum(x[0:slow]) / slow
-    e_fast = sum(x[slow - fast:slow]) / fast
-    raw = [None] * m
-    raw[first] = e_fast - e_slow
-    for j in range(first + 1, m):
-        e_slow = e_slow + ks * (x[j] - e_slow)
-        e_fast = e_fast + kf * (x[j] - e_fast)
-        raw[j] = e_fast - e_slow
-    seed_at = first + signal - 1
-    if m <= seed_at:
-        return line, sig, hist
-    s = sum(raw[first:seed_at + 1]) / signal
-    for j in range(seed_at, m):
-        if j > seed_at:
-            s = s + k9 * (raw[j] - s)
-        line[start + j] = raw[j]
-        sig[start + j] = s
-        hist[start + j] = raw[j] - s
-    return line, sig, hist
-
-
-def _wilder(values: list, period: int) -> list:
-    """Wilder smoothing of ``values[1:]``; result index ``period`` onward."""
-    m = len(values)
-    out = [None] * m
-    if m <= period:
-        return out
-    s = sum(values[1:period + 1]) / period
-    out[period] = s
-    for j in range(period + 1, m):
-        s = (s * (period - 1) + values[j]) / period
-        out[j] = s
-    return out
+    if state is None:
+        at = start + period
+        if end <= at:
+            return out, ENDED if end < n else None
+        moves = [b - a for a, b in zip(close[start:at], close[start + 1:at + 1])]
+        g = sum(d if d > 0 else 0.0 for d in moves) / period
+        lo = sum(-d if d < 0 else 0.0 for d in moves) / period
+        out[at] = 100.0 * (g / (g + lo)) if g + lo != 0 else 0.0
+        previous, at = close[at], at + 1
+    else:
+        previous, g, lo = state
+        at, end = 0, end if start == 0 else 0
+    for j in range(at, end):
+        d, previous = close[j] - previous, close[j]
+        g = (g * (period - 1) + (d if d > 0 else 0.0)) / period
+        lo = (lo * (period - 1) + (-d if d < 0 else 0.0)) / period
+        out[j] = 100.0 * (g / (g + lo)) if g + lo != 0 else 0.0
+    return out, ENDED if end < n else [previous, g, lo]
 
 
 def rsi_values(close: list, period: int = 14) -> list:
     """RSI for one ordered close series."""
-    n = len(close)
-    out = [None] * n
-    start, end = _usable_span([not _missing(v) for v in close])
-    x = close[start:end]
-    m = len(x)
-    if m <= period:
-        return out
-    gains = [0.0] * m
-    losses = [0.0] * m
-    for j in range(1, m):
-        d = x[j] - x[j - 1]
-        gains[j] = d if d > 0 else 0.0
-        losses[j] = -d if d < 0 else 0.0
-    g = _wilder(gains, period)
-    lo = _wilder(losses, period)
-    for j in range(period, m):
-        total = g[j] + lo[j]
-        out[start + j] = 100.0 * (g[j] / total) if total != 0 else 0.0
-    return out
+    return continue_rsi(close, None, period)[0]
 
 
-def atr_values(high: list, low: list, close: list, period: int = 14) -> list:
-    """Average true range for one ordered bar series."""
+def continue_atr(high: list, low: list, close: list, state: list | None = None, before: float | None = None,
+                 period: int = 14) -> tuple[list, list | None]:
+    """ATR of bars that follow ``state`` (see :func:`continue_macd`), and the new state.
+
+    ``before`` is the close of the bar before the first one.
+    """
     n = len(high)
     out = [None] * n
+    if state is not None and not len(state):
+        return out, ENDED
     start, end = _usable_span([not (_missing(h) or _missing(lo)) for h, lo in zip(high, low)])
-    m = end - start
-    if m <= period:
-        return out
-    tr = [0.0] * m
-    for j in range(1, m):
-        h = high[start + j]
-        lo = low[start + j]
-        prev = close[start + j - 1]
-        rng = h - lo
-        if _missing(prev):
-            tr[j] = rng
-        else:
-            tr[j] = max(rng, abs(h - prev), abs(lo - prev))
-    smoothed = _wilder(tr, period)
-    for j in range(period, m):
-        out[start + j] = smoothed[j]
-    return out
+
+    def true_range(j: int) -> float:
+        previous = close[j - 1] if j else before
+        spread = high[j] - low[j]
+        if _missing(previous):
+            return spread
+        return max(spread, abs(high[j] - previous), abs(low[j] - previous))
+
+    if state is None:
+        at = start + period
+        if end <= at:
+            return out, ENDED if end < n else None
+        s = out[at] = sum(true_range(j) for j in range(start + 1, at + 1)) / period
+        at += 1
+    else:
+        s, = state
+        at, end = 0, end if start == 0 else 0
+    for j in range(at, end):
+        s = out[j] = (s * (period - 1) + true_range(j)) / period
+    return out, ENDED if end < n else [s]
+
+
+def atr_values(high: list, low: list, close: list, period: int = 14) -> list:
+    """Average true range for one ordered bar series."""
+    return continue_atr(high, low, close, None, None, period)[0]
 
 
 def _as_list(s: pd.Series) -> list:

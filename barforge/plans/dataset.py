@@ -38,9 +38,14 @@ def dataset_from_bars(raw: DataFrame, extra_families: Sequence = (),
     Clean, 20 features (plus extra families), labels, drop incomplete rows,
     then scale each symbol by its own median and interquartile range.
     """
-    return ds.scaled_dataset(ops.clean_bars(raw), horizon=HORIZON, threshold=THRESHOLD,
-                             extra_families=extra_families, extra_columns=extra_columns,
-                             extra_inputs=extra_inputs)
+    return dataset_from_clean(ops.clean_bars(raw), extra_families, extra_columns, extra_inputs)
+
+
+def dataset_from_clean(clean: DataFrame, extra_families: Sequence = (), extra_columns: Sequence[str] = (),
+                       extra_inputs: Sequence[str] = ()) -> DataFrame:
+    """Bars that are already clean to the scaled research dataset."""
+    return ds.scaled_dataset(clean, horizon=HORIZON, threshold=THRESHOLD, extra_families=extra_families,
+                             extra_columns=extra_columns, extra_inputs=extra_inputs)
 
 
 def intraday_range_factors(df: DataFrame, key: str = "code") -> DataFrame:

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barforge.functions import parse_bar_date
 from barforge.operators import refresh as ops
-from barforge.operators.bars import clean_bars
+from barforge.operators.bars import keep_valid
 from barforge.operators.dataset import add_factors
-from barforge.plans.dataset import dataset_from_bars, run_factor_dataset
+from barforge.plans.dataset import dataset_from_clean, run_factor_dataset
 from barforge.schema import DATASET_COLUMNS, FEATURE_COLUMNS
 from barforge.sources.sinks import append_audit, read_bar_store, write_bar_store
 from barforge.sources.tables import master_snapshot, master_universe, read_stored_bars, read_table
@@ -119,7 +118,7 @@ def landing_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refreshed_bars_for(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """The refreshed store, deduplicated, computed with one scan of the vendor rows."""
+    """The refreshed store's deduplicated rows, computed with one scan of the vendor rows."""
     return ops.refreshed_bars(read_stored_bars(spark, data_dir),
                               windows_for(spark, data_dir, as_of, as_of),
                               read_table(spark, data_dir, "fetch_log"),
@@ -128,7 +127,7 @@ def refreshed_bars_for(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -
 
 def daily_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled research dataset rebuilt from the refreshed bar store."""
-    return dataset_from_bars(refreshed_bars_for(spark, data_dir)).select(*DATASET_COLUMNS)
+    return dataset_from_clean(keep_valid(refreshed_bars_for(spark, data_dir))).select(*DATASET_COLUMNS)
 
 
 def incremental_features(spark: SparkSession, data_dir: str, cutoff: str = PREVIOUS) -> DataFrame:
@@ -144,9 +143,8 @@ def incremental_features(spark: SparkSession, data_dir: str, cutoff: str = PREVI
     store = refreshed_bars_for(spark, data_dir)
     day = F.lit(cutoff).cast("date")
     # The store is already partitioned by code, so this window adds no shuffle.
-    latest = F.max(parse_bar_date("date")).over(Window.partitionBy("code"))
-    clean = clean_bars(store.withColumn("_latest", latest).where(F.col("_latest") > day)
-                       .drop("_latest"))
+    latest = F.max("date").over(Window.partitionBy("code"))
+    clean = keep_valid(store.withColumn("_latest", latest).where(F.col("_latest") > day))
     featured = add_factors(clean.select("code", "date", "high", "low", "close", "volume",
                                         "turnover"))
     return (featured.where(F.col("date") > F.lit(cutoff).cast("date"))

@@ -1,7 +1,7 @@
 import pytest
 
 from barforge.plans import (bars, bars_sql, dataset, factors, master, master_sql, refresh, refresh_sql,
-                            snapshot, streams)
+                            research, research_sql, snapshot, streams)
 from tests.sqlcheck import compare, duck
 
 CASES = [
@@ -62,6 +62,9 @@ CASES = [
     ("quote_missing_pages", master.quote_missing_pages, master_sql.MISSING_PAGES, None),
     ("master_refresh_and_clean", master.master_refresh_and_clean, master_sql.CLEANED_PAGE_MASTER, None),
     ("bar_cleaning_report", bars.bar_cleaning_report, bars_sql.CLEANING_REPORT, None),
+    ("cross_section_ranks", research.cross_section_ranks, research_sql.RANKS_WITHIN_DAYS, None),
+    ("factor_ic_report", research.factor_ic_report, research_sql.PREDICTIVE_POWER, None),
+    ("walk_forward_dataset", research.walk_forward_dataset, research_sql.WALK_FORWARD_FOLDS, None),
     ("incremental_features", refresh.incremental_features, refresh_sql.NEW_BAR_FEATURES, None),
 ]
 
