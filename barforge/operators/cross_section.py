@@ -39,11 +39,9 @@ def rank_correlations(rows: DataFrame, columns: Sequence[str], target: str) -> D
     ranked = rows.where(F.col(target).isNotNull()).select(
         "date", *[mean_rank(F.col(c)).alias(c) for c in (*columns, target)])
 
-    def varies(c: str) -> Column:
-        return F.min(c) < F.max(c)
-
+    # corr() fails for a column with a single value; here such a day has a zero divisor.
     return ranked.groupBy("date").agg(*[
-        F.when(varies(c) & varies(target), F.corr(c, target)).alias(c) for c in columns])
+        F.try_divide(F.covar_pop(c, target), F.stddev_pop(c) * F.stddev_pop(target)).alias(c) for c in columns])
 
 
 def summarise_correlations(daily: DataFrame, columns: Sequence[str]) -> DataFrame:

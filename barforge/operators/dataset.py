@@ -110,3 +110,27 @@ def scaler_parameters(bars: DataFrame, horizon: int = 5, threshold: float = 0.02
     """Per-symbol robust-scaler parameters of the complete dataset rows of clean bars."""
     labelled = _featured_and_labelled(bars, horizon, threshold, (), ())
     return fit_parameters(labelled, FEATURE_COLUMNS)
+
+
+def compare_datasets(before: DataFrame, after: DataFrame, columns: Sequence[str],
+                     tolerance: float = 1e-6) -> DataFrame:
+    """Per column, how the values of the same code and date differ between two datasets.
+
+    ``compared`` pairs have both values and are ``changed`` when they differ by more than ``tolerance``
+    times the larger of 1 and both sizes; ``lost`` and ``gained`` values are on one side only.
+    ``max_change`` is the largest difference among the changed.
+    """
+    sides = [side.select("code", "date", *[F.col(c).cast("double").alias(f"{name}_{c}") for c in columns])
+             for name, side in (("a", before), ("b", after))]
+    both = sides[0].join(sides[1], ["code", "date"], "full_outer")
+
+    def summary(c: str) -> Column:
+        a, b = F.col(f"a_{c}"), F.col(f"b_{c}")
+        change = F.abs(a - b)
+        changed = change > tolerance * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
+        return F.struct(F.lit(c).alias("column_name"), F.count(change).alias("compared"),
+                        F.count_if(changed).alias("changed"), F.count_if(a.isNotNull() & b.isNull()).alias("lost"),
+                        F.count_if(a.isNull() & b.isNotNull()).alias("gained"),
+                        F.max(F.when(changed, change)).alias("max_change"))
+
+    return both.agg(F.array(*map(summary, columns)).alias("rows")).select(F.inline("rows"))

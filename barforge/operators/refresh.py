@@ -25,6 +25,7 @@ from barforge.sources.vendor import row_problem
 
 HISTORY_YEARS = 5
 TOLERANCE_DAYS = 7
+LONGEST_GAP = 5
 EMPTY_REASON = "daily bars are empty"
 
 
@@ -218,6 +219,32 @@ def refreshed_bars(stored: DataFrame, windows: DataFrame, fetch_log: DataFrame,
     return out.select("code", "date", *BAR_VALUES, F.col("_fresh").alias("saved"), "start_date")
 
 
+def saved_dates(windows: DataFrame, fetch_log: DataFrame, vendor: DataFrame,
+                as_of: str | dt.date) -> DataFrame:
+    """The distinct (code, date) of the bars that a refresh saves.
+
+    Repeated rows collapse before the shuffle, so a symbol fetched all day never is one task.
+    """
+    responses = run_responses(windows, fetch_log, as_of)
+    dates = window_bars(responses, vendor).select("code", "date").distinct()
+    saved = judge_coverage(responses, dates, as_of).where("status = 'saved'").select("code")
+    return dates.join(saved, "code", "left_semi")
+
+
+def date_gaps(dates: DataFrame, longest: int = LONGEST_GAP) -> DataFrame:
+    """Successive dates of a code with more than ``longest`` trading days between them.
+
+    A trading day is a date of any code. Days are numbered in one small table, one row a
+    day, so a gap is the difference of two numbers.
+    """
+    days = dates.select("date").distinct().withColumn("_day", F.row_number().over(Window.orderBy("date")))
+    history = Window.partitionBy("code").orderBy("date")
+    numbered = dates.join(days, "date").select(
+        "code", F.lag("date").over(history).alias("last_date"), F.col("date").alias("next_date"),
+        (F.col("_day") - F.lag("_day").over(history) - 1).cast("long").alias("missing_days"))
+    return numbered.where(F.col("missing_days") > longest)
+
+
 def refresh_report(statuses: DataFrame) -> DataFrame:
     """One row: counts per status, sorted skipped and failed codes and their reasons.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,6 +147,31 @@ def master_refresh_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.clean_master(rows, AS_OF, order_cols=QUOTE_ORDER)
 
 
+def candidate_issues(candidates: dict[str, DataFrame], previous: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """The master rules and drift rules that fire for each new master: one row per candidate and rule.
+
+    Candidates are judged as they are, ``previous`` should be clean.
+    """
+    parts = [issues.select(F.lit(name).alias("candidate"), "rule", "level", "n")
+             for name, rows in candidates.items()
+             for issues in (rules.validation_issues(rows, as_of), rules.drift_issues(rows, previous))]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def master_candidate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What speaks against each newly built master before it may replace the stored one."""
+    candidates = {"code_list": read_table(spark, data_dir, "code_names"),
+                  "listings": master_from_listings(spark, data_dir),
+                  "quote_pages": master_from_quote_pages(spark, data_dir)}
+    return candidate_issues(candidates, _cleaned(spark, data_dir, PREVIOUS, PROVIDER))
+
+
+def file_order(master: DataFrame) -> list[str]:
+    """Columns that order a master's rows: their place in the file or page, then their content."""
+    return [c for c in ("line_no", "request_id", "page_no", "position", "list_date", "name", "exchange", "code")
+            if c in master.columns]
+
+
 class MasterValidationError(RuntimeError):
     """The master has error-level issues."""
 
@@ -169,10 +196,11 @@ def run_master_clean(spark: SparkSession, master_dir: str, provider: str, as_of:
     """Clean a stored master; rewrite it only when rows go and it is not a dry run.
 
     The cleaned rows become a new version, so a failure leaves the old master
-    whole. Of rows with the same code the first in file or page order stays.
+    whole. Of rows with the same code the first in file or page order stays, or
+    that with the earliest listing date where the master has no such order.
     """
     stored = read_master(spark, master_dir, provider)
-    order = [c for c in ("line_no", "request_id", "page_no", "position") if c in stored.columns] or ["code"]
+    order = file_order(stored)
     summary = rules.cleanup_report(stored, as_of, strict=strict, order_cols=order)
     report = summary.collect()[0]
     if report["removed"] > 0 and not dry_run:
@@ -215,6 +243,22 @@ def run_master_from_listings(spark: SparkSession, code_names: DataFrame, sh: Dat
     return rows
 
 
+def run_candidate_gate(spark: SparkSession, candidates: dict[str, DataFrame], previous: DataFrame,
+                       master_dir: str, audit_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Judge new masters by provider, and store those without an error, cleaned.
+
+    The report goes to the audit log first. A provider whose candidate has an error keeps its stored master.
+    """
+    rows = {name: master.checkpoint() for name, master in candidates.items()}
+    issues = candidate_issues(rows, previous, as_of).checkpoint()
+    append_audit(issues, audit_dir)
+    refused = {r["candidate"] for r in issues.where("level = 'error'").select("candidate").distinct().collect()}
+    for name, master in rows.items():
+        if name not in refused:
+            write_master(rules.clean_master(master, as_of, order_cols=file_order(master)), master_dir, name)
+    return issues
+
+
 def run_master_drift_check(spark: SparkSession, current: DataFrame, previous: DataFrame,
                            audit_dir: str, as_of: str = AS_OF, strict: bool = False) -> DataFrame:
     """Gate a master on drift: audit the rules that fire and fail on an error.

@@ -116,22 +116,33 @@ UNION ALL SELECT cur.code, 'list_date_changed' FROM cur JOIN prev USING (code)
 SNAPSHOT_CHANGES = _diff(_cleaned("2026-06-30", "akshare"), _cleaned("2026-06-19", "akshare"))
 PROVIDER_CHANGES = _diff(_cleaned("2026-06-30", "eastmoney"), _cleaned("2026-06-30", "akshare"))
 
-DRIFT_ISSUES = f"""
-WITH changes AS ({SNAPSHOT_CHANGES}),
-     sizes AS (SELECT (SELECT count(*) FROM ({_cleaned("2026-06-30", "akshare")}) c) AS cur_rows,
-                      (SELECT count(*) FROM ({_cleaned("2026-06-19", "akshare")}) p) AS prev_rows),
+
+
+def _drift(current: str, previous: str) -> str:
+    """Drift rules between two masters; unmatched codes end the check with one warning."""
+    return f"""
+WITH changes AS ({_diff(current, previous)}),
+     cur AS (SELECT code FROM ({current}) c), prev AS (SELECT code FROM ({previous}) p),
+     sizes AS (SELECT (SELECT count(*) FROM cur) AS cur_rows, (SELECT count(*) FROM prev) AS prev_rows,
+                      (SELECT count(*) - count(code) FROM cur) + (SELECT count(*) - count(code) FROM prev) AS nulls,
+                      (SELECT count(code) - count(DISTINCT code) FROM cur)
+                      + (SELECT count(code) - count(DISTINCT code) FROM prev) AS repeats),
      counts AS (SELECT count(*) FILTER (WHERE change_type = 'added') AS added,
                        count(*) FILTER (WHERE change_type = 'removed') AS removed,
                        count(*) FILTER (WHERE change_type = 'name_changed') AS renamed,
                        count(*) FILTER (WHERE change_type = 'list_date_changed') AS redated
                 FROM changes),
-     s AS (SELECT * FROM sizes, counts)
-SELECT 'removed_codes' AS rule, 'error' AS level, removed AS n FROM s
-  WHERE prev_rows > 0 AND removed / prev_rows > 0.01
-UNION ALL SELECT 'added_codes', 'warning', added FROM s
-  WHERE prev_rows > 0 AND cur_rows > 0 AND added / cur_rows > 0.01
-UNION ALL SELECT 'renamed_codes', 'warning', renamed FROM s WHERE prev_rows > 0 AND renamed > 100
-UNION ALL SELECT 'redated_codes', 'warning', redated FROM s WHERE prev_rows > 0 AND redated > 0"""
+     compared AS (SELECT * FROM sizes, counts WHERE prev_rows > 0),
+     s AS (SELECT * FROM compared WHERE nulls = 0 AND repeats = 0)
+SELECT 'removed_codes' AS rule, 'error' AS level, removed AS n FROM s WHERE removed / prev_rows > 0.01
+UNION ALL SELECT 'added_codes', 'warning', added FROM s WHERE cur_rows > 0 AND added / cur_rows > 0.01
+UNION ALL SELECT 'renamed_codes', 'warning', renamed FROM s WHERE renamed > 100
+UNION ALL SELECT 'redated_codes', 'warning', redated FROM s WHERE redated > 0
+UNION ALL SELECT 'diff_null_code', 'warning', nulls FROM compared WHERE nulls > 0
+UNION ALL SELECT 'diff_repeated_code', 'warning', repeats FROM compared WHERE nulls = 0 AND repeats > 0"""
+
+
+DRIFT_ISSUES = _drift(_cleaned("2026-06-30", "akshare"), _cleaned("2026-06-19", "akshare"))
 
 SYMBOL_LIST = f"""
 SELECT code, CAST(row_number() OVER (ORDER BY code) AS INTEGER) AS rank,
@@ -242,3 +253,18 @@ FROM gaps g"""
 CLEANED_PAGE_MASTER = (
     "WITH " + _QUOTE_ROWS + "\nSELECT request_id, page_no, position, code, name, exchange, list_date FROM ("
     + _flags("SELECT * FROM quote_rows", False, "request_id, page_no, position") + ") f WHERE NOT remove")
+
+
+def _candidate(name: str, rows: str) -> str:
+    issues = _issues(rows, "DATE '2026-06-30'", "", False)
+    return (f"SELECT '{name}' AS candidate, rule, level, n FROM ({issues}) i UNION ALL "
+            f"SELECT '{name}', rule, level, n FROM ({_drift(rows, _cleaned('2026-06-19', 'akshare'))}) d")
+
+
+# The code list has no exchange and no listing date.
+CANDIDATE_ISSUES = f"""
+SELECT 'code_list' AS candidate, 'missing_columns' AS rule, 'error' AS level, 2 AS n
+UNION ALL SELECT 'code_list', 'diff_missing_columns', 'warning', 1
+  WHERE EXISTS (SELECT * FROM ({_cleaned("2026-06-19", "akshare")}) p)
+UNION ALL {_candidate("listings", MASTER_FROM_LISTINGS)}
+UNION ALL {_candidate("quote_pages", MASTER_FROM_PAGES)}"""

@@ -117,6 +117,12 @@ def landing_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                read_table(spark, data_dir, "vendor_bars"))
 
 
+def refresh_window_gaps(spark: SparkSession, data_dir: str, longest: int = ops.LONGEST_GAP) -> DataFrame:
+    """Runs of more than ``longest`` trading days inside a saved history without a bar."""
+    return ops.date_gaps(ops.saved_dates(windows_for(spark, data_dir), read_table(spark, data_dir, "fetch_log"),
+                                         read_table(spark, data_dir, "vendor_bars"), AS_OF), longest)
+
+
 def refreshed_bars_for(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The refreshed store's deduplicated rows, computed with one scan of the vendor rows."""
     return ops.refreshed_bars(read_stored_bars(spark, data_dir),

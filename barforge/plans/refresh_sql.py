@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the refresh and snapshot jobs return."""
 
-from barforge.plans.bars_sql import ALL_FEATURES_SELECT, features_over, scaled_sql
+from barforge.plans.bars_sql import (ALL_FEATURES_SELECT, FEATURE_NAMES, UNSCALED_DATASET, features_over,
+                                     scaled_sql)
 
 _PAD = "CASE WHEN length({c}) < 6 THEN lpad({c}, 6, '0') ELSE {c} END"
 _ISO = ("CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$') "
@@ -192,6 +193,17 @@ PINNED_BARS = f"SELECT * FROM daily_bars WHERE code IN ({_MANIFEST_SYMBOLS})"
 SYMBOLS_WITHOUT_BARS = (f"SELECT symbol AS code FROM ({_MANIFEST_SYMBOLS}) m "
                         "WHERE symbol NOT IN (SELECT code FROM daily_bars)")
 
+WINDOW_GAPS = f"""
+WITH d AS (SELECT DISTINCT w.code, {_vdate("v.trade_day")} AS date
+           FROM ({_windows("2026-06-30", "2026-06-30")}) w JOIN ({_chosen("2026-06-30")}) c ON w.code = c.code
+           JOIN vendor_bars v ON v.fetch_id = c.fetch_id
+           WHERE w.code IN (SELECT code FROM ({REFRESH_STATUSES}) s WHERE status = 'saved')
+             AND {_vdate("v.trade_day")} BETWEEN w.start_date AND w.end_date),
+p AS (SELECT code, lag(date) OVER (PARTITION BY code ORDER BY date) AS last_date, date AS next_date FROM d)
+SELECT code, last_date, next_date, (SELECT count(DISTINCT date) FROM d
+                                    WHERE date > last_date AND date < next_date) AS missing_days
+FROM p WHERE missing_days > 5"""
+
 FETCH_STATUS = """
 SELECT run_date, code, count(*) AS attempts, max(fetched_at) AS last_fetch,
        arg_max_null(error, (fetched_at, fetch_id)) AS last_error,
@@ -219,6 +231,19 @@ REFRESHED_DATASET = scaled_sql(prefix=f"store AS ({refreshed_store()}),", source
 NEW_BAR_FEATURES = ("WITH RECURSIVE store AS (" + refreshed_store() + "), " + features_over("store")
                     + "\nSELECT * FROM (" + ALL_FEATURES_SELECT + ") f WHERE date > DATE '2026-06-19'")
 
+DATASET_CHANGES = f"""
+WITH a AS ({UNSCALED_DATASET}),
+     b AS (WITH RECURSIVE store AS ({refreshed_store()}), {features_over("store")} SELECT * FROM unscaled),
+     pairs AS (""" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(a.{c} AS DOUBLE) AS x, CAST(b.{c} AS DOUBLE) AS y "
+    "FROM a FULL JOIN b ON a.code = b.code AND a.date = b.date"
+    for c in [*FEATURE_NAMES, "future_return", "label"]) + """),
+     flagged AS (SELECT *, abs(x - y) > 0.000001 * greatest(1, abs(x), abs(y)) AS c FROM pairs)
+SELECT column_name, count(x - y) AS compared, count(*) FILTER (WHERE c) AS changed,
+       count(*) FILTER (WHERE x IS NOT NULL AND y IS NULL) AS lost,
+       count(*) FILTER (WHERE x IS NULL AND y IS NOT NULL) AS gained, max(abs(x - y)) FILTER (WHERE c) AS max_change
+FROM flagged GROUP BY column_name"""
+
 UPSERTED_BARS = f"""
 WITH j AS (SELECT v.*, l.fetched_at, {_vdate("v.trade_day")} AS d, {_PAD.format(c="v.code")} AS c
            FROM vendor_bars v JOIN fetch_log l ON v.fetch_id = l.fetch_id),

@@ -26,9 +26,9 @@ FROM names n LEFT JOIN daily d ON n.feature = d.feature GROUP BY n.feature"""
 
 WALK_FORWARD_FOLDS = "WITH RECURSIVE " + _FEATURES + """,
 ahead AS (SELECT code, date, lead(date, 5) OVER (PARTITION BY code ORDER BY date) AS label_date FROM clean),
-numbered AS (SELECT date, row_number() OVER (ORDER BY date) - 1 AS i, count(*) OVER () AS n
+days AS (SELECT date, row_number() OVER (ORDER BY date) - 1 AS i, count(*) OVER () AS n
              FROM (SELECT DISTINCT date FROM complete)),
-spans AS (SELECT k AS fold, min(date) AS first, max(date) AS last FROM numbered, range(1, 6) r(k)
+spans AS (SELECT k AS fold, min(date) AS first, max(date) AS last FROM days, range(1, 6) r(k)
           WHERE i >= n - (6 - k) * (n // 6) AND i < n - (5 - k) * (n // 6) GROUP BY k),
 rows AS (SELECT s.fold, CASE WHEN a.label_date < s.first THEN 'train' ELSE 'test' END AS role, c.*
          FROM complete c JOIN ahead a ON a.code = c.code AND a.date = c.date

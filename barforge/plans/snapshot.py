@@ -14,15 +14,21 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.functions import pad_code, parse_bar_date
-from barforge.plans.refresh import init_bar_store, run_daily_refresh
-from barforge.schema import BAR_COLUMNS, DEFAULT_ADJUST, DEFAULT_FREQUENCY, DEFAULT_PROVIDER
+from barforge.functions.dates import iso
+from barforge.operators.dataset import compare_datasets
+from barforge.plans.dataset import unscaled_from_bars
+from barforge.plans.refresh import init_bar_store, refreshed_bars_for, run_daily_refresh
+from barforge.schema import (BAR_COLUMNS, BAR_VALUES, DEFAULT_ADJUST, DEFAULT_FREQUENCY, DEFAULT_PROVIDER,
+                             FEATURE_COLUMNS, TARGET_COLUMNS)
 from barforge.session import new_run_dir
-from barforge.sources.sinks import STORED_BAR_SCHEMA, read_bar_store
+from barforge.sources.sinks import STORED_BAR_SCHEMA, read_bar_store, table_exists
 from barforge.sources.tables import master_snapshot, read_stored_bars
 
 MANIFEST_COLUMNS = ["snapshot_name", "symbol_count", "symbols", "start_date", "end_date",
@@ -32,6 +38,15 @@ MANIFEST_COLUMNS = ["snapshot_name", "symbol_count", "symbols", "start_date", "e
 class SnapshotError(ValueError):
     """A snapshot is incomplete or lists no symbols."""
 
+
+class Snapshot(NamedTuple):
+    """The tables of one published snapshot."""
+
+    manifest: DataFrame
+    master: DataFrame
+    bars: DataFrame
+
+
 def default_snapshot_name(now: dt.datetime | None = None) -> str:
     """The run timestamp, ``yyyy-mm-ddTHHMMSS``."""
     return (now or dt.datetime.now()).strftime("%Y-%m-%dT%H%M%S")
@@ -135,26 +150,47 @@ def missing_symbols(bars: DataFrame, symbols: DataFrame) -> DataFrame:
             .join(bars.select("code").distinct(), "code", "left_anti"))
 
 
-def read_snapshot(spark: SparkSession, snapshot_dir: str,
-                  requested: Sequence[str] | None = None) -> DataFrame:
-    """A published snapshot's bars, pinned to its manifest symbol list.
+def open_snapshot(spark: SparkSession, snapshot_dir: str) -> Snapshot:
+    """A published snapshot's manifest, master and bars, read where the manifest says.
 
-    Fails when the manifest lists no symbols, and names the manifest symbols
-    that have no bars. Bars lie where the manifest says, seen from its folder,
-    or in ``daily_bars``. The named symbols are bounded by the manifest's list.
+    Paths are seen from the manifest's folder; without one they are ``master`` and ``daily_bars``.
+    Fails when the manifest, the master or the bars are missing, when the manifest lists no symbols, and
+    naming every symbol without bars. These names are bounded by the manifest's list.
     """
     base = current_version_dir(spark, snapshot_dir)
-    man = _read_manifest_at(spark, base)
-    symbols = man.select(F.explode("symbols").alias("symbol"))
-    if symbols.limit(1).count() == 0:
+    try:
+        man = _read_manifest_at(spark, base)
+        row = man.first()
+    except AnalysisException:
+        row = None
+    if row is None:
+        raise SnapshotError(f"snapshot {base} has no manifest")
+    if not row["symbols"]:
         raise SnapshotError(f"snapshot {base} lists no symbols")
-    path = man.first()["daily_bars_path"] or "daily_bars"
-    path = path if path.startswith("/") or "://" in path else f"{base}/{path}"
-    bars = spark.read.schema(STORED_BAR_SCHEMA).parquet(path).select(*BAR_COLUMNS)
+
+    def place(path: str | None, name: str) -> str:
+        path = path or name
+        path = path if path.startswith("/") or "://" in path else f"{base}/{path}"
+        if not table_exists(spark, path):
+            raise SnapshotError(f"snapshot {base} has no {name}: nothing is stored at {path}")
+        return path
+
+    master = spark.read.parquet(place(row["metadata_path"], "master"))
+    bars = spark.read.schema(STORED_BAR_SCHEMA).parquet(place(row["daily_bars_path"], "daily_bars"))
+    symbols = man.select(F.explode("symbols").alias("symbol"))
     missing = [r["code"] for r in missing_symbols(bars, symbols).orderBy("code").collect()]
     if missing:
         raise SnapshotError(f"snapshot {base} has no bars for: {', '.join(missing)}")
-    return pinned_bars(bars, symbols, requested)
+    return Snapshot(man, master, pinned_bars(bars.select(*BAR_COLUMNS), symbols))
+
+
+def read_snapshot(spark: SparkSession, snapshot_dir: str,
+                  requested: Sequence[str] | None = None) -> DataFrame:
+    """The bars of a published snapshot (see :func:`open_snapshot`), or only those of some symbols."""
+    bars = open_snapshot(spark, snapshot_dir).bars
+    if requested is not None:
+        bars = bars.where(F.col("code").isin(*[s.zfill(6) if len(s) < 6 else s for s in requested]))
+    return bars
 
 
 def read_latest_snapshot(spark: SparkSession, snapshots_dir: str,
@@ -227,3 +263,18 @@ def refresh_and_publish(spark: SparkSession, data_dir: str, snapshot_name: str |
     master = master_snapshot(spark, data_dir, AS_OF, DEFAULT_PROVIDER)
     out = publish(spark, master, read_bar_store(spark, store), f"{work}/snapshots", snapshot_name)
     return out.select(*MANIFEST_COLUMNS)
+
+
+def snapshot_dataset_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a refresh changes in each column of the research dataset.
+
+    The stores before and after it are published as snapshots below a fresh run folder, and
+    a dataset is built from each as read back through its manifest.
+    """
+    snapshots = f"{new_run_dir(spark, 'snapshot-diff')}/snapshots"
+    refreshed = refreshed_bars_for(spark, data_dir).select("code", iso(F.col("date")).alias("date"), *BAR_VALUES)
+    stores = {PREVIOUS: read_stored_bars(spark, data_dir), AS_OF: refreshed}
+    for day, bars in stores.items():
+        publish(spark, master_snapshot(spark, data_dir, day, DEFAULT_PROVIDER), bars, snapshots, day)
+    before, after = (unscaled_from_bars(open_snapshot(spark, f"{snapshots}/{day}").bars) for day in stores)
+    return compare_datasets(before, after, FEATURE_COLUMNS + TARGET_COLUMNS)

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from barforge.functions import exchange_of, pad_code, parse_quote_list_date
 from barforge.functions.dates import iso, strip_edges
 
-# Parsing stops after a first JSON value. Inside brackets the text must be a list of
-# exactly that one value, so anything after it is noticed.
+# Parsing stops after a first JSON value. So the text is put into a list before an end
+# mark, which is the second element only if the text is exactly one value.
+END_MARK = "end of page"
+# A page whose total is beyond this is damaged: its request can't have so many shares.
+MAX_TOTAL = 10_000_000
 # The text between the first '(' and the last ')'.
 CALLBACK_JSON = r"(?s)^[^(]*\((.*)\)[^)]*$"
 DIFF_TYPE = "array<struct<f12:string,f14:string,f26:string>>"
@@ -24,9 +27,12 @@ DIFF_TYPE = "array<struct<f12:string,f14:string,f26:string>>"
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``parsed`` (valid JSON found), ``total`` and the ``diff`` rows."""
-    listed = F.try_parse_json(F.concat(F.lit("["), F.regexp_extract("body", CALLBACK_JSON, 1), F.lit("]")))
-    first, second = (F.try_variant_get("_list", f"$[{i}]", "variant") for i in (0, 1))
-    return (pages.withColumn("_list", listed).withColumn("_v", F.when(second.isNull(), first))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.regexp_extract("body", CALLBACK_JSON, 1),
+                                       F.lit(f',"{END_MARK}"]')))
+    whole = F.try_variant_get("_list", "$[1]", "string") == END_MARK
+    first = F.try_variant_get("_list", "$[0]", "variant")
+    total = F.coalesce(F.try_variant_get(first, "$.data.total", "double"), F.lit(0.0))
+    return (pages.withColumn("_list", listed).withColumn("_v", F.when(whole & (total <= MAX_TOTAL), first))
             .select("page_id", "request_id", "page_no", "page_size", "fetched_at",
                     F.col("_v").isNotNull().alias("parsed"),
                     F.try_variant_get("_v", "$.data.total", "bigint").alias("total"),
@@ -34,7 +40,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def malformed_pages(pages: DataFrame) -> DataFrame:
-    """Landed rows whose body is not callback-wrapped JSON (the quarantine)."""
+    """Landed rows whose body is not callback-wrapped JSON or has an impossible total (the quarantine)."""
     parsed = parse_pages(pages).select("page_id", "parsed")
     return pages.join(parsed.where(~F.col("parsed")), "page_id", "left_semi")
 

@@ -62,6 +62,9 @@ CASES = [
     ("quote_missing_pages", master.quote_missing_pages, master_sql.MISSING_PAGES, None),
     ("master_refresh_and_clean", master.master_refresh_and_clean, master_sql.CLEANED_PAGE_MASTER, None),
     ("bar_cleaning_report", bars.bar_cleaning_report, bars_sql.CLEANING_REPORT, None),
+    ("refresh_window_gaps", refresh.refresh_window_gaps, refresh_sql.WINDOW_GAPS, None),
+    ("snapshot_dataset_diff", snapshot.snapshot_dataset_diff, refresh_sql.DATASET_CHANGES, None),
+    ("master_candidate_gate", master.master_candidate_gate, master_sql.CANDIDATE_ISSUES, None),
     ("cross_section_ranks", research.cross_section_ranks, research_sql.RANKS_WITHIN_DAYS, None),
     ("factor_ic_report", research.factor_ic_report, research_sql.PREDICTIVE_POWER, None),
     ("walk_forward_dataset", research.walk_forward_dataset, research_sql.WALK_FORWARD_FOLDS, None),

@@ -77,16 +77,56 @@ def test_cleanup_without_a_judged_column_changes_nothing(spark):
 def test_drift_without_a_compared_column_is_one_warning(spark):
     df = spark.createDataFrame(BASE, SCHEMA)
     got = [tuple(r) for r in rules.drift_issues(df, df.drop("name")).collect()]
-    assert got == [("diff_skipped", "warning", 1)]
+    assert got == [("diff_missing_columns", "warning", 1)]
+    strict = sorted(tuple(r) for r in rules.drift_issues(df.drop("code"), df, strict=True).collect())
+    assert strict == [("diff_missing_columns", "warning", 1), ("strict_diff_missing_columns", "error", 1)]
+    assert rules.drift_issues(df.drop("name"), df.limit(0), strict=True).count() == 0
+
+
+def test_drift_with_null_codes_says_nothing_of_repeated_ones(spark):
+    df = spark.createDataFrame(BASE, SCHEMA)
+    odd = spark.createDataFrame(BASE + BASE[:1] + [(9, None, "Nobody", "SH", None)] * 2, SCHEMA)
+    assert [tuple(r) for r in rules.drift_issues(odd, df).collect()] == [("diff_null_code", "warning", 2)]
+
+
+def test_candidate_gate_keeps_the_master_whose_candidate_has_an_error(spark, tmp_path, monkeypatch):
+    from barforge.plans.master import run_candidate_gate
+    from barforge.sources.sinks import read_master, write_master
+
+    judge = rules.validation_issues
+    monkeypatch.setattr(rules, "validation_issues", lambda m, day: judge(m, day, min_rows=0))
+    home, audit = str(tmp_path / "masters"), str(tmp_path / "audit")
+    stored = spark.createDataFrame(BASE, SCHEMA)
+    for provider in ("good", "bad", "short"):
+        write_master(stored.limit(1), home, provider)
+    bad = spark.createDataFrame(BASE + [(4, "60181", "Short Code", "SH", None)], SCHEMA)
+    issues = run_candidate_gate(spark, {"good": stored.drop("line_no"), "bad": bad, "short": stored.drop("exchange")},
+                                stored, home, audit, AS_OF)
+    assert {r["candidate"] for r in issues.where("level = 'error'").collect()} == {"bad", "short"}
+    assert {p: read_master(spark, home, p).count() for p in ("good", "bad", "short")} == {"good": 3, "bad": 1, "short": 1}
+    assert spark.read.parquet(audit).count() == issues.count()
+
+
+def test_repeated_codes_of_a_stored_listing_master_keep_the_earliest_date(spark, tmp_path):
+    from barforge.plans.master import run_master_clean
+    from barforge.sources.sinks import read_master, write_master
+
+    home = str(tmp_path / "masters")
+    rows = [("601816", "Lake Power", "SH", day) for day in ("2020-03-01", "2020-01-16", "2020-02-01")]
+    write_master(spark.createDataFrame(rows, "code string, name string, exchange string, list_date string"), home, "x")
+    run_master_clean(spark, home, "x", AS_OF)
+    assert [r["list_date"] for r in read_master(spark, home, "x").collect()] == ["2020-01-16"]
 
 
 def test_text_after_the_json_value_is_quarantined(spark):
     bodies = ['cb({"data":{"total":1,"diff":[]}});', 'cb({"data":null} junk);', 'cb({"a":1}{"b":2});',
-              'cb({"a":1},{"b":2});', "cb();", 'cb({"a":);']
+              'cb({"a":1},{"b":2});', "cb();", 'cb({"a":);', 'cb({"a":1}]);', 'cb({"a":1}] junk [1);', 'cb({"a":1}]});',
+              'cb({"data":{"total":999999999999999,"diff":[]}});']
     pages = spark.createDataFrame([(i, 1, i, 100, b) for i, b in enumerate(bodies)],
                                   "page_id long, request_id long, page_no int, page_size int, body string")
     pages = pages.withColumn("fetched_at", F.current_timestamp())
-    assert sorted(r["page_id"] for r in quote_pages.malformed_pages(pages).collect()) == [1, 2, 3, 4, 5]
+    assert sorted(r["page_id"] for r in quote_pages.malformed_pages(pages).collect()) == [*range(1, 10)]
+    assert quote_pages.missing_pages(pages).count() == 1 and quote_pages.master_rows(pages).count() == 0
 
 
 def test_strict_cleanup_drops_missing_dates(spark):
@@ -125,7 +165,7 @@ def test_drift_skips_repeated_previous_codes_and_empty_previous(spark):
     cur = spark.createDataFrame(BASE, SCHEMA)
     prev = spark.createDataFrame(BASE + [(4, *BASE[0][1:])], SCHEMA)
     got = [(r["rule"], r["level"]) for r in rules.drift_issues(cur, prev).collect()]
-    assert got == [("diff_skipped", "warning")]
+    assert got == [("diff_repeated_code", "warning")]
     empty = spark.createDataFrame([], SCHEMA)
     assert rules.drift_issues(cur, empty).count() == 0
 

@@ -34,8 +34,8 @@ def test_day_ranks(spark, days):
 
 
 def test_rank_correlations(spark, days):
-    frame = spark.createDataFrame(days.astype({"future": object}).where(days.notna(), None),
-                                  "date date, code string, a double, b double, future double")
+    rows = [[None if pd.isna(v) else v for v in row] for row in days.itertuples(index=False)]
+    frame = spark.createDataFrame(rows, "date date, code string, a double, b double, future double")
     flipped = frame.selectExpr("date", "code", "a", "b", "-a as c", "future")
     got = {r["feature"]: r for r in summarise_correlations(
         rank_correlations(flipped, ["a", "b", "c"], "future"), ["a", "b", "c"]).collect()}

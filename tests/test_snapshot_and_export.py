@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -36,6 +37,36 @@ def test_publish_writes_manifest_last_and_moves_latest(spark, tmp_path):
     assert read_snapshot(spark, f"{root}/s2", ["1"]).count() == 3
 
 
+def test_reading_a_snapshot_needs_its_master_and_manifest(spark, tmp_path):
+    from barforge.plans.snapshot import current_version_dir, open_snapshot
+
+    root = str(tmp_path / "snapshots")
+    bars = spark.createDataFrame([("000001", "2024-01-02", *[1.0] * 10)], BAR_SCHEMA)
+    master = spark.createDataFrame([("000001", "Test Bank")], "code string, name string")
+    publish(spark, master, bars, root, "whole")
+    assert [tuple(r) for r in open_snapshot(spark, f"{root}/whole").master.collect()] == [("000001", "Test Bank")]
+    for name, lost in (("one", "master"), ("two", "daily_bars"), ("three", "manifest")):
+        publish(spark, master, bars, root, name)
+        base = current_version_dir(spark, f"{root}/{name}")
+        (tmp_path / "lost").mkdir(exist_ok=True)
+        Path(base, lost).rename(tmp_path / "lost" / name)
+        with pytest.raises(SnapshotError, match=lost):
+            read_snapshot(spark, f"{root}/{name}")
+    publish(spark, master, bars, root, "elsewhere", source={"metadata_path": str(tmp_path / "lost" / "one")})
+    assert open_snapshot(spark, f"{root}/elsewhere").master.count() == 1
+
+
+def test_comparing_datasets(spark):
+    from barforge.operators.dataset import compare_datasets
+
+    kind = "code string, date string, x double, y double"
+    a = spark.createDataFrame([("1", "a", 1.0, None), ("1", "b", 2.0, 5.0), ("2", "a", 3e6, 1.0)], kind)
+    b = spark.createDataFrame([("1", "a", 1.0000001, 1.0), ("1", "b", 2.5, None), ("3", "a", 1.0, 1.0)], kind)
+    got = {r["column_name"]: tuple(r)[1:] for r in compare_datasets(a, b, ["x", "y"]).collect()}
+    assert got == {"x": (2, 1, 1, 1, 0.5), "y": (0, 0, 2, 2, None)}
+    assert [tuple(r) for r in compare_datasets(a, a, ["x"]).collect()] == [("x", 3, 0, 0, 0, None)]
+
+
 def test_reading_a_snapshot_fails_on_missing_or_empty_symbols(spark, tmp_path):
     from barforge.plans.snapshot import current_version_dir
 
