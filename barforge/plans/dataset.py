@@ -138,10 +138,15 @@ def yield_report(raw: DataFrame, dataset: DataFrame) -> DataFrame:
         .otherwise("ok").alias("status"))
 
 
+def complete_rows_of(raw: DataFrame) -> DataFrame:
+    """The dataset's rows before scaling, which neither adds nor drops any."""
+    return ds.complete_rows(unscaled_from_bars(raw))
+
+
 def dataset_yield_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: cleaned bars, research rows and why a symbol yields none."""
     raw = read_stored_bars(spark, data_dir)
-    return yield_report(raw, dataset_from_bars(raw))
+    return yield_report(raw, complete_rows_of(raw))
 
 
 def symbol_code(symbol: str) -> str:
@@ -188,5 +193,5 @@ def run_factor_dataset_symbol(spark: SparkSession, raw_bars: DataFrame, symbol:
     if report[0]["status"] != "ok":
         raise ValueError(f"symbol {code}: {report[0]['status']} ({report[0]['bars']} bars)")
     dataset = dataset_from_bars(mine).select(*DATASET_COLUMNS)
-    write_dataset(dataset, output_dir)
+    write_dataset(dataset, output_dir, mine.select("code"))
     return dataset

@@ -1,6 +1,6 @@
 """Sinks: the bar store, research datasets, masters and audit logs.
 
-Per-symbol replacement uses Spark's dynamic partition overwrite: only the
+The bar store's per-symbol replacement uses Spark's dynamic partition overwrite: only the
 ``code=`` partitions present in the written data are replaced, atomically at
 job commit, so a rerun after a stop rewrites the same partitions and never
 duplicates them. Writes are range-partitioned on ``(code, date)`` so that a
@@ -25,15 +25,11 @@ STORED_BAR_SCHEMA = T.StructType(
     + [T.StructField("code", T.StringType())])
 
 
-def _per_code_overwrite(df: DataFrame, path: str, sort_cols: list[str]) -> None:
-    (df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("code").parquet(path))
-
-
 def write_bar_store(bars: DataFrame, store_dir: str) -> None:
     """Replace the stored history of exactly the symbols present in ``bars``."""
-    _per_code_overwrite(bars.select(*BAR_COLUMNS), store_dir, ["code", "date"])
+    (bars.select(*BAR_COLUMNS).repartitionByRange("code", "date").sortWithinPartitions("code", "date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("code").parquet(store_dir))
 
 
 def read_bar_store(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -51,23 +47,37 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_dataset(dataset: DataFrame, output_dir: str, processed: DataFrame | None = None) -> None:
-    """Write a research dataset partitioned by code, replacing those codes' output.
+    """Store a research dataset partitioned by code, replacing the output of the codes it covers.
 
-    ``processed`` (code) names all codes of the run. If one without rows has earlier
-    output, a single row with a null date takes its place; :func:`read_dataset` leaves it out.
+    ``processed`` (code) names all codes of the run, also those without rows; by default the
+    dataset's own. The result is a new version folder, into which other codes' earlier rows are
+    copied: a plain Parquet reader of that folder sees exactly the current rows.
     """
-    if processed is not None and table_exists(dataset.sparkSession, output_dir):
-        earlier = read_dataset(dataset.sparkSession, output_dir, dataset.schema).select("code").distinct()
-        without = (processed.select("code").distinct().join(earlier, "code", "left_semi")
-                   .join(dataset.select("code").distinct(), "code", "left_anti").checkpoint())
-        dataset = dataset.unionByName(without, allowMissingColumns=True)
-    _per_code_overwrite(dataset, output_dir, ["code", "date"])
+    spark, home = dataset.sparkSession, output_dir.rstrip("/")
+    if table_exists(spark, f"{home}/versions"):
+        covered = (dataset if processed is None else processed).select("code").distinct()
+        dataset = dataset.unionByName(read_dataset(spark, home, dataset.schema).join(covered, "code", "left_anti"))
+    version = f"v-{uuid.uuid4().hex}"
+    (dataset.repartitionByRange("code", "date").sortWithinPartitions("code", "date")
+     .write.partitionBy("code").parquet(f"{home}/{version}"))
+    _list_version(spark, home, version)
 
 
 def read_dataset(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
-    """Read a dataset written by :func:`write_dataset` with its declared schema."""
+    """Read the newest version of a dataset written by :func:`write_dataset` with its declared schema."""
     ordered = [f.name for f in schema.fields]
-    return spark.read.schema(schema).parquet(output_dir).where("date is not null").select(*ordered)
+    return spark.read.schema(schema).parquet(_newest_version(spark, output_dir.rstrip("/"))).select(*ordered)
+
+
+def _list_version(spark: SparkSession, home: str, version: str) -> None:
+    """Make a version that is written in full the one that readers take."""
+    (spark.createDataFrame([(version, dt.datetime.now())], "version string, stored_at timestamp")
+     .coalesce(1).write.mode("append").parquet(f"{home}/versions"))
+
+
+def _newest_version(spark: SparkSession, home: str) -> str:
+    newest = spark.read.parquet(f"{home}/versions").orderBy(F.desc("stored_at"), F.desc("version")).first()
+    return f"{home}/{newest['version']}"
 
 
 def append_audit(report: DataFrame, audit_dir: str, run_time: dt.datetime | None = None) -> dt.datetime:
@@ -86,12 +96,9 @@ def write_master(master: DataFrame, master_dir: str, provider: str) -> None:
     spark, home = master.sparkSession, f"{master_dir.rstrip('/')}/{provider}"
     version = f"v-{uuid.uuid4().hex}"
     master.orderBy("code").write.parquet(f"{home}/{version}")
-    (spark.createDataFrame([(version, dt.datetime.now())], "version string, stored_at timestamp")
-     .coalesce(1).write.mode("append").parquet(f"{home}/versions"))
+    _list_version(spark, home, version)
 
 
 def read_master(spark: SparkSession, master_dir: str, provider: str) -> DataFrame:
     """The newest version of one provider's stored master."""
-    home = f"{master_dir.rstrip('/')}/{provider}"
-    newest = spark.read.parquet(f"{home}/versions").orderBy(F.desc("stored_at"), F.desc("version")).first()
-    return spark.read.parquet(f"{home}/{newest['version']}")
+    return spark.read.parquet(_newest_version(spark, f"{master_dir.rstrip('/')}/{provider}"))

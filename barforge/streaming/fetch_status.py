@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barforge.streaming.merge import read_merged, write_changes
+from barforge.streaming.merge import COMPACT_EVERY, compact, read_merged, write_changes
 
 FETCH_LOG_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()), T.StructField("code", T.StringType()),
@@ -32,12 +32,23 @@ def status_aggregate(log: DataFrame) -> DataFrame:
         F.max(F.col("error").isNull()).alias("ever_succeeded"))
 
 
-def start(spark: SparkSession, source_path: str, work_dir: str, available_now: bool = True):
+KEYS = ["run_date", "code"]
+
+
+def compact_status(spark: SparkSession, work_dir: str, before_batch: int | None = None) -> None:
+    """Merge the parts of the status table (see :func:`merge.compact`)."""
+    compact(spark, f"{work_dir}/status", KEYS, -F.col("_batch"), before_batch)
+
+
+def start(spark: SparkSession, source_path: str, work_dir: str, available_now: bool = True,
+          compact_every: int = COMPACT_EVERY):
     """Start the status stream; updated groups replace their rows in ``work_dir/status``."""
     table = f"{work_dir}/status"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # A group's new aggregate always supersedes the stored one.
+        if batch_id and batch_id % compact_every == 0:
+            compact_status(spark, work_dir, batch_id)
         write_changes(batch.select(*STATUS_COLUMNS, F.lit(batch_id).alias("_batch")), table, batch_id)
 
     stream = spark.readStream.schema(FETCH_LOG_SCHEMA).parquet(source_path)
@@ -49,5 +60,5 @@ def start(spark: SparkSession, source_path: str, work_dir: str, available_now: b
 
 def read_status(spark: SparkSession, work_dir: str) -> DataFrame:
     """The newest status of every (run_date, code)."""
-    return (read_merged(spark, f"{work_dir}/status", ["run_date", "code"], -F.col("_batch"))
+    return (read_merged(spark, f"{work_dir}/status", KEYS, -F.col("_batch"))
             .select(*STATUS_COLUMNS))

@@ -23,13 +23,14 @@ from barforge.functions import pad_code, parse_decimal, parse_vendor_date
 from barforge.schema import BAR_VALUES, VENDOR_FIELDS
 from barforge.functions.times import wall_micros
 from barforge.sources.sinks import table_exists
-from barforge.streaming.merge import least_per_key, read_merged, write_changes
+from barforge.streaming.merge import COMPACT_EVERY, compact, least_per_key, read_merged, write_changes
 
 VENDOR_SCHEMA = T.StructType(
     [T.StructField("fetch_id", T.LongType()), T.StructField("code", T.StringType()),
      T.StructField("trade_day", T.StringType())]
     + [T.StructField(c, T.StringType()) for c in VENDOR_FIELDS.values()])
 
+KEYS = ["code", "date"]
 STORE_COLUMNS = ["code", "date", *BAR_VALUES, "fetch_id"]
 
 
@@ -71,20 +72,30 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fetch_log
     rows = batch.unionByName(held_back(spark, pending_dir, batch_id - 1))
     # Read once, so that no request can be logged between the two writes.
     log = spark.read.parquet(fetch_log_path).select("fetch_id", "fetched_at").checkpoint()
-    bars = least_per_key(_candidates(rows.join(log, "fetch_id")), ["code", "date"], _rank())
+    bars = least_per_key(_candidates(rows.join(log, "fetch_id")), KEYS, _rank())
     write_changes(bars, store_dir, batch_id)
     write_changes(rows.join(log, "fetch_id", "left_anti"), pending_dir, batch_id)
 
 
+def compact_store(spark: SparkSession, work_dir: str, before_batch: int | None = None) -> None:
+    """Merge the parts of the bar store (see :func:`merge.compact`)."""
+    compact(spark, f"{work_dir}/store", KEYS, _rank(), before_batch)
+
+
 def start(spark: SparkSession, source_path: str, fetch_log_path: str, work_dir: str,
-          available_now: bool = True):
+          available_now: bool = True, compact_every: int = COMPACT_EVERY):
     """Start the upsert stream; progress lives in ``work_dir/checkpoint``."""
     store_dir = f"{work_dir}/store"
     pending_dir = f"{work_dir}/pending"
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % compact_every == 0:
+            compact_store(spark, work_dir, batch_id)
+        upsert_batch(spark, batch, batch_id, fetch_log_path, store_dir, pending_dir)
+
     stream = spark.readStream.schema(VENDOR_SCHEMA).parquet(source_path)
     writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: upsert_batch(spark, df, bid, fetch_log_path,
-                                                         store_dir, pending_dir))
+              .foreachBatch(upsert)
               .option("checkpointLocation", f"{work_dir}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -92,4 +103,9 @@ def start(spark: SparkSession, source_path: str, fetch_log_path: str, work_dir:
 
 def read_store(spark: SparkSession, work_dir: str) -> DataFrame:
     """The current bar store kept by the stream, in its published columns."""
-    return read_merged(spark, f"{work_dir}/store", ["code", "date"], _rank()).select(*STORE_COLUMNS)
+    return read_stamped(spark, work_dir).select(*STORE_COLUMNS)
+
+
+def read_stamped(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The current bar store with the fetch time of each bar's response."""
+    return read_merged(spark, f"{work_dir}/store", KEYS, _rank()).select(*STORE_COLUMNS, "fetched_at")

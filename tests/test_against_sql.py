@@ -1,7 +1,7 @@
 import pytest
 
 from barforge.plans import (bars, bars_sql, dataset, factors, master, master_sql, refresh, refresh_sql,
-                            research, research_sql, snapshot, streams)
+                            research, research_sql, snapshot, streams, streams_sql)
 from tests.sqlcheck import compare, duck
 
 CASES = [
@@ -62,6 +62,7 @@ CASES = [
     ("quote_missing_pages", master.quote_missing_pages, master_sql.MISSING_PAGES, None),
     ("master_refresh_and_clean", master.master_refresh_and_clean, master_sql.CLEANED_PAGE_MASTER, None),
     ("bar_cleaning_report", bars.bar_cleaning_report, bars_sql.CLEANING_REPORT, None),
+    ("stream_store_compaction", streams.stream_store_compaction, streams_sql.STORED_AGES, None),
     ("refresh_window_gaps", refresh.refresh_window_gaps, refresh_sql.WINDOW_GAPS, None),
     ("snapshot_dataset_diff", snapshot.snapshot_dataset_diff, refresh_sql.DATASET_CHANGES, None),
     ("master_candidate_gate", master.master_candidate_gate, master_sql.CANDIDATE_ISSUES, None),

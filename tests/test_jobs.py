@@ -4,6 +4,7 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barforge.plans.dataset import run_factor_dataset, run_factor_dataset_symbol
 from barforge.plans.master import (MasterValidationError, run_master_clean,
@@ -34,7 +35,7 @@ def test_factor_dataset_job_writes_per_code_and_reruns_cleanly(spark, tmp_path):
     for _ in range(2):
         report = {r["code"]: r["status"] for r in run_factor_dataset(spark, raw, out, audit).collect()}
     assert report == {"000001": "ok", "000002": "too_short", "000003": "rejected"}
-    written = spark.read.parquet(out)
+    written = read_dataset(spark, out, StructType.fromDDL(DATASET))
     assert written.count() == 60 - 38
     assert set(written.columns) == set(DATASET_COLUMNS)
     rejected = spark.read.parquet(f"{audit}/cleaning").where(F.col("code") == "000003").first()
@@ -134,6 +135,10 @@ def test_master_whose_every_row_goes_is_stored_empty(spark, tmp_path):
     assert read_master(spark, store, "akshare").count() == 0
 
 
+DATASET = ", ".join(f"{c} {({'date': 'date', 'code': 'string', 'label': 'bigint'}).get(c, 'double')}"
+                    for c in DATASET_COLUMNS)
+
+
 def test_symbol_that_no_longer_yields_rows_loses_its_earlier_output(spark, tmp_path):
     out = str(tmp_path / "dataset")
     other = series(spark, "000002", 60)
@@ -142,5 +147,5 @@ def test_symbol_that_no_longer_yields_rows_loses_its_earlier_output(spark, tmp_p
     for _ in range(2):
         report = {r["code"]: r["status"] for r in run_factor_dataset(spark, shorter, out).collect()}
         assert report == {"000001": "too_short", "000002": "ok"}
-        left = read_dataset(spark, out, spark.read.parquet(out).schema).select("code").distinct().collect()
-        assert [int(r["code"]) for r in left] == [2]
+        left = read_dataset(spark, out, StructType.fromDDL(DATASET)).select("code").distinct().collect()
+        assert [r["code"] for r in left] == ["000002"]

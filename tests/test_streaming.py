@@ -129,3 +129,50 @@ def test_a_batch_that_fails_at_a_write_loses_nothing(spark, tmp_path, monkeypatc
     upsert(second, 1)
     assert stored() == [("2026-06-25", 5.0), ("2026-06-26", 6.0)]
     assert [r["fetch_id"] for r in vendor_upsert.held_back(spark, pending, 1).collect()] == [3]
+
+
+def test_compaction_changes_no_row_and_bounds_the_parts_read(spark, tmp_path, monkeypatch):
+    from barforge.streaming import merge
+
+    table, expected = str(tmp_path / "table"), {}
+
+    def stored():
+        rows = merge.read_merged(spark, table, ["k"], -F.col("v")).collect()
+        return {r["k"]: r["v"] for r in rows}
+
+    def add(batch_id, rows):
+        merge.write_changes(spark.createDataFrame(rows, "k long, v long"), table, batch_id)
+        expected.update({k: max(v, expected.get(k, v)) for k, v in rows})
+
+    for n in range(6):
+        if n and n % 2 == 0:
+            merge.compact(spark, table, ["k"], -F.col("v"), before_batch=n)
+        add(n, [(n % 3, n), (n, 10 - n)])
+        assert stored() == expected
+        assert len(merge.current_parts(spark, table)[1]) <= 3
+    # A replay of the last batch may bring more rows; they must count although earlier batches are merged.
+    add(5, [(2, 5), (5, 5), (77, 1)])
+    assert stored() == expected
+    # A stop between the merged part and its commit leaves everything as it was.
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark), "range", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            merge.compact(spark, table, ["k"], -F.col("v"))
+    assert stored() == expected and len(merge.current_parts(spark, table)[1]) > 1
+    for _ in range(2):
+        merge.compact(spark, table, ["k"], -F.col("v"))
+        assert stored() == expected and len(merge.current_parts(spark, table)[1]) == 1
+    add(6, [(77, 9)])
+    assert stored() == expected
+
+
+def test_streams_go_on_after_compactions(spark, tmp_path):
+    landing, work = str(tmp_path / "log"), str(tmp_path / "work")
+    t = dt.datetime(2026, 6, 30, 9, 0)
+    for n in range(4):
+        land(spark, [(n, "000001", dt.date(2026, 6, 30), t + dt.timedelta(hours=n), "boom" if n < 3 else None)],
+             LOG_SCHEMA, landing)
+        run(fetch_status.start(spark, landing, work, compact_every=1))
+        fetch_status.compact_status(spark, work)
+    row = fetch_status.read_status(spark, work).collect()
+    assert [(r["attempts"], r["last_error"], r["ever_succeeded"]) for r in row] == [(4, None, True)]
