@@ -26,6 +26,7 @@ from barforge.sources.vendor import row_problem
 HISTORY_YEARS = 5
 TOLERANCE_DAYS = 7
 LONGEST_GAP = 5
+SAME_PRICE = 0.000001
 EMPTY_REASON = "daily bars are empty"
 
 
@@ -245,6 +246,20 @@ def date_gaps(dates: DataFrame, longest: int = LONGEST_GAP) -> DataFrame:
     return numbered.where(F.col("missing_days") > longest)
 
 
+def readjustment_factors(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per code, the factor that carries its old prices to those of a refresh.
+
+    Both sides have one row per (code, date); days count where both closes are above 0. The
+    factor is the median of new over old closes, so single corrected bars don't move it.
+    """
+    pairs = (before.where("close > 0").select("code", "date", F.col("close").alias("_old"))
+             .join(after.where("close > 0").select("code", "date", "close"), ["code", "date"]))
+    return pairs.groupBy("code").agg(
+        F.count(F.lit(1)).alias("matched_days"),
+        F.count_if(F.abs(F.col("close") - F.col("_old")) > SAME_PRICE).alias("changed_days"),
+        F.median(F.col("close") / F.col("_old")).alias("factor"))
+
+
 def refresh_report(statuses: DataFrame) -> DataFrame:
     """One row: counts per status, sorted skipped and failed codes and their reasons.
 

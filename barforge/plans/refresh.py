@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge.operators import refresh as ops
-from barforge.operators.bars import keep_valid
+from barforge.operators.bars import dedup_bars, keep_valid
 from barforge.operators.dataset import add_factors
 from barforge.plans.dataset import dataset_from_clean, run_factor_dataset
 from barforge.schema import DATASET_COLUMNS, FEATURE_COLUMNS
@@ -131,6 +131,19 @@ def refreshed_bars_for(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -
                               read_table(spark, data_dir, "vendor_bars"), as_of)
 
 
+def price_readjustments(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """How a refresh re-bases each saved symbol's stored, forward-adjusted prices."""
+    return ops.readjustment_factors(dedup_bars(read_stored_bars(spark, data_dir)),
+                                    refreshed_bars_for(spark, data_dir, as_of).where("saved"))
+
+
+def run_price_readjustments(spark: SparkSession, data_dir: str, factors_dir: str, as_of: str = AS_OF) -> None:
+    """Store the factors of a refresh under its run date; a rerun replaces them."""
+    (price_readjustments(spark, data_dir, as_of).withColumn("run_date", F.lit(as_of).cast("date"))
+     .coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").parquet(factors_dir))
+
+
 def daily_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled research dataset rebuilt from the refreshed bar store."""
     return dataset_from_clean(keep_valid(refreshed_bars_for(spark, data_dir))).select(*DATASET_COLUMNS)

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the refresh and snapshot jobs return."""
 
-from barforge.plans.bars_sql import (ALL_FEATURES_SELECT, FEATURE_NAMES, UNSCALED_DATASET, features_over,
+from barforge.plans.bars_sql import (ALL_FEATURES_SELECT, DEDUPED_BARS, FEATURE_NAMES, UNSCALED_DATASET, features_over,
                                      scaled_sql)
 
 _PAD = "CASE WHEN length({c}) < 6 THEN lpad({c}, 6, '0') ELSE {c} END"
@@ -204,6 +204,20 @@ SELECT code, last_date, next_date, (SELECT count(DISTINCT date) FROM d
                                     WHERE date > last_date AND date < next_date) AS missing_days
 FROM p WHERE missing_days > 5"""
 
+READJUSTMENTS = f"""
+WITH {DEDUPED_BARS.replace("deduped AS", "old AS")},
+fresh AS (SELECT code, date, arg_min(close, (close, volume)) AS close FROM (
+            SELECT w.code, {_vdate("v.trade_day")} AS date, {_num("v.px_close")} AS close, {_num("v.vol")} AS volume
+            FROM ({_windows("2026-06-30", "2026-06-30")}) w JOIN ({_chosen("2026-06-30")}) c ON w.code = c.code
+            JOIN vendor_bars v ON v.fetch_id = c.fetch_id
+            WHERE w.code IN (SELECT code FROM ({REFRESH_STATUSES}) s WHERE status = 'saved')
+              AND {_vdate("v.trade_day")} BETWEEN w.start_date AND w.end_date) r
+          GROUP BY code, date HAVING count(close) = count(*))
+SELECT o.code, count(*) AS matched_days, count(*) FILTER (WHERE abs(f.close - o.close) > 0.000001) AS changed_days,
+       median(f.close / o.close) AS factor
+FROM old o JOIN fresh f ON o.code = f.code AND o.date = f.date
+WHERE o.close > 0 AND f.close > 0 GROUP BY o.code"""
+
 FETCH_STATUS = """
 SELECT run_date, code, count(*) AS attempts, max(fetched_at) AS last_fetch,
        arg_max_null(error, (fetched_at, fetch_id)) AS last_error,

@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barforge.operators.classifier import score_rows, train_up_model
 from barforge.operators.cross_section import day_ranks, rank_correlations, summarise_correlations
 from barforge.operators.dataset import complete_rows
 from barforge.operators.finish import robust_scale_frame
@@ -80,6 +81,17 @@ def walk_forward_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return walk_forward(read_stored_bars(spark, data_dir))
 
 
+def label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out rows of the last fold with the chance of a rise, from a model of that fold's train rows."""
+    last = walk_forward(read_stored_bars(spark, data_dir)).where(F.col("fold") == FOLDS).checkpoint()
+    train, test = (last.where(F.col("role") == role).drop("fold", "role") for role in ("train", "test"))
+    if train.select("label").distinct().count() < 2:  # nothing to tell apart
+        share = train.agg(F.avg("label")).first()[0]
+        return test.select("date", "code", "future_return", "label", F.lit(share).cast("double").alias("up_probability"),
+                           F.lit(share).cast("long").alias("predicted"))
+    return score_rows(train_up_model(train), test)
+
+
 def run_walk_forward(spark: SparkSession, raw_bars: DataFrame, output_dir: str) -> None:
     """Write the folds to a new folder, a subfolder for each fold's train and test rows."""
     (walk_forward(raw_bars).repartition("fold", "role", "code").sortWithinPartitions("fold", "role", "code", "date")

@@ -63,6 +63,7 @@ CASES = [
     ("master_refresh_and_clean", master.master_refresh_and_clean, master_sql.CLEANED_PAGE_MASTER, None),
     ("bar_cleaning_report", bars.bar_cleaning_report, bars_sql.CLEANING_REPORT, None),
     ("stream_store_compaction", streams.stream_store_compaction, streams_sql.STORED_AGES, None),
+    ("price_readjustments", refresh.price_readjustments, refresh_sql.READJUSTMENTS, None),
     ("refresh_window_gaps", refresh.refresh_window_gaps, refresh_sql.WINDOW_GAPS, None),
     ("snapshot_dataset_diff", snapshot.snapshot_dataset_diff, refresh_sql.DATASET_CHANGES, None),
     ("master_candidate_gate", master.master_candidate_gate, master_sql.CANDIDATE_ISSUES, None),

@@ -182,3 +182,25 @@ def test_single_scan_store_equals_deduplicated_union(spark, data_root):
     cols = union.columns
     assert sorted(map(tuple, union.select(*cols).collect()), key=repr) == \
         sorted(map(tuple, single.select(*cols).collect()), key=repr)
+
+
+def test_readjustment_factor_is_a_median_of_positive_closes(spark):
+    from barforge.operators.refresh import readjustment_factors
+
+    kind = "code string, date string, close double"
+    old = spark.createDataFrame([("1", str(d), 10.0) for d in range(5)] + [("2", "0", 4.0), ("2", "1", 0.0), ("3", "0", None)], kind)
+    new = spark.createDataFrame([("1", str(d), 10.0 if d else 11.0) for d in range(6)]
+                                + [("2", "0", 2.0), ("2", "1", 2.0), ("3", "0", 1.0), ("4", "0", 1.0)], kind)
+    got = {r["code"]: tuple(r)[1:] for r in readjustment_factors(old, new).collect()}
+    assert got == {"1": (5, 1, 1.0), "2": (1, 1, 0.5)}
+
+
+def test_readjustments_are_stored_once_per_run(spark, data_root, tmp_path):
+    from barforge.plans.refresh import price_readjustments, run_price_readjustments
+
+    path, out = f"{data_root}/sf0.001", str(tmp_path / "factors")
+    for day in ("2026-06-19", "2026-06-30", "2026-06-30"):
+        run_price_readjustments(spark, path, out, day)
+    stored = spark.read.parquet(out)
+    assert stored.where("run_date = '2026-06-30'").count() == price_readjustments(spark, path).count()
+    assert stored.select("run_date").distinct().count() == 2

@@ -68,3 +68,26 @@ def test_folds_are_written_apart(spark, data_root, tmp_path):
         assert train.max() < test.min()
     few = complete_feature_rows(spark, f"{data_root}/sf0.001").select("date").distinct().orderBy("date").limit(1)
     assert walk_forward(bars.where(bars["date"] < str(few.first()["date"]))).count() == 0
+
+
+def test_classifier_beats_the_majority_on_separable_rows(spark):
+    from barforge.operators.classifier import score_rows, train_up_model
+
+    rng = random.Random(9)
+    rows = [(str(i), x, rng.gauss(0, 1e6 if i % 50 == 0 else 1), int(x + rng.gauss(0, 0.2) > 0.5))
+            for i in range(600) for x in [rng.gauss(0, 1)]]
+    frame = spark.createDataFrame(rows, "code string, a double, b double, label long")
+    model = train_up_model(frame.where("code < '5'"), ["a", "b"])
+    scored = score_rows(model, frame.where("code >= '5'"), ["a", "b"]).toPandas()
+    assert scored.columns.tolist() == ["code", "label", "up_probability", "predicted"]
+    majority = max(scored["label"].mean(), 1 - scored["label"].mean())
+    assert (scored["label"] == scored["predicted"]).mean() > majority + 0.15
+    assert scored["up_probability"].between(0, 1).all()
+
+
+def test_classifier_scores_the_last_dates(spark, data_root):
+    from barforge.plans.research import label_classifier
+
+    scored = label_classifier(spark, f"{data_root}/sf0.001").toPandas()
+    rows = walk_forward(read_stored_bars(spark, f"{data_root}/sf0.001")).where("fold = 5 and role = 'test'").toPandas()
+    assert set(zip(scored["code"], scored["date"])) == set(zip(rows["code"], rows["date"]))
