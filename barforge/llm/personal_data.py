@@ -1,9 +1,10 @@
 """Find personal data in whole texts: fixed patterns, then a random field over word shapes.
 
 The patterns find e-mail addresses, IP addresses, payment cards and phone
-numbers. The random field reads words with a digit or an @ in their context and
-adds what no pattern covers, such as passwords and access tokens. All other words are
-never personal data here, so each run of such words is a sequence of its own.
+numbers. The random field reads words with a digit or one of @ = : and words after a
+= or : in their context, and adds what no pattern covers, such as passwords and access
+tokens. All other words are never personal data here, so each run of such words is a
+sequence of its own.
 """
 
 from __future__ import annotations
@@ -47,6 +48,14 @@ api_key: [secret sk4f9a8b7c6d5e4f3a2b1c] is revoked
 secret = '[secret 5baa61e4c9b93f3f0682250b6cf8331b7ee68fd8]' again
 set token=[secret 0cc175b9c0f1b6a831c399e269772661] first
 the access token "[secret 7c4a8d09ca3762af61e59520943dc26494f8941b]" leaked
+password = [secret bluemountain] for the old account
+set password=[secret Winter9forest] and restart
+password: [secret greenriver] works again
+the db_password = "[secret quietlantern]" in the settings
+use passwd=[secret sunnyharbour] here
+pwd = [secret oldcastle] on the test host
+secret = [secret marblefountain] as before
+token=[secret silverwindow] was revoked
 He was born in 1984 and moved in 2003
 The meeting on 12 May 2021 starts at 10:30
 It costs 1,250.00 dollars or 3.5 percent more
@@ -67,6 +76,17 @@ rated 5/5 @ the fair
 by 10% in q3 and 7% in q4
 the file report2021final.pdf has 12 pages
 2 3 5 7 11 13 17 19 are primes
+Note: the library closes early
+There are three colours: red, green and blue
+He said: nothing is lost
+see https://www.example.org/page/about for more
+width = height and depth = width
+if left == right then stop
+name=value pairs are read first
+mode: automatic or manual
+title: history of the town
+The secret: work every day
+colour = "blue" by default
 """.strip().splitlines()
 
 _MARKED = re.compile(r"\[(\w+) ([^\]]+)\]")
@@ -76,7 +96,8 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
-_TELLS = np.isin(np.arange(256), list(b"0123456789@"))
+_TELLS = np.isin(np.arange(256), list(b"0123456789@=:"))
+_NAMED = re.compile(r"([A-Za-z]+)[\"']? ?([=:]) ?[\"']?[^\s=:\"']+[^\s=:]*$")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -128,8 +149,8 @@ def _is_card(text: str) -> bool:
     return any(12 <= len(d) <= 19 and passes_luhn(d) for d in (_NOT_DIGIT.sub("", part) for part in parts))
 
 
-def word_features(word: str, before: str, after: str) -> list[str]:
-    """Shape of a word and hints from the words beside it."""
+def word_features(word: str, earlier: str, before: str, after: str) -> list[str]:
+    """Shape of a word and hints from the two words before it and the one after."""
     shape = re.sub(r"[a-z]+", "a", re.sub(r"[A-Z]+", "A", re.sub(r"[0-9]+", "0", word[:80])))
     digits = sum(c.isdigit() for c in word)
     core = re.sub(r"^.*[=:]|[\"'.,;<>]", "", word)
@@ -139,13 +160,16 @@ def word_features(word: str, before: str, after: str) -> list[str]:
     names += [f"sign {c}" for c in "@+(=%" if c in word]
     key = re.match(r"([A-Za-z_]+)[=:]", word)
     names += [f"key {key[1].lower()}"] if key else []
+    named = _NAMED.search(f"{earlier[-40:]} {before[-40:]} {word[:80]}")
+    names += [f"value of {named[1].lower()}{named[2]}"] if named else []
     return [*names, f"before {re.sub('[^a-z=]', '', before.lower())[:12]}", f"after {after[:1]}"]
 
 
 def _runs(words: Sequence[str]) -> Iterator[tuple[int, int]]:
-    start = None
+    start, before = None, ""
     for i, word in enumerate([*words, ""]):
-        tells = any(c in "0123456789@" for c in word)
+        tells = word != "" and (any(c in "0123456789@=:" for c in word) or before.endswith(("=", ":")))
+        before = word
         if tells and start is None:
             start = i
         elif not tells and start is not None:
@@ -165,13 +189,13 @@ def fit_personal_data(labelled: Sequence[str] = LABELLED) -> RandomField:
             at = mark.end()
         text += sentence[at:]
         found = list(re.finditer(r"\S+", text))
-        words = ["", *(w[0] for w in found), ""]
+        words = ["", "", *(w[0] for w in found), ""]
         names = []
         for w in found:
             span = next((s for s in spans if s[0] < w.end() and w.start() < s[1]), None)
             names.append("O" if span is None else ("B-" if span[0] >= w.start() else "I-") + span[2])
-        sequences += [([word_features(words[i + 1], words[i], words[i + 2]) for i in range(a, b)], names[a:b])
-                      for a, b in _runs(words[1:-1])]
+        sequences += [([word_features(words[i + 2], words[i], words[i + 1], words[i + 3]) for i in range(a, b)],
+                       names[a:b]) for a, b in _runs(words[2:-1])]
     return fit_field(sequences, ["O", *(f"{b}-{kind}" for kind in FIELD_KINDS for b in "BI")])
 
 
@@ -184,10 +208,12 @@ def field_spans(texts: pa.Array, field: RandomField) -> list[list[tuple[int, int
         out += spans
         words = words_of(data, offsets, powers)
         tells = np.concatenate([[0], np.cumsum(_TELLS[data])])
-        chosen = np.flatnonzero(tells[words.ends] > tells[words.starts])
+        rows = words.rows
+        opens = np.isin(data[words.ends - 1], list(b"=:"))
+        is_value = np.append(False, opens[:-1] & (rows[1:] == rows[:-1]))[:len(rows)]
+        chosen = np.flatnonzero((tells[words.ends] > tells[words.starts]) | is_value)
         if not len(chosen):
             continue
-        rows = words.rows
         new = np.append(True, (np.diff(chosen) > 1) | (np.diff(rows[chosen]) > 0))
         points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
 
@@ -195,7 +221,8 @@ def field_spans(texts: pa.Array, field: RandomField) -> list[list[tuple[int, int
             known = words.firsts[row] <= i < words.firsts[row + 1]
             return data[words.starts[i]:words.ends[i]].tobytes().decode("utf-8", "replace") if known else ""
 
-        features = [word_features(word(i, r), word(i - 1, r), word(i + 1, r)) for i, r in zip(chosen, rows[chosen])]
+        features = [word_features(word(i, r), word(i - 2, r), word(i - 1, r), word(i + 1, r))
+                    for i, r in zip(chosen, rows[chosen])]
         labels = field.decode(field.scores(features), np.diff(np.append(np.flatnonzero(new), len(chosen))))
         open_span = None
         for i, row, label, first in zip(chosen, rows[chosen], labels, new):

@@ -2,7 +2,7 @@
 
 Listed rules name a host (with all its subdomains) and the start of a path;
 the longest that fits decides. For all other URLs, FP-growth finds combinations
-of host and path tokens that mostly occur in bad URLs. An inverted index, from
+of host and path tokens that many bad URLs share; those that few other URLs have are rules. An inverted index, from
 each rule's rarest token to the rule, finds the rules that a URL meets. It travels to
 the tasks while it is small; a larger one is a table that URLs are joined with.
 """
@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BAD = "=bad"
 INDEX_BYTES = 16 << 20  # largest pickled index that every Python worker gets whole
 _AFTER_SCHEME = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -45,26 +44,43 @@ def url_tokens(url: str = "url") -> Column:
 def mine_rules(labelled: DataFrame, min_urls: int = 30, min_confidence: float = 0.6) -> list[frozenset[str]]:
     """Token combinations of which at least ``min_confidence`` of the URLs are bad.
 
-    ``labelled`` has url and bad (0 or 1); nulls are left out. A rule holds for
-    at least ``min_urls`` bad URLs, however many others there are. Rules that contain
-    a shorter rule add nothing and are dropped before they reach the driver. All
-    rules found are checkpointed in the shared folder.
+    ``labelled`` has url and bad (0 or 1); nulls are left out, repeated rows count each time.
+    A rule holds for at least ``min_urls`` bad URLs, however many others there are. Rules that
+    contain a shorter rule add nothing and are dropped before they reach the driver. Of tokens
+    that stand in exactly the same URLs, longer rules name only the first, so that a deep path
+    shared by many URLs counts as one token. Token counts and all rules found are
+    checkpointed in the shared folder.
     """
-    known = labelled.where("url is not null and bad is not null")
-    items = known.select(F.when(F.col("bad") > 0, F.array_append(url_tokens(), F.lit(BAD)))
-                         .otherwise(url_tokens()).alias("items"))
-    urls = items.count()
-    if urls < min_urls:
-        return []
+    urls = (labelled.where("url is not null and bad is not null").groupBy("url")
+            .agg(F.count_if(F.col("bad") > 0).alias("bad"), F.count(F.lit(1)).alias("urls")))
+    places = urls.select("url", "bad", "urls", F.explode(url_tokens()).alias("token"))
+    confident = F.col("bad") >= min_confidence * F.col("urls")
+    # Equal sums of hashes stand for equal sets of URLs.
+    tokens = (places.groupBy("token").agg(F.sum("bad").alias("bad"), F.sum("urls").alias("urls"),
+                                          F.sum(F.xxhash64("url").cast("decimal(20,0)")).alias("place"))
+              .where(F.col("bad") >= min_urls).checkpoint())
+    rules = [frozenset(row) for row in sorted(tokens.where(confident).select("token").collect())]
+    # An item starts with its number of URLs: the least item of a set is its rarest.
+    items = (tokens.where(~confident).groupBy("bad", "urls", "place").agg(F.min("token").alias("token"))
+             .select("token", F.format_string("%018d %s", "urls", "token").alias("item")))
+    baskets = (places.join(items, "token").groupBy("url", "bad", "urls")
+               .agg(F.collect_list("item").alias("items")).checkpoint())
+    bad = baskets.select("items", F.explode(F.array_repeat(F.lit(1), F.col("bad").cast("int")))).select("items")
+    n_bad = bad.count()
+    if n_bad < min_urls:
+        return rules
     # Half a URL less, so that rounding never asks for one more.
-    model = FPGrowth(minSupport=(min_urls - 0.5) / urls, minConfidence=min_confidence).fit(items)
-    found = (model.associationRules.where(F.array_contains("consequent", BAD))
-             .select(F.array_sort("antecedent").alias("_tokens")).checkpoint())
-    rules: list[frozenset[str]] = []
+    sets = (FPGrowth(minSupport=(min_urls - 0.5) / n_bad).fit(bad).freqItemsets.where(F.size("items") > 1)
+            .select(F.array_min("items").alias("item"), F.array_sort("items").alias("set"), F.col("freq").alias("bad")))
+    found = (baskets.select("urls", "items", F.explode("items").alias("item")).join(sets, "item")
+             .where(F.size(F.array_except("set", "items")) == 0)
+             .groupBy("set", "bad").agg(F.sum("urls").alias("urls")).where(confident)
+             .select(F.array_sort(F.transform("set", lambda x: F.substring(x, 20, 1 << 30))).alias("_tokens")).checkpoint())
+    longer: list[frozenset[str]] = []
     for (size,) in sorted(found.select(F.size("_tokens")).distinct().collect()):
-        new = with_met(found.where(F.size("_tokens") == size), rules).where("not _met").select("_tokens").collect()
-        rules += [frozenset(tokens) for (tokens,) in sorted(new)]
-    return rules
+        new = with_met(found.where(F.size("_tokens") == size), longer).where("not _met").select("_tokens").collect()
+        longer += [frozenset(tokens) for (tokens,) in sorted(new)]
+    return rules + longer
 
 
 def rules_by_token(rules: Sequence[frozenset[str]]) -> dict[str, list[frozenset[str]]]:

@@ -268,3 +268,47 @@ def test_empty_tables_give_empty_results(odd_docs):
                    add_personal_data(none, fit_personal_data()), pack_by_minimum_slack(none, tokenizer),
                    pack_matrices(none, tokenizer)):
         assert result.count() == 0
+
+
+def test_url_rules_equal_those_of_all_token_combinations(spark):
+    rng = random.Random(3)
+    labelled = []
+    for i in range(600):
+        steps = [x for x in "abcde" if rng.random() < 0.5]
+        bad = rng.random() < (0.9 if {"a", "b"} <= set(steps) or {"c", "d", "e"} <= set(steps) else 0.2)
+        labelled.append((f"http://h{i % 3}.example.com/{'/'.join(steps)}", int(bad)))
+    counts = {}
+    for url, bad in labelled:
+        host, _, path = url[7:].partition("/")
+        tokens = [f"host {x}" for x in host.split(".")] + [f"path {x}" for x in path.split("/") if x]
+        for size in range(1, 5):
+            for some in combinations(tokens, size):
+                n = counts.setdefault(frozenset(some), [0, 0])
+                n[0] += bad
+                n[1] += 1
+    rules = {s for s, (bad, n) in counts.items() if bad >= 20 and bad >= 0.6 * n}
+    minimal = {s for s in rules if not any(other < s for other in rules)}
+    assert len(minimal) > 2
+    assert set(mine_rules(spark.createDataFrame(labelled, "url string, bad int"), min_urls=20)) == minimal
+
+
+def test_deep_paths_shared_by_many_urls_are_mined_as_one_token(spark):
+    deep = "/".join(f"step{i}" for i in range(40))
+    labelled = [(f"http://{'x' if i % 4 < 2 else 'y'}.example.com/{deep}/{i}", int(i % 4 == 0)) for i in range(160)]
+    labelled += [(f"http://x.example.com/{i}", 0) for i in range(80)]
+    labelled += [(f"http://x.example.com/{deep}/more/{i}", 1) for i in range(40)]
+    rules = mine_rules(spark.createDataFrame(labelled, "url string, bad int"))
+    assert rules == [frozenset({"path more"}), frozenset({"host x", "path step0"})]
+    assert mine_rules(spark.createDataFrame([], "url string, bad int")) == []
+
+
+def test_secrets_without_digits_are_found_and_ordinary_words_left(spark):
+    # Made-up credentials.
+    texts = ["password = correcthorse", "the password=Tr0ub4dor was old", 'my_password = "velvetmorning" here',
+             "set token = purplecloud", "The password must be long: use several words", "Remember: token words are fine",
+             "He wrote: password rules are dull", "a = b and total = sum", "password =", "= : =: :"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"]]
+             for r in add_personal_data(docs, fit_personal_data()).collect()}
+    assert found == {0: ["correcthorse"], 1: ["Tr0ub4dor"], 2: ["velvetmorning"], 3: ["purplecloud"],
+                     **{i: [] for i in range(4, 10)}}
