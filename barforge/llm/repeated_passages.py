@@ -6,7 +6,7 @@ first sorted by anchors: the smallest hash among the five-word phrases of a 13-w
 window. Equal windows have equal anchors, and neighbouring windows mostly share
 one. Only stretches of text whose anchor also occurs in another document are sent
 on, each to the shard of its anchor. A shard builds a compressed full-text index of its
-stretches and searches it backwards for the longest match that ends at every word.
+stretches and searches it backwards for every 13-word window.
 
 Of equal texts only the first is searched: the later ones repeat it whole.
 """
@@ -27,7 +27,11 @@ from barforge.llm.words import Powers, Words, range_hashes, small_batches, text_
 WINDOW = 13
 PHRASE = 5
 # An anchor with more rows than this is split: each of its windows is sent by its own hash.
+# A text gives an anchor a row for every 16 different windows.
 COMMON = 10_000
+ROW_WINDOWS = 16
+# Longer stretches are cut. Only text that repeats itself has them, and its parts are mostly equal.
+PART = 60
 SHARD_BYTES = 1 << 21
 
 STRETCH = T.StructType([T.StructField("shard", T.LongType()), T.StructField("words", T.BinaryType()),
@@ -48,18 +52,27 @@ def anchored_windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return first, hashes, anchors
 
 
+def _places_in_runs(begins: np.ndarray) -> np.ndarray:
+    """Place of each element in its run, from 0; ``begins`` marks where runs begin."""
+    starts = np.flatnonzero(begins)
+    return np.arange(len(begins)) - np.repeat(starts, np.diff(np.append(starts, len(begins))))
+
+
 def _anchors(texts: pa.Array) -> pa.Array:
-    """Distinct anchors of each text."""
+    """Distinct anchors of each text, repeated for every ROW_WINDOWS different windows."""
     powers, values, counts = Powers(), [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
     for _, _, data, offsets in text_slices(texts):
         words = words_of(data, offsets, powers)
-        first, _, anchors = anchored_windows(words)
+        first, hashes, anchors = anchored_windows(words)
         rows = words.rows[first]
-        order = np.lexsort((anchors, rows))
-        rows, anchors = rows[order], anchors[order]
+        order = np.lexsort((hashes, anchors, rows))
+        rows, anchors, hashes = rows[order], anchors[order], hashes[order]
+        different = np.append(True, (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1]))[:len(rows)]
+        rows, anchors = rows[different], anchors[different]
         new = np.append(True, (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1]))[:len(rows)]
-        values.append(anchors[new])
-        counts.append(np.bincount(rows[new], minlength=len(offsets) - 1))
+        listed = _places_in_runs(new) % ROW_WINDOWS == 0
+        values.append(anchors[listed])
+        counts.append(np.bincount(rows[listed], minlength=len(offsets) - 1))
     return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()),
                                     pa.array(np.concatenate(values).view(np.int64)))
 
@@ -86,6 +99,7 @@ def _stretches(texts: pa.Array, shared: pa.Array, common: pa.Array) -> pa.Array:
         keys = np.where(single, hashes[chosen], anchors[chosen])
         begins = np.append(True, (np.diff(first) != 1) | (np.diff(rows) != 0) | (keys[1:] != keys[:-1])
                            | single[1:])[:len(first)]
+        begins = _places_in_runs(begins) % PART == 0
         ends = np.append(begins[1:], True)[:len(first)]
         text = data.tobytes()
         stretches += [text[a:b] for a, b in zip(words.starts[first[begins]].tolist(),

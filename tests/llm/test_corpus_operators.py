@@ -67,10 +67,9 @@ def test_line_runs_against_every_run(odd_docs):
     assert delete_repeated_runs(odd_docs).count() == odd_docs.count()
 
 
-@pytest.mark.parametrize("common", [1, 10_000])
-def test_passages_against_all_windows(odd_docs, monkeypatch, common):
-    monkeypatch.setattr(repeated_passages, "COMMON", common)
-    docs = [(float("-inf") if i is None else i, t) for i, t in rows_of(odd_docs)]
+def assert_repeated_windows_removed(table):
+    """Compare with a list of all 13-word windows and the first document of each."""
+    docs = [(float("-inf") if i is None else i, t) for i, t in rows_of(table)]
     first = {}
     for i, text in sorted(docs):
         words = WORDS.findall(text)
@@ -82,10 +81,33 @@ def test_passages_against_all_windows(odd_docs, monkeypatch, common):
         gone = {k for j in range(len(words) - 12) if first[tuple(words[j:j + 13])] < i for k in range(j, j + 13)}
         want[(i, len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone))] += 1
     got = Counter((float("-inf") if r["doc_id"] is None else r["doc_id"], r["n_words"], r["n_removed"], r["kept_text"])
-                  for r in remove_repeated_passages(odd_docs).collect())
+                  for r in remove_repeated_passages(table).collect())
     assert got == want
 
 
+@pytest.mark.parametrize("common", [1, 10_000])
+def test_passages_against_all_windows(odd_docs, monkeypatch, common):
+    monkeypatch.setattr(repeated_passages, "COMMON", common)
+    assert_repeated_windows_removed(odd_docs)
+
+
+@pytest.mark.parametrize("common", [20, 10_000])
+def test_passages_of_texts_that_repeat_phrases(spark, monkeypatch, common):
+    monkeypatch.setattr(repeated_passages, "COMMON", common)
+    phrases = ["go ", "one two three ", "a b c d e f g h i j k l m n o p q ", "one two three four "]
+    texts = [f"start {i} " + phrases[i % 4] * (150 + 7 * i) + f"end {i}" for i in range(12)]
+    texts += ["".join(f"fixed words of every row {i * k} " for k in range(300)) for i in (1, 2)]
+    assert_repeated_windows_removed(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+
+
+def test_long_repetitions_are_sent_as_few_different_parts():
+    anchors = repeated_passages._anchors(pa.array(["over and over again " * 50_000]))
+    assert len(anchors[0]) == 1
+    parts = repeated_passages._stretches(pa.array(["over and over again " * 50_000]), anchors,
+                                         pa.array([[]], pa.list_(pa.int64())))[0].as_py()
+    assert len({part["words"] for part in parts}) <= 2 and max(len(part["words"]) for part in parts) < 500
+
+
 def test_near_duplicates_share_a_class(odd_docs):
     got = near_duplicate_classes(odd_docs).collect()
     classes = {r["doc_id"]: r["class_id"] for r in got if r["doc_id"] is not None}
