@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barforge.operators import bars as ops
+from barforge.operators.frequency import period_bars
 from barforge.operators.labels import add_labels
+from barforge.operators.market import market_overview
 from barforge.operators.windows import ratio_change
+from barforge.sources.sinks import write_period_bars
 from barforge.sources.tables import read_stored_bars
 from barforge.schema import BAR_COLUMNS
 
@@ -58,3 +61,18 @@ def returns_and_labels(spark: SparkSession, data_dir: str, horizon: int = 5,
     out = add_labels(out, horizon=horizon, threshold=threshold)
     return out.select("code", "date", "return_1d", "return_5d", "return_10d",
                       "future_return", "label")
+
+
+def weekly_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned bars rolled up to weeks and months, for factor jobs at lower frequencies."""
+    return period_bars(ops.clean_bars(read_stored_bars(spark, data_dir)))
+
+
+def run_weekly_monthly_bars(raw_bars: DataFrame, output_dir: str) -> None:
+    """Clean daily bars and store their weekly and monthly bars in place of the earlier ones."""
+    write_period_bars(period_bars(ops.clean_bars(raw_bars)), output_dir)
+
+
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and exchange: an equal-weighted index, rising and falling symbols, and traded value."""
+    return market_overview(ops.clean_bars(read_stored_bars(spark, data_dir)))

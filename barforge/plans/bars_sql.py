@@ -402,3 +402,30 @@ FROM c JOIN q ON c.code = q.code""")
 
 
 EXTENDED_DATASET = _extended()
+
+PERIOD_BARS = "WITH " + CLEAN_BARS_CTE + """,
+p AS (SELECT *, '1w' AS frequency, date_trunc('week', date) AS period FROM clean
+      UNION ALL SELECT *, '1mo', date_trunc('month', date) FROM clean),
+r AS (SELECT code, frequency, max(date) AS date, arg_min_null(open, date) AS open, max(high) AS high,
+             min(low) AS low, arg_max_null(close, date) AS close, sum(volume) AS volume, sum(amount) AS amount,
+             sum(turnover) AS turnover
+      FROM p GROUP BY code, frequency, period),
+q AS (SELECT *, lag(close) OVER (PARTITION BY code, frequency ORDER BY date) AS previous FROM r)
+SELECT code, frequency, date, open, high, low, close, volume, amount,
+       100 * (high - low) / previous AS amplitude, 100 * (close - previous) / previous AS pct_change,
+       close - previous AS change, turnover
+FROM q"""
+
+MARKET_OVERVIEW = "WITH " + CLEAN_BARS_CTE + """,
+p AS (SELECT *, lag(close) OVER (PARTITION BY code ORDER BY date) AS previous,
+             CASE WHEN regexp_matches(padded, '^(60|68)') THEN 'SH' WHEN regexp_matches(padded, '^(00|30)') THEN 'SZ'
+                  WHEN regexp_matches(padded, '^(4|8|92)') THEN 'BJ' ELSE 'UNKNOWN' END AS exchange
+      FROM (SELECT *, CASE WHEN length(code) < 6 THEN lpad(code, 6, '0') ELSE code END AS padded FROM clean)),
+e AS (SELECT * FROM p UNION ALL SELECT * REPLACE ('ALL' AS exchange) FROM p),
+d AS (SELECT date, exchange, count(*) AS symbols, count(*) FILTER (volume = 0) AS halted,
+             count(*) FILTER (close > previous) AS rising, count(*) FILTER (close < previous) AS falling,
+             count(*) FILTER (close = previous) AS unchanged, sum(amount) AS amount,
+             avg(close / previous - 1) AS mean_return
+      FROM e GROUP BY date, exchange)
+SELECT *, 1000 * exp(sum(coalesce(ln(1 + mean_return), 0)) OVER (PARTITION BY exchange ORDER BY date)) AS index_level
+FROM d"""

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barforge.functions import pad_code
 from barforge.operators import refresh as ops
 from barforge.operators.bars import dedup_bars, keep_valid
 from barforge.operators.dataset import add_factors
+from barforge.operators.versions import VERSION_SCHEMA, bar_versions
 from barforge.plans.dataset import dataset_from_clean, run_factor_dataset
 from barforge.schema import DATASET_COLUMNS, FEATURE_COLUMNS
-from barforge.sources.sinks import append_audit, read_bar_store, write_bar_store
+from barforge.sources.sinks import append_audit, read_bar_store, read_dataset, write_bar_store, write_dataset
 from barforge.sources.tables import master_snapshot, master_universe, read_stored_bars, read_table
 from barforge.sources.vendor import as_stored_bars, normalize_vendor_bars
 
@@ -225,3 +227,26 @@ def run_daily_end_to_end(spark: SparkSession, data_dir: str, store_dir: str, aud
     run_daily_refresh(spark, data_dir, store_dir, f"{audit_dir}/refresh", as_of=as_of)
     return run_factor_dataset(spark, read_bar_store(spark, store_dir), dataset_dir,
                               f"{audit_dir}/dataset")
+
+
+def point_in_time_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every bar the vendor has sent, with the time for which it was current."""
+    return bar_versions(read_table(spark, data_dir, "vendor_bars"), read_table(spark, data_dir, "fetch_log"))
+
+
+def run_bar_versions(vendor: DataFrame, fetch_log: DataFrame, store_dir: str, landed: DataFrame | None = None) -> None:
+    """Bring a store of bar versions up to date from all landed responses.
+
+    ``landed`` (fetch_id) names the responses that are new, by default all. Whole histories of
+    their symbols are derived again, so a response that lands late also corrects the versions beside
+    it, and a rerun stores the same versions. Other symbols keep theirs.
+    """
+    vendor = vendor.withColumn("code", pad_code("code"))
+    new = vendor if landed is None else vendor.join(landed.select("fetch_id"), "fetch_id", "left_semi")
+    codes = new.select("code").distinct().checkpoint()
+    write_dataset(bar_versions(vendor.join(codes, "code", "left_semi"), fetch_log), store_dir, codes)
+
+
+def read_bar_versions(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stored bar versions; ``operators.versions.as_of`` picks those of one moment."""
+    return read_dataset(spark, store_dir, VERSION_SCHEMA)

@@ -270,3 +270,20 @@ r AS (SELECT *, row_number() OVER (PARTITION BY c, d ORDER BY fetched_at DESC, f
       FROM j WHERE d IS NOT NULL)
 SELECT c AS code, d AS date, {", ".join(f"{_num(src)} AS {col}" for col, src in VENDOR.items())}, fetch_id
 FROM r WHERE rn = 1"""
+
+_NUMBERS = ", ".join(f"{_num(src)} AS {col}" for col, src in VENDOR.items())
+BAR_VERSIONS = f"""
+WITH j AS (SELECT v.*, l.fetched_at, {_vdate("v.trade_day")} AS d, {_PAD.format(c="v.code")} AS c
+           FROM vendor_bars v JOIN fetch_log l ON v.fetch_id = l.fetch_id),
+r AS (SELECT c, d, fetch_id, fetched_at, {_NUMBERS},
+             row_number() OVER (PARTITION BY c, d, fetch_id ORDER BY
+               {", ".join(f"j.{x} ASC NULLS FIRST" for x in (
+                   "px_close", "vol", "px_open", "px_high", "px_low", "amt", "amp_pct", "chg_pct", "chg", "turn_pct"))}
+             ) AS rn
+      FROM j WHERE d IS NOT NULL),
+s AS (SELECT *, lag(fetch_id) OVER w IS NULL OR {" OR ".join(
+          f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in VENDOR)} AS starts
+      FROM r WHERE rn = 1 WINDOW w AS (PARTITION BY c, d ORDER BY fetched_at, fetch_id))
+SELECT c AS code, d AS date, fetch_id, fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY c, d ORDER BY fetched_at, fetch_id) AS valid_to, {", ".join(VENDOR)}
+FROM s WHERE starts"""

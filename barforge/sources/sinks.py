@@ -80,6 +80,20 @@ def _newest_version(spark: SparkSession, home: str) -> str:
     return f"{home}/{newest['version']}"
 
 
+def write_period_bars(bars: DataFrame, output_dir: str) -> None:
+    """Store weekly and monthly bars in place of the earlier ones, a subfolder for each frequency."""
+    home, version = output_dir.rstrip("/"), f"v-{uuid.uuid4().hex}"
+    (bars.repartitionByRange("frequency", "code", "date").sortWithinPartitions("frequency", "code", "date")
+     .write.partitionBy("frequency").parquet(f"{home}/{version}"))
+    _list_version(bars.sparkSession, home, version)
+
+
+def read_period_bars(spark: SparkSession, output_dir: str, frequency: str) -> DataFrame:
+    """The stored bars of one frequency in the layout of daily bars; no other files are read."""
+    stored = spark.read.parquet(_newest_version(spark, output_dir.rstrip("/")))
+    return stored.where(F.col("frequency") == frequency).select(*BAR_COLUMNS)
+
+
 def append_audit(report: DataFrame, audit_dir: str, run_time: dt.datetime | None = None) -> dt.datetime:
     """Append report rows stamped with the run time to an audit log table."""
     stamp = run_time or dt.datetime.now().replace(microsecond=0)

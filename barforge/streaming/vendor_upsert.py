@@ -15,7 +15,7 @@ with every later batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,12 +41,14 @@ TIE_BREAK = ["px_close", "vol", "px_open", "px_high", "px_low", "amt", "amp_pct"
              "chg", "turn_pct"]
 
 
-def _rank():
+def response_rank() -> Column:
+    """Order of candidates for one (code, date): the latest response first, then ascending raw text."""
     return F.struct(-wall_micros("fetched_at"), -F.col("fetch_id"),
                     *[F.col(f"raw_{c}") for c in TIE_BREAK])
 
 
-def _candidates(rows: DataFrame) -> DataFrame:
+def candidates(rows: DataFrame) -> DataFrame:
+    """Dated vendor rows as bars, with the fetch time and raw text that decide between them."""
     day = parse_vendor_date("trade_day")
     return rows.where(day.isNotNull()).select(
         pad_code("code").alias("code"), day.alias("date"),
@@ -72,14 +74,14 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fetch_log
     rows = batch.unionByName(held_back(spark, pending_dir, batch_id - 1))
     # Read once, so that no request can be logged between the two writes.
     log = spark.read.parquet(fetch_log_path).select("fetch_id", "fetched_at").checkpoint()
-    bars = least_per_key(_candidates(rows.join(log, "fetch_id")), KEYS, _rank())
+    bars = least_per_key(candidates(rows.join(log, "fetch_id")), KEYS, response_rank())
     write_changes(bars, store_dir, batch_id)
     write_changes(rows.join(log, "fetch_id", "left_anti"), pending_dir, batch_id)
 
 
 def compact_store(spark: SparkSession, work_dir: str, before_batch: int | None = None) -> None:
     """Merge the parts of the bar store (see :func:`merge.compact`)."""
-    compact(spark, f"{work_dir}/store", KEYS, _rank(), before_batch)
+    compact(spark, f"{work_dir}/store", KEYS, response_rank(), before_batch)
 
 
 def start(spark: SparkSession, source_path: str, fetch_log_path: str, work_dir: str,
@@ -108,4 +110,4 @@ def read_store(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def read_stamped(spark: SparkSession, work_dir: str) -> DataFrame:
     """The current bar store with the fetch time of each bar's response."""
-    return read_merged(spark, f"{work_dir}/store", KEYS, _rank()).select(*STORE_COLUMNS, "fetched_at")
+    return read_merged(spark, f"{work_dir}/store", KEYS, response_rank()).select(*STORE_COLUMNS, "fetched_at")

@@ -70,6 +70,9 @@ CASES = [
     ("cross_section_ranks", research.cross_section_ranks, research_sql.RANKS_WITHIN_DAYS, None),
     ("factor_ic_report", research.factor_ic_report, research_sql.PREDICTIVE_POWER, None),
     ("walk_forward_dataset", research.walk_forward_dataset, research_sql.WALK_FORWARD_FOLDS, None),
+    ("weekly_monthly_bars", bars.weekly_monthly_bars, bars_sql.PERIOD_BARS, None),
+    ("market_index", bars.market_index, bars_sql.MARKET_OVERVIEW, None),
+    ("point_in_time_bars", refresh.point_in_time_bars, refresh_sql.BAR_VERSIONS, None),
     ("incremental_features", refresh.incremental_features, refresh_sql.NEW_BAR_FEATURES, None),
 ]
 
