@@ -10,11 +10,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barforge.operators import peers
 from barforge.operators.classifier import score_rows, train_up_model
 from barforge.operators.cross_section import day_ranks, rank_correlations, summarise_correlations
 from barforge.operators.dataset import complete_rows
 from barforge.operators.finish import robust_scale_frame
 from barforge.operators.windows import series
+from barforge.plans import factors
 from barforge.plans.dataset import HORIZON, complete_feature_rows, unscaled_from_bars
 from barforge.schema import DATASET_COLUMNS, FEATURE_COLUMNS
 from barforge.sources.tables import read_stored_bars
@@ -35,6 +37,11 @@ def factor_ic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_correlations(daily, FEATURE_COLUMNS)
 
 
+def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten symbols whose daily returns move most closely with each symbol's own."""
+    return peers.correlated_peers(factors.price_factors(spark, data_dir).select("code", "date", "return_1d"))
+
+
 def add_label_date(bars: DataFrame) -> DataFrame:
     """The date of the bar that a row's label looks ahead to."""
     return bars.withColumn("label_date", F.lead("date", HORIZON).over(series()))

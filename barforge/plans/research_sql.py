@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the research views of the feature rows."""
 
-from barforge.plans.bars_sql import _FEATURES, FEATURE_NAMES
+from barforge.plans.bars_sql import _FEATURES, FEATURE_NAMES, PRICE_FACTORS
 
 
 def _rank(column: str) -> str:
@@ -40,3 +40,13 @@ SELECT r.fold, r.role, r.date, r.code, """ + ", ".join(
     f"(r.{f} - q_{f}[2]) / CASE WHEN q_{f}[3] - q_{f}[1] = 0 THEN 1.0::DOUBLE ELSE q_{f}[3] - q_{f}[1] END AS {f}"
     for f in FEATURE_NAMES) + """, r.future_return, r.label
 FROM rows r JOIN q ON q.fold = r.fold AND q.code = r.code"""
+
+CLOSEST_PEERS = f"""
+WITH r AS (SELECT code, date, return_1d AS x FROM ({PRICE_FACTORS}) WHERE return_1d IS NOT NULL),
+p AS (SELECT a.code, b.code AS peer, count(*) AS days, corr(a.x, b.x) AS correlation
+      FROM r a JOIN r b ON a.date = b.date AND a.code <> b.code
+      GROUP BY a.code, b.code
+      HAVING count(*) >= 60 AND min(round(a.x, 9)) < max(round(a.x, 9)) AND min(round(b.x, 9)) < max(round(b.x, 9)))
+SELECT code, peer, row_number() OVER (PARTITION BY code ORDER BY round(correlation, 9) DESC, peer) AS rank,
+       days, correlation
+FROM p QUALIFY rank <= 10"""

@@ -73,6 +73,7 @@ CASES = [
     ("weekly_monthly_bars", bars.weekly_monthly_bars, bars_sql.PERIOD_BARS, None),
     ("market_index", bars.market_index, bars_sql.MARKET_OVERVIEW, None),
     ("point_in_time_bars", refresh.point_in_time_bars, refresh_sql.BAR_VERSIONS, None),
+    ("correlated_peers", research.correlated_peers, research_sql.CLOSEST_PEERS, None),
     ("incremental_features", refresh.incremental_features, refresh_sql.NEW_BAR_FEATURES, None),
 ]
 

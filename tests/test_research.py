@@ -3,9 +3,11 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 
+from barforge.operators import peers
 from barforge.operators.cross_section import day_ranks, rank_correlations, summarise_correlations
 from barforge.plans.dataset import complete_feature_rows
 from barforge.plans.research import read_fold, run_walk_forward, walk_forward
@@ -91,3 +93,30 @@ def test_classifier_scores_the_last_dates(spark, data_root):
     scored = label_classifier(spark, f"{data_root}/sf0.001").toPandas()
     rows = walk_forward(read_stored_bars(spark, f"{data_root}/sf0.001")).where("fold = 5 and role = 'test'").toPandas()
     assert set(zip(scored["code"], scored["date"])) == set(zip(rows["code"], rows["date"]))
+
+
+@pytest.mark.parametrize("block", [500, 4])
+def test_peers_equal_those_of_every_pair(spark, monkeypatch, block):
+    monkeypatch.setattr(peers, "BLOCK_CODES", block)
+    rng = np.random.default_rng(4)
+    market = rng.normal(0, 0.02, 90)
+    codes = {f"{i:06d}": np.round(market * (i % 3) + rng.normal(0, 0.01, 90), 4) for i in range(12)}
+    codes["000012"] = codes["000003"]                    # a tie for every other code
+    codes["000013"] = np.full(90, 0.1)                   # never varies
+    codes["000014"] = np.where(np.arange(90) < 20, market, 0.1)
+    for i, x in enumerate(codes.values()):
+        x[rng.random(90) < 0.02 * i] = np.nan
+    frame = pd.DataFrame(codes)
+    want = {}
+    for code in frame:
+        found = []
+        for peer in frame.columns.drop(code):
+            both = frame[[code, peer]].dropna()
+            if len(both) >= 60 and (both.round(9).nunique() > 1).all():
+                found.append((-round(both.corr().iloc[0, 1], 9), peer, len(both)))
+        want |= {(code, peer): (rank, days, pytest.approx(-r, abs=1e-8))
+                 for rank, (r, peer, days) in enumerate(sorted(found)[:10], 1)}
+    rows = [(code, dt.date(2026, 1, 1) + dt.timedelta(i), None if np.isnan(x) else float(x))
+            for code in frame for i, x in enumerate(frame[code])]
+    got = peers.correlated_peers(spark.createDataFrame(rows, "code string, date date, return_1d double"))
+    assert {(r["code"], r["peer"]): (r["rank"], r["days"], r["correlation"]) for r in got.collect()} == want
