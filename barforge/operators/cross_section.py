@@ -1,21 +1,57 @@
 """Comparisons across all symbols of one day.
 
-A day's rows are ranked by native windows that share one partitioning by
-date, so 20 features cost one shuffle and a day may be larger than memory.
+Rows are dealt by date, and one grouped pass ranks all columns of a day at once. A group has
+one row per symbol listed on that day, however long the histories are, and a task
+sorts its rows once for all columns.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barforge.schema import require_columns
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DECIMALS = 9
 
 
+def comparable(name: str) -> Column:
+    """A column as it is compared: rounded to DECIMALS, negative zero as zero."""
+    return (F.round(F.col(name).cast("double"), DECIMALS) + F.lit(0.0)).alias(name)
+
+
+def mean_ranks(values: pa.ChunkedArray) -> np.ndarray:
+    """Ascending rank of each value, from 1; ties share the mean of their ranks. Nulls come first, NaN last."""
+    missing = values.is_null().to_numpy()
+    nulls = missing.sum()
+    ranks = np.full(len(missing), (nulls + 1) / 2)
+    _, place, ties = np.unique(values.drop_null().to_numpy(), return_inverse=True, return_counts=True)
+    ranks[~missing] = nulls + (np.cumsum(ties) - (ties - 1) / 2)[place]
+    return ranks
+
+
+def day_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each column by its rank over the day's number of rows: in (0, 1], with mean (m + 1) / 2m."""
+    require_columns(rows, ["date", *columns], "day ranks")
+    columns = list(columns)
+
+    def rank(day: pa.Table) -> pa.Table:
+        for c in columns:
+            day = day.set_column(day.schema.get_field_index(c), c, pa.array(mean_ranks(day[c]) / len(day)))
+        return day
+
+    compared = rows.select(*[comparable(c) if c in columns else c for c in rows.columns])
+    return compared.groupBy("date").applyInArrow(rank, compared.schema)
+
+
 def mean_rank(value: Column, by: str = "date") -> Column:
     """Ascending rank among the rows of the same ``by``, from 1; ties share the mean of their ranks.
 
@@ -26,13 +62,6 @@ def mean_rank(value: Column, by: str = "date") -> Column:
     return (F.rank().over(order) + F.count(F.lit(1)).over(up_to_ties)) / 2
 
 
-def day_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each column by its rank over the day's number of rows: in (0, 1], with mean (m + 1) / 2m."""
-    require_columns(rows, ["date", *columns], "day ranks")
-    size = F.count(F.lit(1)).over(Window.partitionBy("date"))
-    return rows.withColumns({c: mean_rank(F.col(c)) / size for c in columns})
-
-
 def rank_correlations(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Per date, the rank correlation of each column with ``target``; null where either has one value only."""
     require_columns(rows, ["date", *columns, target], "rank correlations")

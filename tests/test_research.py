@@ -57,6 +57,21 @@ def test_rank_correlations(spark, days):
     assert tuple(nothing) == ("a", 0, None, None, None)
 
 
+def test_a_day_is_sorted_once_for_all_columns(spark, days, capsys):
+    frame = spark.createDataFrame(days)
+    for ranked in (day_ranks(frame, ["a", "b"]),):
+        ranked.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Sort [") == 1 and "Window" not in plan
+
+
+def test_nulls_and_not_a_number_rank_at_the_ends(spark):
+    frame = spark.createDataFrame([(dt.date(2024, 1, 1), str(i), v) for i, v in enumerate(
+        [2.0, None, float("nan"), None, float("inf"), 2.0])], "date date, code string, a double")
+    got = {r["code"]: r["a"] * 6 for r in day_ranks(frame, ["a"]).collect()}
+    assert got == pytest.approx({"1": 1.5, "3": 1.5, "0": 3.5, "5": 3.5, "4": 5.0, "2": 6.0})
+
+
 def test_folds_are_written_apart(spark, data_root, tmp_path):
     bars = read_stored_bars(spark, f"{data_root}/sf0.001")
     run_walk_forward(spark, bars, str(tmp_path / "folds"))
