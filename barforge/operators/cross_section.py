@@ -13,8 +13,9 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barforge.schema import require_columns
 
@@ -52,25 +53,24 @@ def day_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return compared.groupBy("date").applyInArrow(rank, compared.schema)
 
 
-def mean_rank(value: Column, by: str = "date") -> Column:
-    """Ascending rank among the rows of the same ``by``, from 1; ties share the mean of their ranks.
-
-    Values are compared after rounding to DECIMALS; negative zero equals zero.
-    """
-    order = Window.partitionBy(by).orderBy(F.round(value, DECIMALS) + F.lit(0.0))
-    up_to_ties = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return (F.rank().over(order) + F.count(F.lit(1)).over(up_to_ties)) / 2
-
-
 def rank_correlations(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Per date, the rank correlation of each column with ``target``; null where either has one value only."""
     require_columns(rows, ["date", *columns, target], "rank correlations")
-    ranked = rows.where(F.col(target).isNotNull()).select(
-        "date", *[mean_rank(F.col(c)).alias(c) for c in (*columns, target)])
+    columns = list(columns)
 
-    # corr() fails for a column with a single value; here such a day has a zero divisor.
-    return ranked.groupBy("date").agg(*[
-        F.try_divide(F.covar_pop(c, target), F.stddev_pop(c) * F.stddev_pop(target)).alias(c) for c in columns])
+    def correlate(day: pa.Table) -> pa.Table:
+        centred = {c: mean_ranks(day[c]) - (len(day) + 1) / 2 for c in (*columns, target)}
+        y = centred[target]
+        found = {"date": day["date"][:1]}
+        for c in columns:
+            x = centred[c]
+            spread = np.sqrt((x @ x) * (y @ y))
+            found[c] = pa.array([x @ y / spread if spread else None], pa.float64())
+        return pa.table(found)
+
+    compared = rows.where(F.col(target).isNotNull()).select("date", *map(comparable, (*columns, target)))
+    schema = T.StructType([compared.schema["date"], *[T.StructField(c, T.DoubleType()) for c in columns]])
+    return compared.groupBy("date").applyInArrow(correlate, schema)
 
 
 def summarise_correlations(daily: DataFrame, columns: Sequence[str]) -> DataFrame:

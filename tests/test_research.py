@@ -59,7 +59,7 @@ def test_rank_correlations(spark, days):
 
 def test_a_day_is_sorted_once_for_all_columns(spark, days, capsys):
     frame = spark.createDataFrame(days)
-    for ranked in (day_ranks(frame, ["a", "b"]),):
+    for ranked in (day_ranks(frame, ["a", "b"]), rank_correlations(frame, ["a", "b"], "future")):
         ranked.explain()
         plan = capsys.readouterr().out
         assert plan.count("Sort [") == 1 and "Window" not in plan
