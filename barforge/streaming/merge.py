@@ -15,9 +15,9 @@ COMPACT_EVERY = 50
 
 
 def least_per_key(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
-    """Per key, the row with the least ``rank``."""
+    """Per key, the row with the least ``rank``; ties go to the least values in column order, nulls first."""
     others = [c for c in rows.columns if c not in keys]
-    return (rows.groupBy(*keys).agg(F.min_by(F.struct(*others), rank).alias("_row"))
+    return (rows.groupBy(*keys).agg(F.min(F.struct(rank.alias("_rank"), *others)).alias("_row"))
             .select(*[F.col(c) if c in keys else F.col(f"_row.{c}") for c in rows.columns]))
 
 
@@ -48,13 +48,26 @@ def current_parts(spark: SparkSession, table_dir: str) -> tuple[int, list[str]]:
     return upto, ([f"{table_dir}-merged/{part}"] if part else []) + later
 
 
-def read_merged(spark: SparkSession, table_dir: str, keys: Sequence[str], rank: Column) -> DataFrame:
-    """The table's current rows: over all batches, the one with the least ``rank`` per key."""
-    return least_per_key(spark.read.parquet(*current_parts(spark, table_dir)[1]), keys, rank)
+def _merge_parts(spark: SparkSession, parts: Sequence[str], keys: Sequence[str], rank: Column,
+                 unique_batches: bool) -> DataFrame:
+    """One row per key over some parts. A single part that has one row per key is read as it is, without a shuffle."""
+    rows = spark.read.parquet(*parts)
+    if len(parts) == 1 and (unique_batches or not re.search(r"/batch=\d+$", parts[0])):
+        return rows
+    return least_per_key(rows.repartition(*keys), keys, rank)
+
+
+def read_merged(spark: SparkSession, table_dir: str, keys: Sequence[str], rank: Column,
+                unique_batches: bool = False) -> DataFrame:
+    """The table's current rows: over all batches, the one with the least ``rank`` per key.
+
+    ``unique_batches`` tells that every batch was written with one row per key.
+    """
+    return _merge_parts(spark, current_parts(spark, table_dir)[1], keys, rank, unique_batches)
 
 
 def compact(spark: SparkSession, table_dir: str, keys: Sequence[str], rank: Column,
-            before_batch: int | None = None) -> None:
+            before_batch: int | None = None, unique_batches: bool = False) -> None:
     """Merge the table's parts into one, so that reads don't open every batch ever written.
 
     The merged part takes effect with a commit of one small file; a stop before that leaves
@@ -68,7 +81,7 @@ def compact(spark: SparkSession, table_dir: str, keys: Sequence[str], rank: Colu
         return
     merged = [p for p in parts if not p.startswith(f"{table_dir}/")] + [f"{table_dir}/batch={n}" for n in done]
     part = uuid.uuid4().hex
-    least_per_key(spark.read.parquet(*merged), keys, rank).write.parquet(f"{table_dir}-merged/{part}")
+    _merge_parts(spark, merged, keys, rank, unique_batches).write.parquet(f"{table_dir}-merged/{part}")
     (spark.range(1).coalesce(1).write.parquet(f"{table_dir}-merged/commits/upto={max(done)}/part={part}"))
 
 

@@ -81,7 +81,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fetch_log
 
 def compact_store(spark: SparkSession, work_dir: str, before_batch: int | None = None) -> None:
     """Merge the parts of the bar store (see :func:`merge.compact`)."""
-    compact(spark, f"{work_dir}/store", KEYS, response_rank(), before_batch)
+    compact(spark, f"{work_dir}/store", KEYS, response_rank(), before_batch, unique_batches=True)
 
 
 def start(spark: SparkSession, source_path: str, fetch_log_path: str, work_dir: str,
@@ -110,4 +110,5 @@ def read_store(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def read_stamped(spark: SparkSession, work_dir: str) -> DataFrame:
     """The current bar store with the fetch time of each bar's response."""
-    return read_merged(spark, f"{work_dir}/store", KEYS, response_rank()).select(*STORE_COLUMNS, "fetched_at")
+    return read_merged(spark, f"{work_dir}/store", KEYS, response_rank(),
+                       unique_batches=True).select(*STORE_COLUMNS, "fetched_at")

@@ -176,3 +176,18 @@ def test_streams_go_on_after_compactions(spark, tmp_path):
         fetch_status.compact_status(spark, work)
     row = fetch_status.read_status(spark, work).collect()
     assert [(r["attempts"], r["last_error"], r["ever_succeeded"]) for r in row] == [(4, None, True)]
+
+
+def test_a_single_part_is_read_and_compacted_without_a_shuffle(spark, tmp_path, capsys):
+    from barforge.streaming import merge
+
+    table, rank = str(tmp_path / "table"), -F.col("v")
+    merge.write_changes(spark.createDataFrame([(1, 1), (2, 5)], "k long, v long"), table, 0)
+    merge.read_merged(spark, table, ["k"], rank, unique_batches=True).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    merge.read_merged(spark, table, ["k"], rank).explain()  # a batch may repeat a key
+    assert "Exchange" in capsys.readouterr().out
+    merge.compact(spark, table, ["k"], rank)
+    merge.read_merged(spark, table, ["k"], rank).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted(tuple(r) for r in merge.read_merged(spark, table, ["k"], rank).collect()) == [(1, 1), (2, 5)]
