@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from barforge.schema import BAR_VALUES
 from barforge.streaming.merge import least_per_key
-from barforge.streaming.vendor_upsert import candidates, response_rank
+from barforge.streaming.vendor_upsert import as_bars, candidates, response_rank
 
 VERSION_SCHEMA = T.StructType(
     [T.StructField("code", T.StringType()), T.StructField("date", T.DateType()), T.StructField("fetch_id", T.LongType()),
@@ -26,7 +26,7 @@ def bar_versions(vendor: DataFrame, fetch_log: DataFrame) -> DataFrame:
     leaves that date's version current. Rows without a logged request are left out.
     """
     rows = candidates(vendor.join(fetch_log.select("fetch_id", "fetched_at"), "fetch_id"))
-    sent = least_per_key(rows, ["code", "date", "fetch_id"], response_rank())
+    sent = as_bars(least_per_key(rows, ["code", "date", "fetch_id"], response_rank()))
     order = Window.partitionBy("code", "date").orderBy("fetched_at", "fetch_id")
     numbers = F.struct(*BAR_VALUES)
     starts = ~numbers.eqNullSafe(F.lag(numbers).over(order))

@@ -4,9 +4,10 @@ Each (code, date) holds the bar from the latest response containing it
 (latest ``fetched_at``, then larger ``fetch_id``); within one response the
 first row by ascending raw text of close, volume and open (then the other
 fields), nulls first.
-The choice is a single ``min_by`` whose key negates the response order, so
-the same rule resolves rows within a batch and between batches:
-arrival order and late responses don't change the result.
+The choice is a single minimum over the negated response order and the raw
+text, so the same rule resolves rows within a batch and between batches:
+arrival order and late responses don't change the result. The store keeps the
+raw text, which is read as numbers only after the choice, so rows stay narrow.
 
 Vendor rows are joined to the fetch log by ``fetch_id`` at each micro-batch;
 rows whose request isn't logged yet are held in a pending table and retried
@@ -42,18 +43,24 @@ TIE_BREAK = ["px_close", "vol", "px_open", "px_high", "px_low", "amt", "amp_pct"
 
 
 def response_rank() -> Column:
-    """Order of candidates for one (code, date): the latest response first, then ascending raw text."""
-    return F.struct(-wall_micros("fetched_at"), -F.col("fetch_id"),
-                    *[F.col(f"raw_{c}") for c in TIE_BREAK])
+    """Order of the responses with the same (code, date): the latest first."""
+    return F.struct(-wall_micros("fetched_at"), -F.col("fetch_id"))
 
 
 def candidates(rows: DataFrame) -> DataFrame:
-    """Dated vendor rows as bars, with the fetch time and raw text that decide between them."""
+    """Dated vendor rows with the fetch time that decides between them.
+
+    Their raw text stands in the order of TIE_BREAK, so that it decides between rows of equal rank.
+    """
     day = parse_vendor_date("trade_day")
     return rows.where(day.isNotNull()).select(
-        pad_code("code").alias("code"), day.alias("date"),
-        *[parse_decimal(F.col(v)).alias(b) for b, v in VENDOR_FIELDS.items()],
-        "fetch_id", "fetched_at", *[F.col(c).alias(f"raw_{c}") for c in TIE_BREAK])
+        pad_code("code").alias("code"), day.alias("date"), *TIE_BREAK, "fetch_id", "fetched_at")
+
+
+def as_bars(chosen: DataFrame) -> DataFrame:
+    """Chosen candidates with their raw text read as numbers."""
+    return chosen.select(*KEYS, *[parse_decimal(F.col(v)).alias(b) for b, v in VENDOR_FIELDS.items()],
+                         "fetch_id", "fetched_at")
 
 
 def held_back(spark: SparkSession, pending_dir: str, batch_id: int) -> DataFrame:
@@ -110,5 +117,4 @@ def read_store(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def read_stamped(spark: SparkSession, work_dir: str) -> DataFrame:
     """The current bar store with the fetch time of each bar's response."""
-    return read_merged(spark, f"{work_dir}/store", KEYS, response_rank(),
-                       unique_batches=True).select(*STORE_COLUMNS, "fetched_at")
+    return as_bars(read_merged(spark, f"{work_dir}/store", KEYS, response_rank(), unique_batches=True))

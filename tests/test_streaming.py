@@ -191,3 +191,15 @@ def test_a_single_part_is_read_and_compacted_without_a_shuffle(spark, tmp_path,
     merge.read_merged(spark, table, ["k"], rank).explain()
     assert "Exchange" not in capsys.readouterr().out
     assert sorted(tuple(r) for r in merge.read_merged(spark, table, ["k"], rank).collect()) == [(1, 1), (2, 5)]
+
+
+def test_vendor_rows_are_shuffled_once_with_each_text_once(spark):
+    from barforge.streaming.merge import least_per_key
+
+    rows = spark.createDataFrame([vrow(1, "2026-06-29", "10.5")], VENDOR_SCHEMA).withColumn(
+        "fetched_at", F.lit("2026-06-30 09:00:00").cast("timestamp_ntz"))
+    found = vendor_upsert.candidates(rows)
+    assert sorted(found.columns) == sorted(["code", "date", "fetch_id", "fetched_at", *vendor_upsert.TIE_BREAK])
+    assert "px_close" not in str(vendor_upsert.response_rank())
+    chosen = vendor_upsert.as_bars(least_per_key(found, vendor_upsert.KEYS, vendor_upsert.response_rank()))
+    assert chosen.first()["close"] == 10.5
