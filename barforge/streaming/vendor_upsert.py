@@ -48,13 +48,13 @@ def response_rank() -> Column:
 
 
 def candidates(rows: DataFrame) -> DataFrame:
-    """Dated vendor rows with the fetch time that decides between them.
+    """Dated vendor rows, all of the same (code, date) in one partition.
 
     Their raw text stands in the order of TIE_BREAK, so that it decides between rows of equal rank.
     """
     day = parse_vendor_date("trade_day")
     return rows.where(day.isNotNull()).select(
-        pad_code("code").alias("code"), day.alias("date"), *TIE_BREAK, "fetch_id", "fetched_at")
+        pad_code("code").alias("code"), day.alias("date"), *TIE_BREAK, "fetch_id", "fetched_at").repartition(*KEYS)
 
 
 def as_bars(chosen: DataFrame) -> DataFrame:

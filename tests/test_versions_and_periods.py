@@ -76,3 +76,12 @@ def test_the_index_stays_where_nothing_can_be_compared(spark):
     assert got[7, "ALL"]["mean_return"] is None and got[8, "SZ"]["rising"] == 0 and got[8, "SH"]["unchanged"] == 1
     assert (got[6, "ALL"]["symbols"], got[6, "ALL"]["halted"], got[6, "ALL"]["amount"]) == (2, 2, 20)
     assert market_overview(bars.limit(0)).count() == 0
+
+
+def test_versions_take_one_shuffle_of_the_vendor_rows(spark, capsys):
+    from barforge.operators.versions import bar_versions
+    from barforge.streaming.vendor_upsert import VENDOR_SCHEMA
+
+    log = spark.createDataFrame([(1, dt.datetime(2026, 2, 1))], "fetch_id long, fetched_at timestamp_ntz")
+    bar_versions(spark.createDataFrame([], VENDOR_SCHEMA), log.hint("broadcast")).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
