@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_CODES = 500  # symbols on each side that one task compares
+BLOCK_CODES = 500  # symbols on each side that are compared at once
+FEW_BLOCKS = 8  # blocks that give enough tasks; every history is sent to each block once
+TASK_BLOCKS = 8  # a block of symbols holds at most so many times BLOCK_CODES
 
 
 def pair_correlations(a: np.ndarray, b: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,43 +46,55 @@ def pair_correlations(a: np.ndarray, b: np.ndarray, min_days: int) -> tuple[np.n
     return days.astype(np.int64), np.clip(found, -1.0, 1.0)
 
 
+def block_count(codes: int) -> int:
+    """Blocks to deal the symbols into; each history is copied so many times."""
+    return max(1, min(FEW_BLOCKS, -(-codes // BLOCK_CODES)), -(-codes // (BLOCK_CODES * TASK_BLOCKS)))
+
+
 def correlated_peers(returns: DataFrame, value: str = "return_1d", top: int = 10, min_days: int = 60) -> DataFrame:
     """Per code its ``top`` peers by correlation over common dates, with rank and days.
 
     ``returns`` has code, date and ``value``; nulls are left out. Correlations are compared at nine
     decimals, and ties go to the smaller peer code. Codes are dealt into blocks, every two blocks
-    meet in one task as matrices, and only each code's best peers leave it.
+    meet in one task as matrices, and only each code's best peers leave it. There are few large blocks, so
+    that histories are copied a fixed number of times until the memory of a task asks for more.
     """
+    part = BLOCK_CODES
     histories = (returns.where(F.col(value).isNotNull()).groupBy("code")
                  .agg(F.collect_list(F.struct(F.unix_date("date").alias("day"), F.col(value).alias("value"))).alias("h"))
                  .where(F.size("h") >= min_days)
                  .select("code", F.col("h.day").alias("days"), F.col("h.value").alias("values")).checkpoint())
-    blocks = -(-histories.count() // BLOCK_CODES) or 1
+    blocks = block_count(histories.count())
     own = F.pmod(F.xxhash64("code"), F.lit(blocks)).cast("int")
     met = (histories.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other"))
 
     def best(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("code", ignore_index=True)
-        lengths = pdf["days"].map(len)
-        all_days, column = np.unique(np.concatenate(pdf["days"].to_list()), return_inverse=True)
+        all_days = np.unique(np.concatenate(pdf["days"].to_list()))
         matrix = np.full((len(pdf), len(all_days)), np.nan)
-        matrix[np.repeat(np.arange(len(pdf)), lengths), column] = np.concatenate(pdf["values"].to_list())
-        low, high = (np.flatnonzero(pdf["block"] == pdf[side]) for side in ("low", "high"))
+        for i, (days, values) in enumerate(zip(pdf["days"], pdf["values"])):
+            matrix[i, np.searchsorted(all_days, days)] = values
+        codes, same = pdf["code"].to_numpy(), pdf["low"][0] == pdf["high"][0]
+        low, high = ([own[i:i + part] for i in range(0, len(own), part)]
+                     for own in (np.flatnonzero(pdf["block"] == pdf[side]) for side in ("low", "high")))
         parts = [pd.DataFrame({"code": [], "peer": [], "days": [], "correlation": []})]
-        if len(low) and len(high):
-            days, found = pair_correlations(matrix[low], matrix[high], min_days)
-            same = pdf["low"][0] == pdf["high"][0]
-            if same:  # each pair once, and none of a code with itself
-                found = np.where(np.tri(len(low), dtype=bool), np.nan, found)
+        for i, j in np.ndindex(len(low), len(high)):
+            if same and j < i:
+                continue
+            days, found = pair_correlations(matrix[low[i]], matrix[high[j]], min_days)
+            within = same and i == j
+            if within:  # each pair once, and none of a code with itself
+                found = np.where(np.tri(len(low[i]), dtype=bool), np.nan, found)
                 found = np.where(np.isnan(found), found.T, found)
-            codes = pdf["code"].to_numpy()
-            for rows, peers, n, r in [(low, high, days, found), (high, low, days.T, found.T)][:1 if same else 2]:
+            for rows, peers, n, r in [(low[i], high[j], days, found), (high[j], low[i], days.T, found.T)][:1 if within else 2]:
                 order = np.argsort(-np.round(r, 9), axis=1, kind="stable")[:, :top]  # NaN last
                 at = np.repeat(np.arange(len(rows)), order.shape[1]), order.ravel()
                 parts.append(pd.DataFrame({"code": codes[rows[at[0]]], "peer": codes[peers[at[1]]],
                                            "days": n[at], "correlation": r[at]}).dropna())
-        return pd.concat(parts[1:] or parts)
+        found = pd.concat(parts[1:] or parts)
+        order = found.assign(correlation=-found["correlation"].round(9)).reset_index(drop=True).sort_values(["correlation", "peer"])
+        return found.iloc[order.groupby("code").head(top).index]
 
     pairs = met.groupBy("low", "high").applyInPandas(best, "code string, peer string, days long, correlation double")
     order = Window.partitionBy("code").orderBy(F.round("correlation", 9).desc(), "peer")

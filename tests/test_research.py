@@ -110,7 +110,11 @@ def test_classifier_scores_the_last_dates(spark, data_root):
     assert set(zip(scored["code"], scored["date"])) == set(zip(rows["code"], rows["date"]))
 
 
-@pytest.mark.parametrize("block", [500, 4])
+def test_histories_are_copied_a_fixed_number_of_times():
+    assert [peers.block_count(n) for n in (0, 500, 1_500, 4_000, 32_000, 96_000)] == [1, 1, 3, 8, 8, 24]
+
+
+@pytest.mark.parametrize("block", [500, 4, 1])
 def test_peers_equal_those_of_every_pair(spark, monkeypatch, block):
     monkeypatch.setattr(peers, "BLOCK_CODES", block)
     rng = np.random.default_rng(4)
