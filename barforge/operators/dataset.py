@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge.functions import nan_to_null
 from barforge.operators.factors import price_factors, volatility_windows, volume_factors
-from barforge.operators.finish import finish_dataset, fit_parameters
+from barforge.operators.finish import add_technical, finish_dataset, fit_parameters
 from barforge.operators.labels import add_labels
 from barforge.operators.technical import technical_factors
 from barforge.schema import DATASET_COLUMNS, FEATURE_COLUMNS, require_columns
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FactorFamily = Callable[[DataFrame], DataFrame]
 
 # Native window families; the grouped recurrence pass runs after them so it
@@ -112,25 +118,46 @@ def scaler_parameters(bars: DataFrame, horizon: int = 5, threshold: float = 0.02
     return fit_parameters(labelled, FEATURE_COLUMNS)
 
 
-def compare_datasets(before: DataFrame, after: DataFrame, columns: Sequence[str],
-                     tolerance: float = 1e-6) -> DataFrame:
+def _symbol_changes(before: pd.DataFrame, after: pd.DataFrame, columns: Sequence[str], tolerance: float) -> pd.DataFrame:
+    """One row per column: how one symbol's values differ on the same dates."""
+    both = before[["date", *columns]].merge(after[["date", *columns]], on="date", how="outer", suffixes=("_a", "_b"))
+    a, b = (both[[f"{c}_{side}" for c in columns]].to_numpy("float64", na_value=np.nan) for side in "ab")
+    in_a, in_b = ~np.isnan(a), ~np.isnan(b)
+    change = np.abs(a - b)
+    changed = change > tolerance * np.fmax(1.0, np.fmax(np.abs(a), np.abs(b)))
+    largest = np.where(changed, change, -1.0).max(axis=0, initial=-1.0)
+    return pd.DataFrame({
+        "column_name": columns, "compared": (in_a & in_b).sum(axis=0), "changed": changed.sum(axis=0),
+        "lost": (in_a & ~in_b).sum(axis=0), "gained": (in_b & ~in_a).sum(axis=0),
+        "max_change": [None if v < 0 else v for v in largest]})
+
+
+def compare_bars(before: DataFrame, after: DataFrame, columns: Sequence[str], horizon: int = 5,
+                 threshold: float = 0.02) -> DataFrame:
+    """Compare the unscaled datasets of two sets of clean bars (see :func:`compare_datasets`)."""
+    sides = [_featured_and_labelled(bars, horizon, threshold, (), ()) for bars in (before, after)]
+    return compare_datasets(*sides, columns, finish=add_technical)
+
+
+def compare_datasets(before: DataFrame, after: DataFrame, columns: Sequence[str], tolerance: float = 1e-6,
+                     finish: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
     """Per column, how the values of the same code and date differ between two datasets.
 
     ``compared`` pairs have both values and are ``changed`` when they differ by more than ``tolerance``
     times the larger of 1 and both sizes; ``lost`` and ``gained`` values are on one side only.
-    ``max_change`` is the largest difference among the changed.
+    ``max_change`` is the largest difference among the changed. Both histories of a symbol meet in one
+    grouped pass, and only its counts leave it. ``finish`` adds columns there to each side's
+    rows in date order, so datasets need no pass and no shuffle of their own before.
     """
-    sides = [side.select("code", "date", *[F.col(c).cast("double").alias(f"{name}_{c}") for c in columns])
-             for name, side in (("a", before), ("b", after))]
-    both = sides[0].join(sides[1], ["code", "date"], "full_outer")
-
-    def summary(c: str) -> Column:
-        a, b = F.col(f"a_{c}"), F.col(f"b_{c}")
-        change = F.abs(a - b)
-        changed = change > tolerance * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
-        return F.struct(F.lit(c).alias("column_name"), F.count(change).alias("compared"),
-                        F.count_if(changed).alias("changed"), F.count_if(a.isNotNull() & b.isNull()).alias("lost"),
-                        F.count_if(a.isNull() & b.isNotNull()).alias("gained"),
-                        F.max(F.when(changed, change)).alias("max_change"))
-
-    return both.agg(F.array(*map(summary, columns)).alias("rows")).select(F.inline("rows"))
+    columns = list(columns)
+
+    def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        if finish is not None:
+            a, b = (finish(side.sort_values("date", kind="mergesort", ignore_index=True)) for side in (a, b))
+        return _symbol_changes(a, b, columns, tolerance)
+
+    schema = "column_name string, compared long, changed long, lost long, gained long, max_change double"
+    found = before.groupBy("code").cogroup(after.groupBy("code")).applyInPandas(compare, schema)
+    none = before.sparkSession.createDataFrame([(c, 0, 0, 0, 0, None) for c in columns], schema)
+    return found.unionByName(none).groupBy("column_name").agg(
+        *[F.sum(c).alias(c) for c in ("compared", "changed", "lost", "gained")], F.max("max_change").alias("max_change"))

@@ -32,7 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TECHNICAL_COLUMNS = MACD_COLUMNS + RSI_COLUMNS + ATR_COLUMNS
 
 
-def _add_technical(pdf: pd.DataFrame) -> pd.DataFrame:
+def add_technical(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Append MACD, RSI and ATR to one symbol's rows in date order."""
     close = _as_list(pdf["close"])
     line, sig, hist = macd_values(close)
     pdf["macd"] = pd.Series(line, dtype="float64")
@@ -79,7 +80,7 @@ def finish_dataset(df: DataFrame, features: Sequence[str], output: Sequence[str]
 
     def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date", kind="mergesort").reset_index(drop=True)
-        pdf = _add_technical(pdf)
+        pdf = add_technical(pdf)
         complete = pdf[feats].notna().all(axis=1).to_numpy()
         pdf = pdf[complete].reset_index(drop=True)
         if scale:
@@ -105,7 +106,7 @@ def fit_parameters(df: DataFrame, features: Sequence[str], key: str = "code") ->
         T.StructField("n", T.LongType(), False)])
 
     def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = _add_technical(pdf.sort_values("date", kind="mergesort").reset_index(drop=True))
+        pdf = add_technical(pdf.sort_values("date", kind="mergesort").reset_index(drop=True))
         complete = pdf[pdf[feats].notna().all(axis=1)]
         if len(complete) == 0:
             return pd.DataFrame({key: pd.Series([], dtype=object),

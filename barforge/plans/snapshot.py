@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from barforge.functions import pad_code, parse_bar_date
 from barforge.functions.dates import iso
-from barforge.operators.dataset import compare_datasets
-from barforge.plans.dataset import unscaled_from_bars
+from barforge.operators.bars import clean_bars
+from barforge.operators.dataset import compare_bars
+from barforge.plans.dataset import HORIZON, THRESHOLD
 from barforge.plans.refresh import init_bar_store, refreshed_bars_for, run_daily_refresh
 from barforge.schema import (BAR_COLUMNS, BAR_VALUES, DEFAULT_ADJUST, DEFAULT_FREQUENCY, DEFAULT_PROVIDER,
                              FEATURE_COLUMNS, TARGET_COLUMNS)
@@ -276,5 +277,5 @@ def snapshot_dataset_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = {PREVIOUS: read_stored_bars(spark, data_dir), AS_OF: refreshed}
     for day, bars in stores.items():
         publish(spark, master_snapshot(spark, data_dir, day, DEFAULT_PROVIDER), bars, snapshots, day)
-    before, after = (unscaled_from_bars(open_snapshot(spark, f"{snapshots}/{day}").bars) for day in stores)
-    return compare_datasets(before, after, FEATURE_COLUMNS + TARGET_COLUMNS)
+    before, after = (clean_bars(open_snapshot(spark, f"{snapshots}/{day}").bars) for day in stores)
+    return compare_bars(before, after, FEATURE_COLUMNS + TARGET_COLUMNS, HORIZON, THRESHOLD)

@@ -67,6 +67,19 @@ def test_comparing_datasets(spark):
     assert [tuple(r) for r in compare_datasets(a, a, ["x"]).collect()] == [("x", 3, 0, 0, 0, None)]
 
 
+def test_compared_bars_are_not_shuffled_again_with_their_features(spark, capsys):
+    from barforge.operators.dataset import compare_bars
+    from barforge.schema import BAR_VALUES, FEATURE_COLUMNS
+
+    kind = "code string, date date, " + ", ".join(f"{c} double" for c in BAR_VALUES)
+    before, after = (spark.createDataFrame([], kind).repartition("code") for _ in range(2))
+    changes = compare_bars(before, after, FEATURE_COLUMNS)
+    changes.explain()
+    # One shuffle by code for each side, and one of the counts per column.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
+    assert {tuple(r)[1:] for r in changes.collect()} == {(0, 0, 0, 0, None)} and changes.count() == 20
+
+
 def test_reading_a_snapshot_fails_on_missing_or_empty_symbols(spark, tmp_path):
     from barforge.plans.snapshot import current_version_dir
 
