@@ -1,10 +1,9 @@
 """Sinks: the bar store, research datasets, masters and audit logs.
 
-The bar store's per-symbol replacement uses Spark's dynamic partition overwrite: only the
-``code=`` partitions present in the written data are replaced, atomically at
-job commit, so a rerun after a stop rewrites the same partitions and never
-duplicates them. Writes are range-partitioned on ``(code, date)`` so that a
-symbol with very many rows is split across tasks while files stay few.
+The bar store is kept as versions. Replacing some symbols writes a new one with the other
+symbols' bars copied into it, which takes effect when it is listed, so a stop leaves the earlier
+version in place. Writes are range-partitioned on ``(code, date)``: files stay few at any number
+of symbols, and readers of one symbol skip the rest by the files' value ranges.
 """
 
 from __future__ import annotations
@@ -27,14 +26,18 @@ STORED_BAR_SCHEMA = T.StructType(
 
 def write_bar_store(bars: DataFrame, store_dir: str) -> None:
     """Replace the stored history of exactly the symbols present in ``bars``."""
-    (bars.select(*BAR_COLUMNS).repartitionByRange("code", "date").sortWithinPartitions("code", "date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("code").parquet(store_dir))
+    spark, home, version = bars.sparkSession, store_dir.rstrip("/"), f"v-{uuid.uuid4().hex}"
+    rows = bars.select(*BAR_COLUMNS)
+    if table_exists(spark, f"{home}/versions"):
+        rows = rows.unionByName(read_bar_store(spark, home).join(rows.select("code").distinct(), "code", "left_anti"))
+    (rows.repartitionByRange("code", "date").sortWithinPartitions("code", "date")
+     .write.parquet(f"{home}/{version}"))
+    _list_version(spark, home, version)
 
 
 def read_bar_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The bar store in the 12-column layout; partition codes stay strings."""
-    return spark.read.schema(STORED_BAR_SCHEMA).parquet(store_dir).select(*BAR_COLUMNS)
+    """The newest version of the bar store in the 12-column layout."""
+    return spark.read.schema(STORED_BAR_SCHEMA).parquet(_newest_version(spark, store_dir.rstrip("/"))).select(*BAR_COLUMNS)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

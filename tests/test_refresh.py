@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,6 +147,7 @@ def test_bar_store_overwrite_is_per_symbol(spark, tmp_path):
     row = ("a", "2024-01-02", 1.0, 2.0, 0.5, 1.5, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0)
     write_bar_store(spark.createDataFrame([row, ("000001", *row[1:])], BAR_SCHEMA), store)
     write_bar_store(spark.createDataFrame([("000001", "2024-01-03", *row[2:])], BAR_SCHEMA), store)
+    assert not list(Path(store).glob("**/code=*"))  # no folder per symbol
     got = sorted((r["code"], r["date"]) for r in read_bar_store(spark, store).collect())
     assert got == [("000001", "2024-01-03"), ("a", "2024-01-02")]
 
