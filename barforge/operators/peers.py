@@ -94,7 +94,8 @@ def correlated_peers(returns: DataFrame, value: str = "return_1d", top: int = 10
                                            "days": n[at], "correlation": r[at]}).dropna())
         found = pd.concat(parts[1:] or parts)
         order = found.assign(correlation=-found["correlation"].round(9)).reset_index(drop=True).sort_values(["correlation", "peer"])
-        return found.iloc[order.groupby("code").head(top).index]
+        # As plain objects: joined string columns may have several chunks, which Spark doesn't take.
+        return found.iloc[order.groupby("code").head(top).index].astype({"code": object, "peer": object})
 
     pairs = met.groupBy("low", "high").applyInPandas(best, "code string, peer string, days long, correlation double")
     order = Window.partitionBy("code").orderBy(F.round("correlation", 9).desc(), "peer")
