@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from barforge.functions.dates import strip_edges
 
 # A plain decimal: optional sign, ASCII digits, optional fraction.
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# The same between Unicode white space, as a group.
+SPACED_DECIMAL = r"(?U)\A\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*\z"
 # Vendor markers for an absent number.
 MISSING_MARKERS = ["", "-"]
 
@@ -27,13 +29,13 @@ def parse_decimal(c: Column | str) -> Column:
     """Text to double; anything but a plain ASCII decimal becomes null.
 
     A bare cast would accept ``nan``, ``Infinity`` and exponents, so the text
-    is checked against the decimal pattern first.
+    is checked against the decimal pattern first. The expression is kept short: rows
+    have ten such fields, and the JVM compiles no method of more than 8,000 bytes.
     """
     raw = _col(c)
-    s = strip_edges(raw)
     # Most values are already plain decimals; only the rest pay for stripping.
-    return (F.when(raw.rlike(DECIMAL), raw.cast("double"))
-            .when(s.rlike(DECIMAL), s.cast("double")))
+    plain = F.when(raw.rlike(DECIMAL), raw).otherwise(F.regexp_extract(raw, SPACED_DECIMAL, 1))
+    return plain.try_cast("double")
 
 
 def is_bad_number(c: Column | str) -> Column:

@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barforge.functions import nan_to_null
 from barforge.operators.dataset import window_features
-from barforge.operators.technical import _as_list, continue_atr, continue_macd, continue_rsi
+from barforge.operators.technical import continue_atr, continue_macd, continue_rsi
 from barforge.schema import FEATURE_COLUMNS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,31 +59,33 @@ def mark_modes(before: DataFrame, after: DataFrame, starts: DataFrame, last_run:
             .drop(*names, *[f"{n}_before" for n in names]))
 
 
-def _continue(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Recurrences of one symbol: its earlier bars, if any, then the new ones."""
-    pdf = pdf.sort_values("date", kind="mergesort").reset_index(drop=True)
-    old = int((~pdf["new"]).sum())
-    high, low, close = (_as_list(pdf[c]) for c in ("high", "low", "close"))
-
-    def state_and_start(name: str) -> tuple[list | None, int]:
-        state = pdf[name].iloc[0]
-        return (None, 0) if state is None else (list(state), old)
-
-    state, at = state_and_start("macd_state")
-    *macd, macd_state = continue_macd(close[at:], state)
-    for name, values in zip(("macd", "macd_signal", "macd_hist"), macd):
-        pdf[name] = pd.Series([None] * at + values, dtype="float64")
-    state, at = state_and_start("rsi_state")
-    rsi, rsi_state = continue_rsi(close[at:], state)
-    pdf["rsi"] = pd.Series([None] * at + rsi, dtype="float64")
-    state, at = state_and_start("atr_state")
-    atr, atr_state = continue_atr(high[at:], low[at:], close[at:], state, close[at - 1] if at else None)
-    pdf["atr_14"] = pd.Series([None] * at + atr, dtype="float64")
-    last = len(pdf) - 1
-    pdf["last"] = pdf.index == last
-    for name, state in zip(AVERAGES, (macd_state, rsi_state, atr_state)):
-        pdf[name] = pd.Series([None] * last + [state], dtype=object)
-    return pdf[old:][["code", "date", "mode", *FEATURE_COLUMNS, "last", *AVERAGES]]
+def _continue(bars: pa.Table) -> pa.Table:
+    """Recurrences of one symbol: its earlier bars, if any, then the new ones.
+
+    The window features pass through as they are, without a copy.
+    """
+    days = bars["date"].cast("int32").to_numpy()
+    if (days[1:] < days[:-1]).any():
+        bars = bars.sort_by("date")
+    old = pc.sum(pc.invert(bars["new"])).as_py()
+    high, low, close = (bars[c].to_pylist() for c in ("high", "low", "close"))
+    states = [bars[name][0].as_py() for name in AVERAGES]
+    # Without a state, a recurrence starts with the earlier bars.
+    macd_at, rsi_at, atr_at = (0 if state is None else old for state in states)
+
+    *macd, macd_state = continue_macd(close[macd_at:], states[0])
+    rsi, rsi_state = continue_rsi(close[rsi_at:], states[1])
+    atr, atr_state = continue_atr(high[atr_at:], low[atr_at:], close[atr_at:], states[2], close[atr_at - 1] if atr_at else None)
+    columns = {name: values[old - macd_at:] for name, values in zip(("macd", "macd_signal", "macd_hist"), macd)}
+    columns |= {"rsi": rsi[old - rsi_at:], "atr_14": atr[old - atr_at:]}
+    before = [None] * (len(close) - old - 1)
+    last = {"last": [False] * len(before) + [True]} | {
+        name: before + [state] for name, state in zip(AVERAGES, (macd_state, rsi_state, atr_state))}
+    kinds = {"last": pa.bool_()} | dict.fromkeys(AVERAGES, pa.list_(pa.float64()))
+    new = bars.slice(old)
+    return pa.table({c: pa.array(columns[c], pa.float64()) if c in columns else new[c]
+                     for c in ["code", "date", "mode", *FEATURE_COLUMNS]}
+                    | {c: pa.array(values, kinds[c]) for c, values in last.items()})
 
 
 def continue_features(bars: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -102,6 +105,6 @@ def continue_features(bars: DataFrame, state: DataFrame) -> tuple[DataFrame, Dat
              .groupBy("code").agg(F.array_sort(F.collect_list(F.struct("date", *BARS))).alias("tail")))
     featured = window_features(rows).join(continued.select("code", *AVERAGES), "code", "left")
     kinds = {c: "double" for c in FEATURE_COLUMNS} | {"last": "boolean"} | {c: "array<double>" for c in AVERAGES}
-    features = featured.groupBy("code").applyInPandas(
+    features = featured.groupBy("code").applyInArrow(
         _continue, "code string, date date, mode string, " + ", ".join(f"{c} {k}" for c, k in kinds.items()))
     return features.withColumns({c: nan_to_null(c) for c in FEATURE_COLUMNS}), tails

@@ -113,9 +113,11 @@ def window_bars(responses: DataFrame, vendor: DataFrame) -> DataFrame:
         .select("code", "fetch_id", "start_date", "end_date")
     joined = vendor.drop("code").join(eligible, "fetch_id")
     # One comparison with both bounds: a separate upper bound would be pushed below the
-    # join, where the dates of every landed row would have to be parsed.
+    # join, where the dates of every landed row would have to be parsed. It measures the distance
+    # from the window's middle, so that the date is parsed once for it. A window has at least one day.
+    days = F.greatest(F.datediff("end_date", "start_date"), F.lit(0))
     dated = joined.withColumn("date", parse_vendor_date("trade_day")) \
-        .where(F.col("date") == F.greatest("start_date", F.least("date", "end_date")))
+        .where(F.abs(2 * F.datediff("date", "start_date") - days) <= days)
     return dated.select("fetch_id", "code", "date", *[
         parse_decimal(F.col(v)).alias(b) for b, v in VENDOR_FIELDS.items()])
 
@@ -198,16 +200,17 @@ def refreshed_bars(stored: DataFrame, windows: DataFrame, fetch_log: DataFrame,
     """
     responses = run_responses(windows, fetch_log, as_of)
     fresh = window_bars(responses, vendor).select("code", "date", *BAR_VALUES)
-    both = (parse_bars(stored).withColumn("_fresh", F.lit(False))
-            .unionByName(fresh.withColumn("_fresh", F.lit(True)))
-            .where(F.col("date").isNotNull()))
+    both = (parse_bars(stored).where(F.col("date").isNotNull()).withColumn("_fresh", F.lit(False))
+            .unionByName(fresh.withColumn("_fresh", F.lit(True))))
     kept = (both.groupBy("code", "date", "_fresh")
             .agg(F.min(F.struct(*DUPLICATE_ORDER)).alias("_row"))
             .select("code", "date", "_fresh", *[F.col(f"_row.{c}").alias(c) for c in BAR_VALUES]))
     info = responses.select("code", "start_date", F.col("error").alias("_error"),
                             F.col("fetch_id").alias("_fetch"))
     joined = kept.join(info, "code", "left")
-    whole = Window.partitionBy("code")
+    # Ordered like the later windows, so one sort of each code partition serves them all.
+    whole = Window.partitionBy("code").orderBy("date").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
     spans = joined.withColumns({
         "_first": F.min(F.when(F.col("_fresh"), F.col("date"))).over(whole),
         "_last": F.max(F.when(F.col("_fresh"), F.col("date"))).over(whole),

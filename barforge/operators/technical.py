@@ -58,7 +58,7 @@ def _usable_span(ok: list[bool]) -> tuple[int, int]:
 
 
 def _missing(v) -> bool:
-    return v is None or (isinstance(v, float) and math.isnan(v))
+    return v is None or v != v  # only NaN differs from itself
 
 
 # A recurrence's state after its last row: None before its first value, ENDED after

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barforge.operators import refresh as ops
 from barforge.plans.refresh import init_bar_store, run_daily_refresh
-from barforge.schema import BAR_COLUMNS
+from barforge.schema import BAR_COLUMNS, VENDOR_FIELDS
 from barforge.sources.sinks import read_bar_store, write_bar_store
 
 AS_OF = "2026-06-16"
@@ -206,3 +207,23 @@ def test_readjustments_are_stored_once_per_run(spark, data_root, tmp_path):
     stored = spark.read.parquet(out)
     assert stored.where("run_date = '2026-06-30'").count() == price_readjustments(spark, path).count()
     assert stored.select("run_date").distinct().count() == 2
+
+
+def test_vendor_rows_are_read_by_compiled_code(spark, capsys):
+    day = dt.date(2026, 6, 30)
+    responses = spark.createDataFrame([("000001", 1, None, day, day)],
+                                      "code string, fetch_id long, error string, start_date date, end_date date")
+    fields = list(VENDOR_FIELDS.values())
+    # Made-up vendor rows: a plain one, a spaced one and one outside the window.
+    vendor = spark.createDataFrame(
+        [(1, "1", "2026-06-30", *["-1.5"] * 10), (1, "1", " 2026/6/30 ", *["\u3000.5\u0085"] * 10), (1, "1", "2026-07-01", *["1"] * 10)],
+        "fetch_id long, code string, trade_day string, " + ", ".join(f"{c} string" for c in fields))
+    bars = ops.window_bars(responses, vendor)
+    assert sorted(tuple(r)[2:] for r in bars.collect()) == [(day, *[-1.5] * 10), (day, *[0.5] * 10)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the adaptive plan has no code before it runs
+    try:
+        ops.window_bars(responses, vendor).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets larger methods
